@@ -43,6 +43,7 @@ LOOKBACK_RUN = (dt.date(2025, 4, 1), dt.date(2025, 4, 7))
 BRONZE_BACKFILL = (dt.date(2025, 4, 1), dt.date(2025, 4, 14))
 GOLD_BACKFILL = (dt.date(2025, 4, 10), dt.date(2025, 4, 20))
 CALENDAR_MERGE_RANGE = (dt.date(2024, 12, 25), dt.date(2025, 3, 10))
+REPLAY_SPAN = (dt.date(2025, 3, 1), dt.date(2025, 5, 31))
 
 
 def positions(spark: SparkSession, root: str) -> DataFrame:
@@ -344,6 +345,18 @@ def combined_refresh(spark: SparkSession, root: str) -> DataFrame:
     return _fact_days(spark, lake, run)
 
 
+def daily_runs_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The fact left by one incremental gold run per day over the span, from no mark."""
+    lake = fresh_lake(spark, "daily-runs-replay")
+    overwrite_table(read_table(spark, root, "calendar_stored").select(*DIM_DATE_COLUMNS), lake.dim_date)
+    fact = jobs.replay_daily_runs(
+        spark, lake, positions(spark, root), read_table(spark, root, "asset_mapping"), *REPLAY_SPAN
+    )
+    return fact.select(
+        "account_id", "ticker", "ingested_date", "close_price", "open_price", "price_change", "daily_return_pct", "date_id"
+    )
+
+
 # ------------------------------------------------------------ run log
 
 

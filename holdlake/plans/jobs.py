@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlake.functions.parsing import is_json_object
-from holdlake.operators.daily import fact_positions
+from holdlake.functions.calendar import date_id
+from holdlake.operators.daily import change_and_return, daily_prices, fact_positions, with_previous_close
 from holdlake.operators.dimensions import (
     calendar_rows,
     mapped_assets,
@@ -371,8 +372,80 @@ __all__ = [
     "read_fact",
     "read_marks",
     "read_silver",
+    "replay_daily_runs",
+    "replay_schedule",
     "seed_marks",
     "silver_to_gold",
     "write_dimensions",
     "write_fact",
 ]
+
+
+# ---------------------------------------------------------------- replay
+
+
+def replay_schedule(days_with_rows: list[dt.date], first_today: dt.date, last_today: dt.date) -> list[tuple[dt.date, dt.date, dt.date]]:
+    """Runs (today, first run day, last run day) that write, for one incremental run per day.
+
+    Starts with no mark; a run whose days have no rows writes nothing and
+    keeps the mark.  Only the sorted list of dates with data is needed, so
+    the schedule is resolved on the driver from dates alone.
+    """
+    have = set(days_with_rows)
+    mark: dt.date | None = None
+    runs = []
+    today = first_today
+    while today <= last_today:
+        first, last = incremental_days(mark, today)
+        if any(first + dt.timedelta(days=i) in have for i in range((last - first).days + 1)):
+            runs.append((today, first, last))
+            mark = today - dt.timedelta(days=1)
+        today += dt.timedelta(days=1)
+    return runs
+
+
+def replay_daily_runs(
+    spark: SparkSession,
+    lake: Lakehouse,
+    silver: DataFrame,
+    mapping: DataFrame,
+    first_today: dt.date,
+    last_today: dt.date,
+) -> DataFrame:
+    """The fact table left by one incremental gold run per day, computed in one pass.
+
+    Each date's final value comes from the last run covering it, which read
+    from that run's first day minus one.  So the date's previous close counts
+    only if the pair's previous row is on or after that bound.  One mark row
+    is appended per writing run and the calendar gains each run's days.
+    """
+    prepare(spark)
+    dates = [r["ingested_date"] for r in silver.select("ingested_date").distinct().collect()]
+    runs = replay_schedule(sorted(d for d in dates if d is not None), first_today, last_today)
+    bounds: dict[dt.date, dt.date] = {}
+    for _, first, last in runs:
+        for d in _days(first, last):
+            bounds[d] = first - dt.timedelta(days=1)
+    if not bounds:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    # One row per replayed day: bounded by the replay span, not by the data.
+    reads = spark.createDataFrame(sorted(bounds.items()), "ingested_date date, read_from date")
+    lo, hi = min(bounds), max(bounds)
+    rows = silver.where(F.col("ingested_date").between(F.lit(lo - dt.timedelta(days=1)), F.lit(hi)))
+    daily = with_previous_close(daily_prices(rows)).join(F.broadcast(reads), "ingested_date")
+    prev = F.when(F.col("previous_date") >= F.col("read_from"), F.col("previous_close"))
+    change, ret = change_and_return(F.col("close_price"), prev)
+    fact = daily.select(
+        "account_id", "ticker", "ingested_date", "ingested_timestamp", "asset_currency", "avg_price_paid",
+        "close_price", "quantity", "current_value", "fx_impact", "total_cost", "unrealized_profit_loss",
+        "open_price", F.try_divide("unrealized_profit_loss", "total_cost").alias("unrealized_profit_loss_pct"),
+        change.alias("price_change"), ret.alias("daily_return_pct"), date_id(F.col("ingested_date")).alias("date_id"),
+    )
+    write_dimensions(spark, lake, rows.where(F.col("ingested_date") >= F.lit(lo)), mapping, lo, hi)
+    overwrite_partitions(fact, lake.fact)
+    register_table(spark, lake.name("fact_positions"), lake.fact, partitioned=True)
+    marks = spark.createDataFrame(
+        [(GOLD_JOB, t - dt.timedelta(days=1), now_utc()) for t, _, _ in runs], MARKS_SCHEMA
+    )
+    append_rows(marks, lake.marks)
+    return read_fact(spark, lake)
