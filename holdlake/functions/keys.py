@@ -21,3 +21,11 @@ def capture_key(dataset: Column, account_id: Column, captured_at: Column, prefix
         F.date_format(captured_at, "yyyyMMdd'T'HHmmss"),
         F.lit(".json"),
     )
+
+
+# DuckDB formulation used as an independent check.
+CAPTURE_KEYS_SQL = """
+SELECT capture_id, 'bronze/' || dataset || '/' || account_id || '/' || strftime(captured_at, '%Y/%m/%d') || '/'
+  || dataset || '_' || strftime(captured_at, '%Y%m%dT%H%M%S') || '.json' AS file_key
+FROM payloads
+"""

@@ -119,3 +119,49 @@ def late_snapshot_audit(silver: DataFrame) -> DataFrame:
     return late.groupBy("account_id", "ingested_timestamp", "ingested_date").agg(
         F.count(F.lit(1)).alias("rows")
     ).withColumn("day_shift", F.datediff("ingested_date", F.to_date("ingested_timestamp")).cast("int"))
+
+
+# DuckDB formulations used as independent checks.
+ACCOUNT_ACTIVITY_DAILY_SQL = """
+WITH b AS (SELECT account_id, min(ingested_date) AS lo, max(ingested_date) AS hi FROM positions GROUP BY account_id),
+d AS (
+  SELECT ingested_date, count(DISTINCT account_id) AS accounts,
+    count(DISTINCT (account_id, ingested_timestamp)) FILTER (WHERE ingested_timestamp IS NOT NULL) AS captures,
+    count(*) AS rows
+  FROM positions GROUP BY ingested_date
+)
+SELECT d.ingested_date, d.accounts, d.captures,
+  (SELECT count(*) FROM b WHERE b.lo = d.ingested_date) AS new_accounts,
+  (SELECT count(*) FROM b WHERE b.hi = d.ingested_date) AS last_seen_accounts,
+  d.rows
+FROM d
+"""
+
+CAPTURE_COMPLETENESS_SQL = """
+WITH b AS (SELECT account_id, min(ingested_date) AS lo, max(ingested_date) AS hi FROM positions GROUP BY account_id),
+d AS (SELECT account_id, (lo + i::INTEGER) AS ingested_date FROM b, range(0, b.hi - b.lo + 1) t(i)),
+c AS (SELECT account_id, ingested_date, count(DISTINCT ingested_timestamp) AS n FROM positions GROUP BY ALL)
+SELECT d.account_id, d.ingested_date, coalesce(c.n, 0)::INTEGER AS captures,
+  greatest(0, 3 - coalesce(c.n, 0))::INTEGER AS missing
+FROM d LEFT JOIN c ON d.account_id = c.account_id AND d.ingested_date = c.ingested_date
+"""
+
+DUPLICATE_SNAPSHOT_AUDIT_SQL = """
+WITH g AS (
+  SELECT account_id, name, ticker, isin, created_at, asset_currency, avg_price_paid, current_price, quantity,
+    quantity_available_for_trading, quantity_in_pies, account_currency, current_value, fx_impact, total_cost,
+    unrealized_profit_loss, ingested_timestamp, ingested_date, count(*) AS n
+  FROM positions GROUP BY ALL
+)
+SELECT account_id, ingested_date, sum(n)::BIGINT AS rows, count(*) AS distinct_rows,
+  count(DISTINCT coalesce(CAST(ingested_timestamp AS VARCHAR), 'none')) FILTER (WHERE n > 1) AS repeated_captures
+FROM g GROUP BY account_id, ingested_date HAVING max(n) > 1
+"""
+
+LATE_SNAPSHOT_AUDIT_SQL = """
+SELECT account_id, ingested_timestamp, ingested_date, count(*) AS rows,
+  (ingested_date - CAST(ingested_timestamp AS DATE))::INTEGER AS day_shift
+FROM positions
+WHERE ingested_timestamp IS NOT NULL AND CAST(ingested_timestamp AS DATE) <> ingested_date
+GROUP BY account_id, ingested_timestamp, ingested_date
+"""

@@ -242,3 +242,65 @@ SELECT account_id, ticker, ingested_date, ingested_timestamp, asset_currency, av
   CAST(strftime(ingested_date, '%Y%m%d') AS BIGINT) AS date_id
 FROM p
 """
+
+
+# DuckDB formulations of the other daily views, built on the same window
+# definition of the daily close (the fact query without its last step).
+DAILY_CLOSE_SQL = f"""
+WITH fact AS ({FACT_POSITIONS_SQL})
+SELECT account_id, ticker, ingested_date, ingested_timestamp, asset_currency, avg_price_paid,
+  close_price, quantity, current_value, fx_impact, total_cost, unrealized_profit_loss
+FROM fact
+"""
+
+DAILY_OPEN_SQL = """
+WITH k AS (SELECT DISTINCT account_id, ticker, ingested_date FROM positions WHERE ticker IS NOT NULL),
+r AS (
+  SELECT account_id, ticker, ingested_date, current_price, ingested_timestamp,
+    row_number() OVER (PARTITION BY account_id, ticker, ingested_date
+                       ORDER BY ingested_timestamp NULLS LAST, current_price) AS rn
+  FROM positions WHERE ticker IS NOT NULL AND current_price IS NOT NULL
+)
+SELECT k.account_id, k.ticker, k.ingested_date, r.current_price AS open_price, r.ingested_timestamp AS open_at
+FROM k LEFT JOIN r ON k.account_id = r.account_id AND k.ticker = r.ticker
+  AND k.ingested_date = r.ingested_date AND r.rn = 1
+"""
+
+PREVIOUS_CLOSE_SQL = f"""
+WITH fact AS ({FACT_POSITIONS_SQL})
+SELECT account_id, ticker, ingested_date, close_price,
+  lag(ingested_date) OVER w AS previous_date, lag(close_price) OVER w AS previous_close
+FROM fact WINDOW w AS (PARTITION BY account_id, ticker ORDER BY ingested_date)
+"""
+
+GAP_POLICY_RETURNS_SQL = f"""
+WITH p AS ({PREVIOUS_CLOSE_SQL}),
+c AS (
+  SELECT *, CASE WHEN previous_date = ingested_date - 1 THEN previous_close END AS cal_prev FROM p
+),
+r AS (
+  SELECT account_id, ticker, ingested_date,
+    close_price - previous_close AS change_previous_row,
+    (close_price - previous_close) / nullif(previous_close, 0) AS return_previous_row,
+    close_price - cal_prev AS change_calendar,
+    (close_price - cal_prev) / nullif(cal_prev, 0) AS return_calendar
+  FROM c
+)
+SELECT *, (change_previous_row IS DISTINCT FROM change_calendar)
+       OR (return_previous_row IS DISTINCT FROM return_calendar) AS differs
+FROM r
+"""
+
+TICKER_DAILY_PRICES_SQL = """
+WITH s AS (SELECT * FROM positions WHERE ticker IS NOT NULL),
+d AS (
+  SELECT ticker, ingested_date,
+    first(current_price ORDER BY ingested_timestamp NULLS LAST, current_price) FILTER (WHERE current_price IS NOT NULL) AS open_price,
+    last(current_price ORDER BY ingested_timestamp NULLS LAST, current_price) FILTER (WHERE current_price IS NOT NULL) AS close_price,
+    count(DISTINCT account_id) AS accounts
+  FROM s GROUP BY ticker, ingested_date
+)
+SELECT ticker, ingested_date, open_price, close_price, accounts,
+  close_price / nullif(lag(close_price) OVER (PARTITION BY ticker ORDER BY ingested_date), 0) - 1 AS daily_return
+FROM d
+"""

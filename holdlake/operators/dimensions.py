@@ -35,7 +35,7 @@ def mapped_assets(mapping: DataFrame, ticker_field: str = "broker_ticker") -> tu
 
 def placeholder_assets(tickers: DataFrame, accepted: DataFrame) -> DataFrame:
     """One 'Unknown' row for each traded ticker the accepted mapping lacks (exact match)."""
-    missing = tickers.where(F.col("ticker").isNotNull()).distinct().join(
+    missing = tickers.select("ticker").where(F.col("ticker").isNotNull()).distinct().join(
         accepted.select("ticker"), "ticker", "left_anti"
     )
     return missing.select(
@@ -138,3 +138,65 @@ def merge_calendar(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
 def missing_calendar_rows(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Only the new rows that the stored calendar lacks (what a merge appends)."""
     return new_rows.join(stored.select("date_id"), "date_id", "left_anti").select(*DIM_DATE_COLUMNS)
+
+
+# DuckDB formulations used as independent checks.
+ASSET_ROWS_SQL = """
+SELECT version, e.key AS symbol, e.value.broker_ticker AS ticker, e.value.name AS name,
+  e.value.sector AS sector, e.value.industry AS industry, e.value.asset_type AS asset_type,
+  coalesce(e.value.asset_type = 'etf', false) AS is_etf
+FROM (SELECT version, unnest(map_entries(assets)) AS e FROM asset_mapping)
+"""
+
+MAPPING_CONFLICTS_SQL = f"""
+SELECT version, ticker AS broker_ticker, list_sort(list(symbol)) AS symbols, count(*)::INTEGER AS entries
+FROM ({ASSET_ROWS_SQL}) WHERE ticker IS NOT NULL
+GROUP BY version, ticker HAVING count(*) > 1
+"""
+
+LATEST_ASSET_ROWS_SQL = f"""
+SELECT * FROM ({ASSET_ROWS_SQL}) WHERE version = (SELECT max(version) FROM asset_mapping)
+"""
+
+UNMAPPED_TICKERS_SQL = f"""
+SELECT ticker, count(*) AS rows, count(DISTINCT account_id) AS accounts
+FROM positions
+WHERE ticker IS NOT NULL
+  AND ticker NOT IN (SELECT ticker FROM ({LATEST_ASSET_ROWS_SQL}) WHERE ticker IS NOT NULL)
+GROUP BY ticker
+"""
+
+DIM_ASSET_SQL = f"""
+WITH r AS (SELECT * FROM ({LATEST_ASSET_ROWS_SQL}) WHERE ticker IS NOT NULL),
+ok AS (SELECT * FROM r WHERE ticker IN (SELECT ticker FROM r GROUP BY ticker HAVING count(*) = 1))
+SELECT ticker, symbol, name, sector, industry, asset_type, is_etf FROM ok
+UNION ALL
+SELECT DISTINCT ticker, NULL, NULL, 'Unknown', 'Unknown', 'Unknown', false
+FROM positions WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM ok)
+"""
+
+
+def _calendar_sql(days_sql: str) -> str:
+    return f"""
+WITH n AS ({days_sql}),
+nr AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_id, d AS full_date, year(d)::INTEGER AS year,
+    month(d)::INTEGER AS month, strftime(d, '%B') AS month_name, day(d)::INTEGER AS day,
+    (isodow(d) - 1)::INTEGER AS day_of_week, strftime(d, '%A') AS day_name,
+    quarter(d)::INTEGER AS quarter, isodow(d) >= 6 AS is_weekend
+  FROM n
+)
+SELECT * FROM calendar_stored
+UNION ALL
+SELECT * FROM nr WHERE date_id NOT IN (SELECT date_id FROM calendar_stored)
+"""
+
+
+CALENDAR_MERGE_SQL = _calendar_sql(
+    "SELECT (DATE '2024-12-25' + i::INTEGER) AS d FROM range(0, DATE '2025-03-10' - DATE '2024-12-25' + 1) t(i)"
+)
+
+DIM_DATE_SQL = _calendar_sql(
+    "SELECT (b.lo + i::INTEGER) AS d FROM (SELECT min(ingested_date) lo, max(ingested_date) hi FROM positions) b,"
+    " range(0, b.hi - b.lo + 1) t(i)"
+)

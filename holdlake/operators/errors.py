@@ -21,3 +21,12 @@ def error_windows(run_log: DataFrame, period: str = PERIOD) -> DataFrame:
         .where(F.col("errors") > 0)
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.col("errors").cast("long"))
     )
+
+
+# DuckDB formulation used as an independent check.
+INGEST_ERROR_WINDOWS_SQL = """
+WITH d AS (SELECT DISTINCT invocation_id, ts, errors FROM run_log),
+w AS (SELECT to_timestamp(floor(epoch(ts) / 300) * 300) AS ws, coalesce(errors, 0) AS e FROM d)
+SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, sum(e)::BIGINT AS errors
+FROM w GROUP BY ws HAVING sum(e) > 0
+"""

@@ -83,3 +83,55 @@ def asof_holdings(silver: DataFrame, as_of: dt.datetime) -> DataFrame:
     return rows.groupBy("account_id", "ticker", "capture_at").agg(best.alias("b")).select(
         "account_id", "ticker", "capture_at", "b.quantity", "b.current_price", "b.current_value"
     )
+
+
+def _with_fact(body: str) -> str:
+    from holdlake.operators.daily import FACT_POSITIONS_SQL
+
+    return f"WITH fact AS ({FACT_POSITIONS_SQL}) {body}"
+
+
+# DuckDB formulations used as independent checks.
+HOLDING_PERIODS_SQL = _with_fact("""
+SELECT * FROM (WITH a AS (
+  SELECT account_id, ingested_date, row_number() OVER (PARTITION BY account_id ORDER BY ingested_date) AS ai
+  FROM (SELECT DISTINCT account_id, ingested_date FROM positions)
+),
+h AS (
+  SELECT f.account_id, f.ticker, f.ingested_date, a.ai
+  FROM fact f JOIN a ON f.account_id = a.account_id AND f.ingested_date = a.ingested_date
+  WHERE f.quantity > 0
+),
+g AS (SELECT *, ai - row_number() OVER (PARTITION BY account_id, ticker ORDER BY ingested_date) AS grp FROM h)
+SELECT account_id, ticker, min(ingested_date) AS period_start, max(ingested_date) AS period_end,
+  count(*)::INTEGER AS active_days
+FROM g GROUP BY account_id, ticker, grp)
+""")
+
+POSITION_CHANGES_SQL = _with_fact("""
+SELECT * FROM (WITH r AS (
+  SELECT account_id, ticker, ingested_date, quantity, row_number() OVER w AS n,
+    last_value(quantity IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM fact WINDOW w AS (PARTITION BY account_id, ticker ORDER BY ingested_date)
+)
+SELECT account_id, ticker, ingested_date,
+  CASE WHEN n = 1 THEN 'opened' WHEN quantity > prev THEN 'increased' ELSE 'decreased' END AS change_type,
+  CASE WHEN n > 1 THEN prev END AS previous_quantity, quantity,
+  CASE WHEN n > 1 THEN quantity - prev END AS delta
+FROM r WHERE n = 1 OR (quantity IS NOT NULL AND prev IS NOT NULL AND quantity <> prev))
+""")
+
+ASOF_HOLDINGS_SQL = """
+WITH c AS (
+  SELECT account_id, max(ingested_timestamp) AS capture_at FROM positions
+  WHERE ingested_timestamp <= TIMESTAMPTZ '2025-04-15 12:00:00+00' GROUP BY account_id
+),
+r AS (
+  SELECT p.account_id, p.ticker, c.capture_at, p.quantity, p.current_price, p.current_value,
+    row_number() OVER (PARTITION BY p.account_id, p.ticker
+                       ORDER BY p.quantity DESC NULLS LAST, p.current_price DESC NULLS LAST, p.current_value DESC NULLS LAST) AS rn
+  FROM positions p JOIN c ON p.account_id = c.account_id AND p.ingested_timestamp = c.capture_at
+  WHERE p.ticker IS NOT NULL
+)
+SELECT account_id, ticker, capture_at, quantity, current_price, current_value FROM r WHERE rn = 1
+"""

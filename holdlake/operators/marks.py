@@ -69,3 +69,21 @@ def backfill_days(
 def mark_rows(spark: SparkSession, jobs: list[str], day: dt.date, committed_at: dt.datetime) -> DataFrame:
     """New mark log rows recording ``day`` as complete for ``jobs``."""
     return spark.createDataFrame([(j, day, committed_at) for j in jobs], MARKS_SCHEMA)
+
+
+# DuckDB formulations used as independent checks (today = 2025-05-31).
+CURRENT_MARKS_SQL = """
+SELECT job, last_processed_date, committed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY job ORDER BY committed_at DESC, last_processed_date DESC) AS rn
+  FROM job_marks WHERE last_processed_date IS NOT NULL
+) WHERE rn = 1
+"""
+
+RUN_DATES_SQL = f"""
+WITH m AS ({CURRENT_MARKS_SQL}),
+s AS (
+  SELECT j.job, least(coalesce(m.last_processed_date + 1, DATE '2025-05-31'), DATE '2025-05-31') AS first_day
+  FROM (SELECT DISTINCT job FROM job_marks) j LEFT JOIN m ON j.job = m.job
+)
+SELECT job, (first_day + i::INTEGER) AS run_date FROM s, range(0, DATE '2025-05-31' - first_day + 1) t(i)
+"""

@@ -91,3 +91,66 @@ def unmapped_exposure_daily(fact: DataFrame, assets: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(unmapped, F.col("current_value"))), F.lit(0.0)).alias("unmapped_value"),
         F.sum("current_value").alias("total_value"),
     )
+
+
+def _with_fact(body: str) -> str:
+    from holdlake.operators.daily import FACT_POSITIONS_SQL
+
+    return f"WITH fact AS ({FACT_POSITIONS_SQL}) {body}"
+
+
+def _with_fact_and_assets(body: str) -> str:
+    from holdlake.operators.daily import FACT_POSITIONS_SQL
+    from holdlake.operators.dimensions import DIM_ASSET_SQL
+
+    return f"WITH fact AS ({FACT_POSITIONS_SQL}), dim AS ({DIM_ASSET_SQL}) {body}"
+
+
+# DuckDB formulations used as independent checks.
+PORTFOLIO_VALUE_DAILY_SQL = _with_fact("""
+SELECT account_id, ingested_date, count(*) AS positions, sum(current_value) AS total_value,
+  sum(total_cost) AS total_cost, sum(unrealized_profit_loss) AS unrealized_profit_loss,
+  sum(unrealized_profit_loss) / nullif(sum(total_cost), 0) AS profit_pct
+FROM fact GROUP BY account_id, ingested_date
+""")
+
+CURRENCY_EXPOSURE_DAILY_SQL = _with_fact("""
+SELECT account_id, ingested_date, asset_currency, sum(current_value) AS current_value,
+  sum(fx_impact) AS fx_impact,
+  sum(current_value) / nullif(sum(sum(current_value)) OVER (PARTITION BY account_id, ingested_date), 0) AS weight
+FROM fact GROUP BY account_id, ingested_date, asset_currency
+""")
+
+SECTOR_ALLOCATION_DAILY_SQL = _with_fact_and_assets("""
+SELECT f.account_id, f.ingested_date, d.sector, sum(f.current_value) AS current_value,
+  sum(f.current_value) / nullif(sum(sum(f.current_value)) OVER (PARTITION BY f.account_id, f.ingested_date), 0) AS weight
+FROM fact f LEFT JOIN dim d ON f.ticker = d.ticker
+GROUP BY f.account_id, f.ingested_date, d.sector
+""")
+
+CONCENTRATION_DAILY_SQL = _with_fact("""
+SELECT * FROM (WITH h AS (SELECT * FROM fact WHERE current_value > 0),
+t AS (SELECT account_id, ingested_date, sum(current_value) AS tv, count(*) AS n FROM h GROUP BY ALL)
+SELECT h.account_id, h.ingested_date, any_value(t.n) AS positions, any_value(t.tv) AS total_value,
+  first(h.ticker ORDER BY h.current_value / t.tv DESC, h.ticker) AS top_ticker,
+  max(h.current_value / t.tv) AS top_share,
+  sum((h.current_value / t.tv) * (h.current_value / t.tv)) AS hhi
+FROM h JOIN t ON h.account_id = t.account_id AND h.ingested_date = t.ingested_date
+GROUP BY h.account_id, h.ingested_date)
+""")
+
+HOLDERS_PER_TICKER_SQL = _with_fact("""
+SELECT ticker, ingested_date, count(*) FILTER (WHERE quantity > 0) AS holders,
+  sum(quantity) FILTER (WHERE quantity > 0) AS total_quantity
+FROM fact GROUP BY ticker, ingested_date
+""")
+
+UNMAPPED_EXPOSURE_DAILY_SQL = _with_fact_and_assets("""
+SELECT f.ingested_date,
+  count(*) FILTER (WHERE d.symbol IS NULL) AS unmapped_rows,
+  count(DISTINCT f.ticker) FILTER (WHERE d.symbol IS NULL) AS unmapped_tickers,
+  coalesce(sum(f.current_value) FILTER (WHERE d.symbol IS NULL), 0) AS unmapped_value,
+  sum(f.current_value) AS total_value
+FROM fact f LEFT JOIN dim d ON f.ticker = d.ticker
+GROUP BY f.ingested_date
+""")

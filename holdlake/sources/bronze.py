@@ -255,3 +255,85 @@ __all__ = [
     "read_bronze_files",
     "with_folder",
 ]
+
+
+# DuckDB formulations used as independent checks.
+PATH_DATE_SQL = r"""
+WITH p AS (
+  SELECT line_id, file_path,
+    regexp_matches(file_path, '^bronze/[^/]+/[0-9]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[^/]+$') AS a,
+    regexp_matches(file_path, '^bronze/[^/]+/account_id=[0-9]+/ingested_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+$') AS b
+  FROM bronze_lines
+),
+q AS (
+  SELECT line_id,
+    CASE WHEN a OR b THEN regexp_extract(file_path, '^bronze/([^/]+)/', 1) END AS ds,
+    CASE WHEN a THEN regexp_extract(file_path, '^bronze/[^/]+/([0-9]+)/', 1)
+         WHEN b THEN regexp_extract(file_path, 'account_id=([0-9]+)/', 1) END AS acct,
+    CASE WHEN a THEN try_strptime(regexp_extract(file_path, '/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+$', 1), '%Y/%m/%d')
+         WHEN b THEN try_strptime(regexp_extract(file_path, 'ingested_date=([0-9-]+)/', 1), '%Y-%m-%d') END AS d
+  FROM p
+)
+SELECT line_id, CASE WHEN d IS NOT NULL THEN ds END AS dataset,
+  CASE WHEN d IS NOT NULL THEN TRY_CAST(acct AS BIGINT) END AS account_id, CAST(d AS DATE) AS folder_date
+FROM q
+"""
+
+_OBJECT_LINES_SQL = f"""
+SELECT b.line_id, b.line, p.account_id, p.folder_date
+FROM bronze_lines b JOIN ({PATH_DATE_SQL}) p ON b.line_id = p.line_id
+WHERE p.dataset = 'positions' AND CASE WHEN json_valid(b.line) THEN json_type(b.line) = 'OBJECT' ELSE false END
+"""
+
+
+def _num(path: str) -> str:
+    v = f"json_extract_string(line, '$.{path}')"
+    return (
+        f"CASE WHEN regexp_matches({v}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+        f"THEN TRY_CAST({v} AS DOUBLE) END"
+    )
+
+
+def _ts(path: str) -> str:
+    v = f"json_extract_string(line, '$.{path}')"
+    return (
+        f"CAST(CASE WHEN regexp_matches({v}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ]') THEN "
+        f"try_strptime({v}, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S%z', '%Y-%m-%dT%H:%M:%S%z']) END AS TIMESTAMPTZ)"
+    )
+
+
+LENIENT_DOUBLE_SQL = f"""
+SELECT line_id, {_num('quantity')} AS quantity, {_num('quantityAvailableForTrading')} AS quantity_available_for_trading,
+  {_num('quantityInPies')} AS quantity_in_pies, {_num('currentPrice')} AS current_price,
+  {_num('averagePricePaid')} AS avg_price_paid, {_num('walletImpact.totalCost')} AS total_cost,
+  {_num('walletImpact.currentValue')} AS current_value,
+  {_num('walletImpact.unrealizedProfitLoss')} AS unrealized_profit_loss, {_num('walletImpact.fxImpact')} AS fx_impact
+FROM ({_OBJECT_LINES_SQL})
+"""
+
+LENIENT_UTC_TIMESTAMP_SQL = f"""
+SELECT line_id, {_ts('createdAt')} AS created_at, {_ts('ingested_timestamp')} AS ingested_timestamp,
+  CASE WHEN regexp_matches(json_extract_string(line, '$.ingested_date'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+       THEN TRY_CAST(json_extract_string(line, '$.ingested_date') AS DATE) END AS embedded_date
+FROM ({_OBJECT_LINES_SQL})
+"""
+
+CONFORM_SILVER_SQL = f"""
+SELECT account_id, json_extract_string(line, '$.instrument.name') AS name,
+  json_extract_string(line, '$.instrument.ticker') AS ticker, json_extract_string(line, '$.instrument.isin') AS isin,
+  {_ts('createdAt')} AS created_at, json_extract_string(line, '$.instrument.currency') AS asset_currency,
+  {_num('averagePricePaid')} AS avg_price_paid, {_num('currentPrice')} AS current_price, {_num('quantity')} AS quantity,
+  {_num('quantityAvailableForTrading')} AS quantity_available_for_trading, {_num('quantityInPies')} AS quantity_in_pies,
+  json_extract_string(line, '$.walletImpact.currency') AS account_currency,
+  {_num('walletImpact.currentValue')} AS current_value, {_num('walletImpact.fxImpact')} AS fx_impact,
+  {_num('walletImpact.totalCost')} AS total_cost, {_num('walletImpact.unrealizedProfitLoss')} AS unrealized_profit_loss,
+  {_ts('ingested_timestamp')} AS ingested_timestamp, folder_date AS ingested_date
+FROM ({_OBJECT_LINES_SQL})
+"""
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT b.line_id, b.file_path,
+  CASE WHEN p.folder_date IS NULL THEN 'bad_path' ELSE 'not_json' END AS reason
+FROM bronze_lines b JOIN ({PATH_DATE_SQL}) p ON b.line_id = p.line_id
+WHERE p.folder_date IS NULL OR NOT CASE WHEN json_valid(b.line) THEN json_type(b.line) = 'OBJECT' ELSE false END
+"""

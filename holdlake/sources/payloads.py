@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EMPTY = F.array().cast("array<variant>")
-
 
 def _classified(payloads: DataFrame) -> DataFrame:
     body = F.col("body")
@@ -26,7 +24,7 @@ def _classified(payloads: DataFrame) -> DataFrame:
     elements = (
         F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
         .when(is_object & (shape == "object"), F.array(v))
-        .when(is_object & (shape == "items") & ~has_items_key, _EMPTY)
+        .when(is_object & (shape == "items") & ~has_items_key, F.array().cast("array<variant>"))
         .when(is_object & (shape == "items"), items)
     )
     reason = F.when(v.isNull(), F.lit("not_json")).when(elements.isNull(), F.lit("unexpected_shape"))

@@ -34,3 +34,16 @@ def lookback_scan(silver: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return range_scan(silver, before, end).withColumn(
         "is_lookback", F.col("ingested_date") == F.lit(before)
     )
+
+
+# DuckDB formulations used as independent checks.
+PARTITION_SCAN_SQL = """
+SELECT * FROM positions
+WHERE ingested_date IN (DATE '2025-03-03', DATE '2025-04-15', DATE '2025-05-30', DATE '2025-07-01')
+"""
+
+LOOKBACK_SCAN_SQL = """
+SELECT account_id, ticker, ingested_date, ingested_timestamp, current_price, quantity, current_value,
+  ingested_date = DATE '2025-03-31' AS is_lookback
+FROM positions WHERE ingested_date BETWEEN DATE '2025-03-31' AND DATE '2025-04-07'
+"""
