@@ -5,9 +5,6 @@ and landing day, in either of two folder layouts::
 
     bronze/<dataset>/<account>/YYYY/MM/DD/<file>
     bronze/<dataset>/account_id=<account>/ingested_date=YYYY-MM-DD/<file>
-
-(the dataset folder may also be spelled ``dataset=<dataset>``, as Spark's
-partitioned writer names it).
 A bronze frame has at least ``file_path`` and ``line`` (the shape produced by
 reading the text files with their ``_metadata.file_path``), plus an optional
 ``line_id``.  The folder, not the date embedded in a line, dates each line.
@@ -30,44 +27,37 @@ from holdlake.functions.parsing import (
 from holdlake.schemas import BRONZE_POSITION_SCHEMA, MEASURES
 from holdlake.sources.tables import path_exists
 
-_DATED = r"(?:^|/){root}/(?:dataset=)?([^/=]+)/([0-9]+)/([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/[^/]+$"
-_KEYED = r"(?:^|/){root}/(?:dataset=)?([^/=]+)/account_id=([0-9]+)/ingested_date=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/[^/]+$"
+# A valid path below the bronze root, in either layout (the dataset folder may
+# also be spelled dataset=<name>, as Spark's partitioned writer names it).
+_LAYOUT = (
+    r"^bronze/(?:dataset=)?[^/=]+/"
+    r"([0-9]+/[0-9]{4}/[0-9]{2}/[0-9]{2}|account_id=[0-9]+/ingested_date=[0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"/[^/]+$"
+)
 
 
 def folder_parts(file_path: Column, root: str = "bronze") -> Column:
     """Struct (dataset, account_id, folder_date) parsed from a landed file path.
 
     All three are NULL when the path fits neither layout or names a date that
-    does not exist.
+    does not exist.  One regular expression validates the layout; the parts
+    are then read by position from the split path.
     """
-    dated = _DATED.format(root=root)
-    keyed = _KEYED.format(root=root)
-    is_dated = file_path.rlike(dated)
-    is_keyed = file_path.rlike(keyed)
-    dataset = F.when(is_dated, F.regexp_extract(file_path, dated, 1)).when(
-        is_keyed, F.regexp_extract(file_path, keyed, 1)
+    rel = F.regexp_extract(file_path, rf"(?:^|/)({root}/.*)$", 1)
+    rel = F.regexp_replace(rel, rf"^{root}/", "bronze/")
+    parts = F.split(rel, "/")
+    keyed = F.get(parts, 2).startswith("account_id=")
+    dataset = F.regexp_replace(F.get(parts, 1), "^dataset=", "")
+    account = F.when(keyed, F.substring(F.get(parts, 2), 12, 20)).otherwise(F.get(parts, 2))
+    day_text = F.when(keyed, F.substring(F.get(parts, 3), 15, 10)).otherwise(
+        F.concat_ws("-", F.get(parts, 3), F.get(parts, 4), F.get(parts, 5))
     )
-    account = F.when(is_dated, F.regexp_extract(file_path, dated, 2)).when(
-        is_keyed, F.regexp_extract(file_path, keyed, 2)
-    )
-    day_text = F.when(
-        is_dated,
-        F.concat_ws(
-            "-",
-            F.regexp_extract(file_path, dated, 3),
-            F.regexp_extract(file_path, dated, 4),
-            F.regexp_extract(file_path, dated, 5),
-        ),
-    ).when(is_keyed, F.regexp_extract(file_path, keyed, 3))
-    day = lenient_date(day_text)
-    ok = day.isNotNull() & account.try_cast("long").isNotNull()
+    day = F.try_to_date(day_text, "yyyy-MM-dd")
+    account_id = account.try_cast("long")
+    ok = rel.rlike(_LAYOUT) & day.isNotNull() & account_id.isNotNull()
     return F.when(
         ok,
-        F.struct(
-            dataset.alias("dataset"),
-            account.try_cast("long").alias("account_id"),
-            day.alias("folder_date"),
-        ),
+        F.struct(dataset.alias("dataset"), account_id.alias("account_id"), day.alias("folder_date")),
     ).otherwise(
         F.struct(
             F.lit(None).cast("string").alias("dataset"),
