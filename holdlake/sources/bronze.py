@@ -25,7 +25,7 @@ from holdlake.functions.parsing import (
     lenient_utc_timestamp,
 )
 from holdlake.schemas import BRONZE_POSITION_SCHEMA, MEASURES
-from holdlake.sources.tables import path_exists
+from holdlake.sources.tables import path_exists, spread
 
 # A valid path below the bronze root, in either layout (the dataset folder may
 # also be spelled dataset=<name>, as Spark's partitioned writer names it).
@@ -85,7 +85,7 @@ def position_lines(
     lines: DataFrame, days: Iterable[dt.date] | None = None, root: str = "bronze"
 ) -> DataFrame:
     """Position lines dated by folder, optionally limited to the given days."""
-    out = with_folder(lines, root).where(F.col("dataset") == "positions")
+    out = with_folder(spread(lines), root).where(F.col("dataset") == "positions")
     if days is not None:
         out = out.where(F.col("folder_date").isin(list(days)))
     return out

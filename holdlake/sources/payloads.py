@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdlake.sources.tables import spread
+
 
 def _classified(payloads: DataFrame) -> DataFrame:
+    payloads = spread(payloads)
     body = F.col("body")
     v = F.try_parse_json(body)
     is_array = F.json_array_length(body).isNotNull()
