@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdlake.operators import activity, approx, clusters, history, market, portfolio
+from holdlake.operators import accounts, activity, approx, clusters, history, market, portfolio
 from holdlake.operators import daily
-from holdlake.plans.core import dim_asset_frame, positions
+from holdlake.plans.core import bronze_lines, dim_asset_frame, positions
 
 AS_OF = dt.datetime(2025, 4, 15, 12, 0, 0)
 
@@ -125,3 +125,7 @@ def implied_fx_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def return_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.return_clusters(_prices(spark, root))
+
+
+def account_balances_daily(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.account_balances_daily(bronze_lines(spark, root))

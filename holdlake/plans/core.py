@@ -22,7 +22,7 @@ from holdlake.operators.bronze_quality import (
 from holdlake.operators.errors import error_windows
 from holdlake.operators.marks import current_marks, run_dates
 from holdlake.plans import jobs
-from holdlake.schemas import DIM_DATE_COLUMNS
+from holdlake.schemas import DIM_DATE_COLUMNS, FACT_SCHEMA, SILVER_SCHEMA
 from holdlake.session import new_run_dir, prepare
 from holdlake.sinks.tables import (
     Lakehouse,
@@ -302,8 +302,6 @@ def bronze_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def _silver_days(spark: SparkSession, lake: Lakehouse, run: jobs.RunResult) -> DataFrame:
     if not run.wrote:
-        from holdlake.schemas import SILVER_SCHEMA
-
         return spark.createDataFrame([], SILVER_SCHEMA)
     return silver_scans.range_scan(jobs.read_silver(spark, lake), run.first_day, run.last_day)
 
@@ -317,8 +315,6 @@ def _gold_lake(spark: SparkSession, root: str, name: str) -> Lakehouse:
 
 def _fact_days(spark: SparkSession, lake: Lakehouse, run: jobs.RunResult) -> DataFrame:
     if not run.wrote:
-        from holdlake.schemas import FACT_SCHEMA
-
         return spark.createDataFrame([], FACT_SCHEMA)
     return jobs.read_fact(spark, lake, run.first_day, run.last_day)
 

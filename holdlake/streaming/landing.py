@@ -8,7 +8,6 @@ landing day), so a replayed micro-batch overwrites its own output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdlake.plans.jobs import landed_records
 from holdlake.session import prepare

@@ -133,3 +133,32 @@ def test_landing_writes_bronze_that_loads_into_silver(spark, sf0001):
     assert lines.count() == n_positions
     assert conform_silver(lines).where(F.col("account_id").isNull()).count() == 0
     assert conform_silver(lines).count() == n_positions
+
+
+def _block(path: str) -> None:
+    """Put a regular file where a job expects to create a folder, so its write fails."""
+    import os
+
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as f:
+        f.write("not a folder")
+
+
+def test_failed_fact_write_leaves_the_mark(spark, tables):
+    lake = fresh_lake(spark, "test-fail-gold")
+    jobs.seed_marks(spark, lake, spark.createDataFrame([("silver_to_gold", D(2025, 4, 9), dt.datetime(2025, 4, 10))], "job string, last_processed_date date, committed_at timestamp"))
+    _block(lake.fact.removeprefix("file:"))
+    with pytest.raises(Exception):
+        jobs.silver_to_gold(spark, lake, tables["positions"], tables["asset_mapping"], D(2025, 4, 12))
+    marks = {r["job"]: r["last_processed_date"] for r in current_marks(jobs.read_marks(spark, lake)).collect()}
+    assert marks == {"silver_to_gold": D(2025, 4, 9)}
+
+
+def test_failed_landing_saves_the_batch_as_dead_letters(spark, sf0001):
+    lake = fresh_lake(spark, "test-fail-landing")
+    payloads = read_table(spark, sf0001, "payloads")
+    _block(lake.bronze.removeprefix("file:"))
+    with pytest.raises(Exception):
+        jobs.land_bronze(spark, lake, payloads)
+    dead = spark.read.json(lake.dead_letters)
+    assert dead.where(F.col("reason") == "write_failed").count() == payloads.count()

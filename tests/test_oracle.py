@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from holdlake.functions.keys import CAPTURE_KEYS_SQL
-from holdlake.operators import activity, daily, dimensions, errors, history, market, marks, portfolio
+from holdlake.operators import accounts, activity, daily, dimensions, errors, history, market, marks, portfolio
 from holdlake.plans import analytics, core
 from holdlake.sources import bronze, silver
 from tests.compare import assert_same_rows
@@ -54,6 +54,7 @@ CASES = [
     ("moving_average_close", analytics.moving_average_close, market.MOVING_AVERAGE_CLOSE_SQL, ["ticker", "ingested_date"]),
     ("monthly_summary", analytics.monthly_summary, market.MONTHLY_SUMMARY_SQL, ["ticker", "month"]),
     ("market_beta", analytics.market_beta, market.MARKET_BETA_SQL, ["ticker"]),
+    ("account_balances_daily", analytics.account_balances_daily, accounts.ACCOUNT_BALANCES_DAILY_SQL, ["account_id", "ingested_date"]),
 ]
 
 
