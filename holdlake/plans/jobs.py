@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from holdlake.operators.dimensions import (
     placeholder_assets,
 )
 from holdlake.operators.marks import incremental_days, mark_of, mark_rows
-from holdlake.schemas import DIM_DATE_SCHEMA, FACT_SCHEMA, MARKS_SCHEMA
+from holdlake.schemas import BRONZE_POSITION_SCHEMA, DIM_DATE_SCHEMA, FACT_SCHEMA, MARKS_SCHEMA
 from holdlake.session import prepare
 from holdlake.sinks.tables import (
     Lakehouse,
@@ -35,7 +36,7 @@ from holdlake.sinks.tables import (
     read_or_empty,
     register_table,
 )
-from holdlake.sources.bronze import conform_columns, parsed_positions, position_lines
+from holdlake.sources.bronze import conform_columns, position_lines
 from holdlake.sources.payloads import (
     classify_payloads,
     payload_dead_letters,
@@ -101,21 +102,26 @@ def load_silver(
     day as well, so reruns do not repeat them).  Returns False, writing
     nothing, when no line qualifies.
     """
-    dated = position_lines(lines, _days(first, last))
-    silver = parsed_positions(dated).select(
-        *conform_columns(F.col("j"), F.col("account_id"), F.col("folder_date"))
-    )
-    if silver.isEmpty():
-        return False
-    overwrite_partitions(silver, lake.silver)
-    bad = dated.where(~is_json_object(F.col("line"))).select(
-        *[c for c in ("line_id",) if c in dated.columns],
-        "file_path",
-        "line",
-        F.lit("not_json").alias("reason"),
-        F.col("folder_date").alias("ingested_date"),
-    )
-    overwrite_partitions(bad, lake.quarantine)
+    dated = position_lines(lines, _days(first, last)).withColumn("_ok", is_json_object(F.col("line")))
+    # The lines are parsed once and feed the emptiness check, the silver
+    # write and the quarantine write; lost blocks are recomputed from bronze.
+    dated = dated.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = dated.where("_ok").withColumn("j", F.from_json("line", BRONZE_POSITION_SCHEMA))
+        silver = good.select(*conform_columns(F.col("j"), F.col("account_id"), F.col("folder_date")))
+        if silver.isEmpty():
+            return False
+        overwrite_partitions(silver, lake.silver)
+        bad = dated.where(~F.col("_ok")).select(
+            *[c for c in ("line_id",) if c in dated.columns],
+            "file_path",
+            "line",
+            F.lit("not_json").alias("reason"),
+            F.col("folder_date").alias("ingested_date"),
+        )
+        overwrite_partitions(bad, lake.quarantine)
+    finally:
+        dated.unpersist()
     register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True)
     return True
 
@@ -197,7 +203,9 @@ def write_fact(
 ) -> None:
     """Compute the fact over ``rows`` and rewrite the partitions ``first``..``last``."""
     fact = fact_positions(rows, gap_policy=gap_policy, keep_from=first, keep_to=last)
-    overwrite_partitions(fact, lake.fact)
+    # Rows sorted by key inside each file keep Parquet min/max statistics
+    # tight, so readers filtering on an account or ticker skip row groups.
+    overwrite_partitions(fact.sortWithinPartitions("account_id", "ticker"), lake.fact)
     register_table(spark, lake.name("fact_positions"), lake.fact, partitioned=True)
 
 

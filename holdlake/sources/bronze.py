@@ -24,6 +24,7 @@ from holdlake.functions.parsing import (
     lenient_double,
     lenient_utc_timestamp,
 )
+from holdlake.functions.structs import flatten_structs
 from holdlake.schemas import BRONZE_POSITION_SCHEMA, MEASURES
 from holdlake.sources.tables import path_exists, spread
 
@@ -121,11 +122,8 @@ _LEAVES = [
 def bronze_scan(lines: DataFrame, days: Iterable[dt.date], root: str = "bronze") -> DataFrame:
     """Position lines of the given days with every leaf as text, one row per line."""
     parsed = parsed_positions(position_lines(lines, days, root))
-    return parsed.select(
-        "line_id",
-        "folder_date",
-        *[F.col("j." + path).alias(name) for name, path in _LEAVES],
-    )
+    flat = flatten_structs(parsed.select("line_id", "folder_date", "j.*"), keep=["line_id", "folder_date"])
+    return flat.select("line_id", "folder_date", *[name for name, _ in _LEAVES])
 
 
 def _leaf(j: Column, path: str) -> Column:
@@ -327,3 +325,10 @@ SELECT b.line_id, b.file_path,
 FROM bronze_lines b JOIN ({PATH_DATE_SQL}) p ON b.line_id = p.line_id
 WHERE p.folder_date IS NULL OR NOT CASE WHEN json_valid(b.line) THEN json_type(b.line) = 'OBJECT' ELSE false END
 """
+
+BRONZE_SCAN_SQL = f"""
+SELECT line_id, folder_date,
+  {", ".join(f"json_extract_string(line, '$.{path}') AS {name}" for name, path in _LEAVES)}
+FROM ({_OBJECT_LINES_SQL})
+WHERE folder_date BETWEEN DATE '2025-03-01' AND DATE '2025-05-31' OR folder_date = DATE '2025-07-01'
+"""

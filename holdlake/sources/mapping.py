@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,24 @@ def asset_rows(mapping: DataFrame, ticker_field: str = "broker_ticker") -> DataF
         F.col("e.asset_type").alias("asset_type"),
         F.col("e.asset_type").eqNullSafe(F.lit("etf")).alias("is_etf"),
     )
+
+
+MAPPING_DOCUMENT_SCHEMA = (
+    "assets map<string, struct<{ticker} string, name string, sector string, industry string, asset_type string>>"
+)
+
+
+def read_mapping_document(
+    spark: SparkSession, path: str, version: int, published_at=None, ticker_field: str = "broker_ticker"
+) -> DataFrame:
+    """Read one multi-line JSON mapping document (``{"assets": {symbol: {...}}}``) as a version row.
+
+    The explicit map schema avoids inference; the result has the columns of a
+    mapping table, so every mapping operator accepts it.
+    """
+    doc = spark.read.schema(MAPPING_DOCUMENT_SCHEMA.format(ticker=ticker_field)).json(path, multiLine=True)
+    return doc.select(
+        F.lit(version).cast("long").alias("version"),
+        F.lit(published_at).cast("timestamp").alias("published_at"),
+        "assets",
+    )

@@ -243,3 +243,37 @@ def test_latest_commit_wins_even_backwards(spark):
     )
     got = {r["job"]: r["last_processed_date"] for r in current_marks(marks).collect()}
     assert got == {"j": D(2024, 1, 2)}
+
+
+def test_stamping_keeps_null_fields_and_replaces_stamps(spark):
+    from holdlake.plans.jobs import landed_records
+
+    body = '[{"a": null, "b": {"c": null}, "ingested_date": "01/01/2020", "n": 2.50}]'
+    df = spark.createDataFrame(
+        [(1, 5, "positions", "list", T(2025, 3, 5, 8, 20, 13, 500000), body)],
+        "capture_id long, account_id long, dataset string, response_shape string, captured_at timestamp, body string",
+    )
+    rec = json.loads(landed_records(df).first()["record"])
+    assert rec == {
+        "a": None, "b": {"c": None}, "n": 2.5,
+        "ingested_timestamp": "2025-03-05 08:20:13.500000+00:00", "ingested_date": "2025-03-05",
+    }
+
+
+def test_mapping_document_reads_as_a_version(spark, tmp_path):
+    from holdlake.sources.mapping import asset_rows, read_mapping_document
+
+    doc = tmp_path / "mapping.json"
+    # Made-up mapping document spread over several lines.
+    doc.write_text('{\n "assets": {\n  "S1": {"broker_ticker": "AAA", "name": "A", "sector": "Tech",\n'
+                   '          "industry": "Soft", "asset_type": "etf"}\n }\n}\n')
+    rows = asset_rows(read_mapping_document(spark, str(doc), 4)).collect()
+    assert [tuple(r) for r in rows] == [(4, "S1", "AAA", "A", "Tech", "Soft", "etf", True)]
+
+
+def test_flatten_structs_names_leaves_by_path(spark):
+    from holdlake.functions.structs import flatten_structs
+
+    df = spark.createDataFrame([(1, (2, (3,)))], "id int, a struct<b int, c struct<d int>>")
+    out = flatten_structs(df, keep=["id"])
+    assert out.columns == ["id", "a_b", "a_c_d"] and tuple(out.first()) == (1, 2, 3)

@@ -26,6 +26,7 @@ CASES = [
     ("current_marks", core.current_marks_query, marks.CURRENT_MARKS_SQL, ["job"]),
     ("run_dates", core.run_dates_query, marks.RUN_DATES_SQL, ["job", "run_date"]),
     ("path_date", core.path_date, bronze.PATH_DATE_SQL, ["line_id"]),
+    ("bronze_scan", core.bronze_scan, bronze.BRONZE_SCAN_SQL, ["line_id"]),
     ("lenient_double", core.lenient_double, bronze.LENIENT_DOUBLE_SQL, ["line_id"]),
     ("lenient_utc_timestamp", core.lenient_utc_timestamp, bronze.LENIENT_UTC_TIMESTAMP_SQL, ["line_id"]),
     ("conform_silver", core.conform_silver, bronze.CONFORM_SILVER_SQL, None),
