@@ -162,3 +162,25 @@ def test_failed_landing_saves_the_batch_as_dead_letters(spark, sf0001):
         jobs.land_bronze(spark, lake, payloads)
     dead = spark.read.json(lake.dead_letters)
     assert dead.where(F.col("reason") == "write_failed").count() == payloads.count()
+
+
+def test_bronze_files_in_both_layouts_skip_absent_days(spark, tmp_path, tables):
+    from holdlake.sources.bronze import position_lines, read_bronze_files
+
+    root = tmp_path / "bronze"
+    # Made-up landed files: one per layout, plus a day that has no folder at all.
+    files = {
+        "positions/7/2025/03/01/positions_20250301T082000.json": ['{"instrument": {"ticker": "A"}, "quantity": 1}', '{"instrument": {"ticker": "B"}'],
+        "positions/account_id=8/ingested_date=2025-03-02/positions_20250302T082000.json": ['{"instrument": {"ticker": "C"}, "quantity": "2.5"}'],
+    }
+    for rel, lines in files.items():
+        path = root / rel
+        path.parent.mkdir(parents=True)
+        path.write_text("\n".join(lines) + "\n")
+    days = [D(2025, 3, 1), D(2025, 3, 2), D(2025, 3, 3)]
+    lines = read_bronze_files(spark, str(root), "positions", days)
+    dated = {(r["account_id"], r["folder_date"]) for r in position_lines(lines).collect()}
+    assert dated == {(7, D(2025, 3, 1)), (8, D(2025, 3, 2))}
+    silver = conform_silver(lines).collect()
+    assert sorted((r["ticker"], r["quantity"]) for r in silver) == [("A", 1.0), ("C", 2.5)]
+    assert read_bronze_files(spark, str(root), "positions", [D(2025, 7, 1)]).count() == 0
