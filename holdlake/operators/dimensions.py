@@ -200,3 +200,28 @@ DIM_DATE_SQL = _calendar_sql(
     "SELECT (b.lo + i::INTEGER) AS d FROM (SELECT min(ingested_date) lo, max(ingested_date) hi FROM positions) b,"
     " range(0, b.hi - b.lo + 1) t(i)"
 )
+
+MAPPING_CHANGES_SQL = """
+WITH e AS (
+  SELECT version, x.key AS symbol, x.value AS v FROM (SELECT version, unnest(map_entries(assets)) AS x FROM asset_mapping)
+),
+p AS (SELECT version, lag(version) OVER (ORDER BY version) AS prev FROM asset_mapping),
+n AS (SELECT p.version, p.prev, e.symbol, e.v FROM p JOIN e ON e.version = p.version WHERE p.prev IS NOT NULL),
+o AS (SELECT p.version, e.symbol, e.v FROM p JOIN e ON e.version = p.prev),
+j AS (
+  SELECT coalesce(n.version, o.version) AS version, coalesce(n.symbol, o.symbol) AS symbol, n.v AS nv, o.v AS ov
+  FROM n FULL OUTER JOIN o ON n.version = o.version AND n.symbol = o.symbol
+),
+c AS (
+  SELECT version, symbol,
+    CASE WHEN ov IS NULL THEN 'added' WHEN nv IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+    CASE WHEN ov IS NULL OR nv IS NULL THEN []::VARCHAR[] ELSE list_filter([
+      CASE WHEN nv.broker_ticker IS DISTINCT FROM ov.broker_ticker THEN 'broker_ticker' END,
+      CASE WHEN nv.name IS DISTINCT FROM ov.name THEN 'name' END,
+      CASE WHEN nv.sector IS DISTINCT FROM ov.sector THEN 'sector' END,
+      CASE WHEN nv.industry IS DISTINCT FROM ov.industry THEN 'industry' END,
+      CASE WHEN nv.asset_type IS DISTINCT FROM ov.asset_type THEN 'asset_type' END], lambda x: x IS NOT NULL) END AS changed_fields
+  FROM j
+)
+SELECT * FROM c WHERE change_type <> 'changed' OR len(changed_fields) > 0
+"""

@@ -23,11 +23,14 @@ def _classified(payloads: DataFrame) -> DataFrame:
     is_object = F.json_object_keys(body).isNotNull()
     shape = F.col("response_shape")
     items = F.try_variant_get(v, "$.items", "array<variant>")
-    has_items_key = F.array_contains(F.json_object_keys(body), "items")
+    # An absent or JSON-null ``items`` gives zero records.
+    has_items = F.array_contains(F.json_object_keys(body), "items") & ~F.coalesce(
+        F.is_variant_null(F.try_variant_get(v, "$.items", "variant")), F.lit(True)
+    )
     elements = (
         F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
         .when(is_object & (shape == "object"), F.array(v))
-        .when(is_object & (shape == "items") & ~has_items_key, F.array().cast("array<variant>"))
+        .when(is_object & (shape == "items") & ~has_items, F.array().cast("array<variant>"))
         .when(is_object & (shape == "items"), items)
     )
     reason = F.when(v.isNull(), F.lit("not_json")).when(elements.isNull(), F.lit("unexpected_shape"))
@@ -73,3 +76,35 @@ def stamp_record(record: Column, ts_text: Column, date_text: Column) -> Column:
         F.parse_json(F.concat(F.lit('"'), date_text, F.lit('"'))),
     )
     return F.when(as_map.isNotNull(), F.to_json(F.map_concat(kept, stamps))).otherwise(record)
+
+
+# DuckDB formulations used as independent checks.
+PAYLOAD_SHAPES_SQL = """
+SELECT capture_id, account_id, dataset, response_shape,
+  CASE
+    WHEN NOT json_valid(body) THEN 'not_json'
+    WHEN json_type(body) = 'ARRAY' THEN NULL
+    WHEN json_type(body) = 'OBJECT' AND response_shape = 'object' THEN NULL
+    WHEN json_type(body) = 'OBJECT' AND response_shape = 'items'
+         AND coalesce(json_type(body, '$.items'), 'NULL') IN ('ARRAY', 'NULL') THEN NULL
+    ELSE 'unexpected_shape'
+  END AS reason,
+  CASE
+    WHEN NOT json_valid(body) THEN 0
+    WHEN json_type(body) = 'ARRAY' THEN json_array_length(body)
+    WHEN json_type(body) = 'OBJECT' AND response_shape = 'object' THEN 1
+    WHEN json_type(body) = 'OBJECT' AND response_shape = 'items' AND json_type(body, '$.items') = 'ARRAY'
+      THEN json_array_length(body, '$.items')
+    ELSE 0
+  END AS record_count
+FROM payloads
+"""
+
+PAYLOAD_DEAD_LETTERS_SQL = f"""
+SELECT capture_id, dataset, response_shape, reason FROM ({PAYLOAD_SHAPES_SQL}) WHERE reason IS NOT NULL
+"""
+
+INGEST_COUNTS_SQL = f"""
+SELECT dataset, count(*) AS payloads, sum(record_count)::BIGINT AS records, count(reason) AS dead_letters
+FROM ({PAYLOAD_SHAPES_SQL}) GROUP BY ROLLUP (dataset)
+"""

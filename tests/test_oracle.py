@@ -7,7 +7,7 @@ import pytest
 from holdlake.functions.keys import CAPTURE_KEYS_SQL
 from holdlake.operators import accounts, activity, daily, dimensions, errors, history, market, marks, portfolio
 from holdlake.plans import analytics, core
-from holdlake.sources import bronze, silver
+from holdlake.sources import bronze, payloads, silver
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -19,6 +19,9 @@ CASES = [
     ("ticker_daily_prices", core.ticker_daily_prices, daily.TICKER_DAILY_PRICES_SQL, ["ticker", "ingested_date"]),
     ("asset_rows", core.asset_rows, dimensions.ASSET_ROWS_SQL, ["version", "symbol"]),
     ("mapping_conflicts", core.mapping_conflicts, dimensions.MAPPING_CONFLICTS_SQL, ["version", "broker_ticker"]),
+    ("mapping_changes", core.mapping_changes, dimensions.MAPPING_CHANGES_SQL, ["version", "symbol"]),
+    ("payload_dead_letters", core.payload_dead_letters_query, payloads.PAYLOAD_DEAD_LETTERS_SQL, ["capture_id"]),
+    ("ingest_counts", core.ingest_counts, payloads.INGEST_COUNTS_SQL, ["dataset"]),
     ("unmapped_tickers", core.unmapped_tickers, dimensions.UNMAPPED_TICKERS_SQL, ["ticker"]),
     ("dim_asset", core.dim_asset, dimensions.DIM_ASSET_SQL, ["ticker"]),
     ("dim_date", core.dim_date, dimensions.DIM_DATE_SQL, ["date_id"]),
