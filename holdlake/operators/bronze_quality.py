@@ -51,11 +51,10 @@ def _variant_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, "$." + path, "variant"))
 
 
-def contract_check(lines: DataFrame, root: str = "bronze") -> DataFrame:
-    """Rules each position line breaks, in rule order; ``line`` when it is not an object."""
-    pos = position_lines(lines, None, root)
-    v = F.try_parse_json(F.col("line"))
-    is_obj = is_json_object(F.col("line"))
+def contract_violations(line: Column) -> Column:
+    """Array of the contract rules a landed position line breaks (``['line']`` if not an object)."""
+    v = F.try_parse_json(line)
+    is_obj = is_json_object(line)
 
     def present(path: str) -> Column:
         return F.try_variant_get(v, "$." + path, "variant").isNotNull()
@@ -84,8 +83,13 @@ def contract_check(lines: DataFrame, root: str = "bronze") -> DataFrame:
         ),
     ]
     broken = F.filter(F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks]), lambda x: x.isNotNull())
-    violations = F.when(is_obj, broken).otherwise(F.array(F.lit("line")))
-    return pos.select("line_id", violations.alias("violations")).withColumn(
+    return F.when(is_obj, broken).otherwise(F.array(F.lit("line")))
+
+
+def contract_check(lines: DataFrame, root: str = "bronze") -> DataFrame:
+    """Rules each position line breaks, in rule order; ``line`` when it is not an object."""
+    pos = position_lines(lines, None, root)
+    return pos.select("line_id", contract_violations(F.col("line")).alias("violations")).withColumn(
         "valid", F.size("violations") == 0
     )
 

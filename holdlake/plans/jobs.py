@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from holdlake.functions.parsing import is_json_object
 from holdlake.functions.calendar import date_id
+from holdlake.operators.bronze_quality import contract_violations
 from holdlake.operators.daily import change_and_return, daily_prices, fact_positions, with_previous_close
 from holdlake.operators.dimensions import (
     calendar_rows,
@@ -94,15 +95,29 @@ def advance_marks(spark: SparkSession, lake: Lakehouse, jobs: list[str], day: dt
 
 
 def load_silver(
-    spark: SparkSession, lake: Lakehouse, lines: DataFrame, first: dt.date, last: dt.date
+    spark: SparkSession,
+    lake: Lakehouse,
+    lines: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    enforce_contract: bool = False,
 ) -> bool:
     """Conform position lines landed ``first``..``last`` and rewrite those silver days.
 
     Lines that are not JSON objects go to the quarantine table (rewritten per
-    day as well, so reruns do not repeat them).  Returns False, writing
-    nothing, when no line qualifies.
+    day as well, so reruns do not repeat them).  With ``enforce_contract``,
+    lines breaking the declared position contract are quarantined too, with
+    the broken rules as the reason.  Returns False, writing nothing, when no
+    line qualifies.
     """
-    dated = position_lines(lines, _days(first, last)).withColumn("_ok", is_json_object(F.col("line")))
+    dated = position_lines(lines, _days(first, last))
+    if enforce_contract:
+        broken = contract_violations(F.col("line"))
+        dated = dated.withColumn("_ok", F.size(broken) == 0).withColumn(
+            "_reason", F.when(~F.col("_ok"), F.concat(F.lit("contract:"), F.array_join(broken, ",")))
+        )
+    else:
+        dated = dated.withColumn("_ok", is_json_object(F.col("line"))).withColumn("_reason", F.lit("not_json"))
     # The lines are parsed once and feed the emptiness check, the silver
     # write and the quarantine write; lost blocks are recomputed from bronze.
     dated = dated.persist(StorageLevel.MEMORY_AND_DISK)
@@ -116,7 +131,7 @@ def load_silver(
             *[c for c in ("line_id",) if c in dated.columns],
             "file_path",
             "line",
-            F.lit("not_json").alias("reason"),
+            F.regexp_replace("_reason", "^contract:line$", "not_json").alias("reason"),
             F.col("folder_date").alias("ingested_date"),
         )
         overwrite_partitions(bad, lake.quarantine)

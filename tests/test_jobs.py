@@ -184,3 +184,16 @@ def test_bronze_files_in_both_layouts_skip_absent_days(spark, tmp_path, tables):
     silver = conform_silver(lines).collect()
     assert sorted((r["ticker"], r["quantity"]) for r in silver) == [("A", 1.0), ("C", 2.5)]
     assert read_bronze_files(spark, str(root), "positions", [D(2025, 7, 1)]).count() == 0
+
+
+def test_opt_in_contract_quarantines_breaking_lines(spark, tables):
+    from holdlake.operators.bronze_quality import contract_check
+
+    lake = fresh_lake(spark, "test-contract")
+    days = (D(2025, 3, 1), D(2025, 5, 31))
+    assert jobs.load_silver(spark, lake, tables["bronze_lines"], *days, enforce_contract=True)
+    checked = contract_check(tables["bronze_lines"])
+    assert jobs.read_silver(spark, lake).count() == checked.where("valid").count()
+    quarantined = spark.read.parquet(lake.quarantine)
+    assert quarantined.count() == checked.where(~F.col("valid")).count()
+    assert quarantined.where(~F.col("reason").startswith("contract:") & (F.col("reason") != "not_json")).count() == 0
