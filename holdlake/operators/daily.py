@@ -158,8 +158,17 @@ def fact_positions(
     day read only for its closes is not returned.
     """
     daily = with_previous_close(daily_prices(silver, keys), keys)
-    prev = previous_close_for(gap_policy)
-    change, ret = change_and_return(F.col("close_price"), prev)
+    fact = fact_from_daily(daily, previous_close_for(gap_policy), keys)
+    if keep_from is not None:
+        fact = fact.where(F.col("ingested_date") >= F.lit(keep_from))
+    if keep_to is not None:
+        fact = fact.where(F.col("ingested_date") <= F.lit(keep_to))
+    return fact
+
+
+def fact_from_daily(daily: DataFrame, previous: F.Column, keys: tuple[str, ...] = ACCOUNT_KEYS) -> DataFrame:
+    """Fact columns from daily prices and the previous close a caller allows."""
+    change, ret = change_and_return(F.col("close_price"), previous)
     fact = daily.select(
         *keys,
         "ingested_date",
@@ -178,13 +187,7 @@ def fact_positions(
         ret.alias("daily_return_pct"),
         date_id(F.col("ingested_date")).alias("date_id"),
     )
-    if keep_from is not None:
-        fact = fact.where(F.col("ingested_date") >= F.lit(keep_from))
-    if keep_to is not None:
-        fact = fact.where(F.col("ingested_date") <= F.lit(keep_to))
-    if keys == ACCOUNT_KEYS:
-        fact = fact.select(*FACT_COLUMNS)
-    return fact
+    return fact.select(*FACT_COLUMNS) if keys == ACCOUNT_KEYS else fact
 
 
 def ticker_daily_prices(silver: DataFrame) -> DataFrame:

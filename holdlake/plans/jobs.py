@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlake.functions.parsing import is_json_object
-from holdlake.functions.calendar import date_id
 from holdlake.operators.bronze_quality import contract_violations
-from holdlake.operators.daily import change_and_return, daily_prices, fact_positions, with_previous_close
+from holdlake.operators.daily import daily_prices, fact_from_daily, fact_positions, with_previous_close
 from holdlake.operators.dimensions import (
     calendar_rows,
     mapped_assets,
@@ -61,8 +60,7 @@ class RunResult:
     def days(self) -> list[dt.date]:
         if self.first_day is None or self.last_day is None:
             return []
-        n = (self.last_day - self.first_day).days
-        return [self.first_day + dt.timedelta(days=i) for i in range(n + 1)]
+        return _days(self.first_day, self.last_day)
 
 
 def _days(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -457,13 +455,7 @@ def replay_daily_runs(
     rows = silver.where(F.col("ingested_date").between(F.lit(lo - dt.timedelta(days=1)), F.lit(hi)))
     daily = with_previous_close(daily_prices(rows)).join(F.broadcast(reads), "ingested_date")
     prev = F.when(F.col("previous_date") >= F.col("read_from"), F.col("previous_close"))
-    change, ret = change_and_return(F.col("close_price"), prev)
-    fact = daily.select(
-        "account_id", "ticker", "ingested_date", "ingested_timestamp", "asset_currency", "avg_price_paid",
-        "close_price", "quantity", "current_value", "fx_impact", "total_cost", "unrealized_profit_loss",
-        "open_price", F.try_divide("unrealized_profit_loss", "total_cost").alias("unrealized_profit_loss_pct"),
-        change.alias("price_change"), ret.alias("daily_return_pct"), date_id(F.col("ingested_date")).alias("date_id"),
-    )
+    fact = fact_from_daily(daily, prev)
     write_dimensions(spark, lake, rows.where(F.col("ingested_date") >= F.lit(lo)), mapping, lo, hi)
     overwrite_partitions(fact, lake.fact)
     register_table(spark, lake.name("fact_positions"), lake.fact, partitioned=True)
