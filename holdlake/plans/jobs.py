@@ -322,7 +322,14 @@ def landed_records(payloads: DataFrame) -> DataFrame:
     """Records of accepted payloads, stamped with the capture time in UTC."""
     recs = payload_records(payloads)
     ts = F.col("captured_at")
-    ts_text = F.concat(F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    # The stamp spelling of earlier landings: the fraction is omitted when it is zero.
+    whole_second = F.date_format(ts, "SSSSSS") == "000000"
+    ts_text = F.concat(
+        F.when(whole_second, F.date_format(ts, "yyyy-MM-dd HH:mm:ss")).otherwise(
+            F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        ),
+        F.lit("+00:00"),
+    )
     day = F.to_date(ts)
     return recs.select(
         "capture_id",

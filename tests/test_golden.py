@@ -258,6 +258,8 @@ def test_stamping_keeps_null_fields_and_replaces_stamps(spark):
         "a": None, "b": {"c": None}, "n": 2.5,
         "ingested_timestamp": "2025-03-05 08:20:13.500000+00:00", "ingested_date": "2025-03-05",
     }
+    whole = df.withColumn("captured_at", F.lit(T(2025, 3, 5, 23, 59, 59)))
+    assert json.loads(landed_records(whole).first()["record"])["ingested_timestamp"] == "2025-03-05 23:59:59+00:00"
 
 
 def test_mapping_document_reads_as_a_version(spark, tmp_path):
