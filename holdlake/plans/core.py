@@ -306,7 +306,8 @@ def _silver_days(spark: SparkSession, lake: Lakehouse, run: jobs.RunResult) -> D
     return silver_scans.range_scan(jobs.read_silver(spark, lake), run.first_day, run.last_day)
 
 
-def _gold_lake(spark: SparkSession, root: str, name: str) -> Lakehouse:
+def seeded_gold_lake(spark: SparkSession, root: str, name: str) -> Lakehouse:
+    """A fresh lake holding the stored mark log and calendar, as earlier runs left them."""
     lake = fresh_lake(spark, name)
     jobs.seed_marks(spark, lake, read_table(spark, root, "job_marks"))
     overwrite_table(read_table(spark, root, "calendar_stored").select(*DIM_DATE_COLUMNS), lake.dim_date)
@@ -320,13 +321,13 @@ def _fact_days(spark: SparkSession, lake: Lakehouse, run: jobs.RunResult) -> Dat
 
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
-    lake = _gold_lake(spark, root, "silver-to-gold")
+    lake = seeded_gold_lake(spark, root, "silver-to-gold")
     run = jobs.silver_to_gold(spark, lake, positions(spark, root), read_table(spark, root, "asset_mapping"), TODAY)
     return _fact_days(spark, lake, run)
 
 
 def gold_backfill(spark: SparkSession, root: str) -> DataFrame:
-    lake = _gold_lake(spark, root, "gold-backfill")
+    lake = seeded_gold_lake(spark, root, "gold-backfill")
     run = jobs.gold_backfill(
         spark, lake, positions(spark, root), read_table(spark, root, "asset_mapping"), *GOLD_BACKFILL, TODAY
     )
@@ -334,7 +335,7 @@ def gold_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combined_refresh(spark: SparkSession, root: str) -> DataFrame:
-    lake = _gold_lake(spark, root, "combined-refresh")
+    lake = seeded_gold_lake(spark, root, "combined-refresh")
     run = jobs.combined_refresh(
         spark, lake, bronze_lines(spark, root), read_table(spark, root, "asset_mapping"), TODAY
     )
