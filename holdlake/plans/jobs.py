@@ -343,11 +343,14 @@ def landed_records(payloads: DataFrame) -> DataFrame:
 
 
 def land_bronze(spark: SparkSession, lake: Lakehouse, payloads: DataFrame) -> DataFrame:
-    """Land payload records as JSON lines under dataset/account/day folders.
-
-    Bad payloads go to the dead-letter folder.  If the landing write fails,
-    the whole batch of payloads is saved as dead letters and the error is
-    raised again.  Returns the landed records (lazily re-derived).
+    """Land payload records as JSON lines under dataset/account/day/capture folders.
+
+    Each capture gets its own folder, written with dynamic partition
+    overwrite: landing the same payloads again replaces their folders instead
+    of duplicating lines, and other captures of the day stay.  Bad payloads go
+    to the dead-letter folder.  If the landing write fails, the whole batch of
+    payloads is saved as dead letters and the error is raised again.  Returns
+    the landed records (lazily re-derived).
     """
     prepare(spark)
     records = landed_records(payloads)
@@ -357,9 +360,10 @@ def land_bronze(spark: SparkSession, lake: Lakehouse, payloads: DataFrame) -> Da
     dead.write.mode("append").json(lake.dead_letters)
     try:
         (
-            records.select("dataset", "account_id", "ingested_date", "record")
-            .write.mode("append")
-            .partitionBy("dataset", "account_id", "ingested_date")
+            records.select("dataset", "account_id", "ingested_date", "capture_id", "record")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dataset", "account_id", "ingested_date", "capture_id")
             .text(lake.bronze)
         )
     except Exception:

@@ -28,11 +28,12 @@ from holdlake.functions.structs import flatten_structs
 from holdlake.schemas import BRONZE_POSITION_SCHEMA, MEASURES
 from holdlake.sources.tables import path_exists, spread
 
-# A valid path below the bronze root, in either layout (the dataset folder may
-# also be spelled dataset=<name>, as Spark's partitioned writer names it).
+# A valid path below the bronze root, in either layout.  Files landed by this
+# library spell the dataset folder dataset=<name> and keep one capture_id=<id>
+# folder per capture below the day, as Spark's partitioned writer names them.
 _LAYOUT = (
     r"^bronze/(?:dataset=)?[^/=]+/"
-    r"([0-9]+/[0-9]{4}/[0-9]{2}/[0-9]{2}|account_id=[0-9]+/ingested_date=[0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"([0-9]+/[0-9]{4}/[0-9]{2}/[0-9]{2}|account_id=[0-9]+/ingested_date=[0-9]{4}-[0-9]{2}-[0-9]{2}(/capture_id=[0-9]+)?)"
     r"/[^/]+$"
 )
 
