@@ -165,3 +165,19 @@ FROM positions
 WHERE ingested_timestamp IS NOT NULL AND CAST(ingested_timestamp AS DATE) <> ingested_date
 GROUP BY account_id, ingested_timestamp, ingested_date
 """
+
+MISSED_SCHEDULE_SLOTS_SQL = """
+WITH b AS (SELECT account_id, min(ingested_date) AS lo, max(ingested_date) AS hi FROM positions GROUP BY account_id),
+d AS (SELECT account_id, (lo + i::INTEGER) AS slot_date FROM b, range(0, b.hi - b.lo + 1) t(i)),
+s AS (
+  SELECT d.account_id, d.slot_date, sl.slot_local,
+    timezone('Europe/Dublin', d.slot_date + CAST(sl.slot_local AS TIME)) AS slot_utc
+  FROM d, (VALUES ('08:20'), ('13:20'), ('16:30')) sl(slot_local)
+)
+SELECT s.account_id, s.slot_date, s.slot_local, s.slot_utc FROM s
+WHERE NOT EXISTS (
+  SELECT 1 FROM positions p
+  WHERE p.account_id = s.account_id
+    AND p.ingested_timestamp >= s.slot_utc AND p.ingested_timestamp <= s.slot_utc + INTERVAL 30 MINUTE
+)
+"""

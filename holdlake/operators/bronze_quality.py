@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdlake.functions.parsing import is_json_object
-from holdlake.sources.bronze import position_lines, with_folder
+from holdlake.sources.bronze import PATH_DATE_SQL, object_lines_sql, position_lines, with_folder
 
 # Declared position contract: required fields, in the order violations are listed.
 CONTRACT_RULES = ["instrument", "instrument.ticker", "instrument.isin", "createdAt", "quantity"]
@@ -143,3 +143,66 @@ def schema_drift_report(lines: DataFrame, root: str = "bronze") -> DataFrame:
     # array_except removes duplicates, so each line counts once per field.
     per_line = pos.select("folder_date", F.explode(findings).alias("f"))
     return per_line.groupBy("folder_date", "f.field", "f.kind").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def _missing_sql(path: str) -> str:
+    if "." not in path:
+        return f"NOT coalesce(list_contains(json_keys(line), '{path}'), false)"
+    parent, child = path.split(".", 1)
+    return f"NOT coalesce(list_contains(json_keys(line, '$.{parent}'), '{child}'), false)"
+
+
+def _unknown_sql(parent: str | None) -> str:
+    if parent is None:
+        expected = ", ".join(f"'{f}'" for f in EXPECTED_FIELDS if "." not in f)
+        keys, prefix, guard = "json_keys(line)", "''", "true"
+    else:
+        expected = ", ".join(f"'{f.split('.', 1)[1]}'" for f in EXPECTED_FIELDS if f.startswith(parent + "."))
+        keys, prefix, guard = f"json_keys(line, '$.{parent}')", f"'{parent}.'", f"json_type(line, '$.{parent}') = 'OBJECT'"
+    return (
+        f"SELECT folder_date, {prefix} || k AS field, 'unknown' AS kind FROM "
+        f"(SELECT folder_date, unnest({keys}) AS k FROM o WHERE {guard}) WHERE k NOT IN ({expected})"
+    )
+
+
+def _drift_sql() -> str:
+    parts = [
+        f"SELECT folder_date, '{p}' AS field, 'missing' AS kind FROM o WHERE {_missing_sql(p)}" for p in EXPECTED_FIELDS
+    ]
+    parts += [_unknown_sql(None), _unknown_sql("instrument"), _unknown_sql("walletImpact")]
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH o AS ({object_lines_sql()}),
+f AS ({union})
+SELECT folder_date, field, kind, count(*) AS lines FROM f GROUP BY folder_date, field, kind
+"""
+
+
+def _contract_sql() -> str:
+    number_types = "('UBIGINT', 'BIGINT', 'INTEGER', 'UINTEGER', 'DOUBLE', 'HUGEINT', 'UHUGEINT')"
+    rules = f"""list_filter([
+      CASE WHEN coalesce(json_type(line, '$.instrument'), '') <> 'OBJECT' THEN 'instrument' END,
+      CASE WHEN coalesce(json_type(line, '$.instrument.ticker'), '') <> 'VARCHAR' THEN 'instrument.ticker' END,
+      CASE WHEN coalesce(json_type(line, '$.instrument.isin'), '') <> 'VARCHAR' THEN 'instrument.isin' END,
+      CASE WHEN NOT coalesce(json_type(line, '$.createdAt') = 'VARCHAR'
+        AND regexp_matches(json_extract_string(line, '$.createdAt'), '{ISO_OFFSET_DATETIME}')
+        AND try_strptime(json_extract_string(line, '$.createdAt'), ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) IS NOT NULL, false)
+        THEN 'createdAt' END,
+      CASE WHEN coalesce(json_type(line, '$.quantity'), '') NOT IN {number_types} THEN 'quantity' END
+    ], lambda x: x IS NOT NULL)"""
+    return f"""
+WITH l AS (
+  SELECT line_id, obj, CASE WHEN obj THEN raw END AS line FROM (
+    SELECT b.line_id, b.line AS raw,
+      CASE WHEN json_valid(b.line) THEN json_type(b.line) = 'OBJECT' ELSE false END AS obj
+    FROM bronze_lines b JOIN ({PATH_DATE_SQL}) p ON b.line_id = p.line_id WHERE p.dataset = 'positions'
+  )
+),
+v AS (SELECT line_id, CASE WHEN obj THEN {rules} ELSE ['line'] END AS violations FROM l)
+SELECT line_id, violations, len(violations) = 0 AS valid FROM v
+"""
+
+
+# DuckDB formulations used as independent checks.
+SCHEMA_DRIFT_REPORT_SQL = _drift_sql()
+CONTRACT_CHECK_SQL = _contract_sql()

@@ -268,6 +268,11 @@ SELECT line_id, CASE WHEN d IS NOT NULL THEN ds END AS dataset,
 FROM q
 """
 
+def object_lines_sql() -> str:
+    """DuckDB rows (line_id, line, account_id, folder_date) of position lines that are JSON objects."""
+    return _OBJECT_LINES_SQL
+
+
 _OBJECT_LINES_SQL = f"""
 SELECT b.line_id, b.line, p.account_id, p.folder_date
 FROM bronze_lines b JOIN ({PATH_DATE_SQL}) p ON b.line_id = p.line_id

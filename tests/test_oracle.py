@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from holdlake.functions.keys import CAPTURE_KEYS_SQL
-from holdlake.operators import accounts, activity, daily, dimensions, errors, history, market, marks, portfolio
+from holdlake.operators import accounts, activity, bronze_quality, daily, dimensions, errors, history, market, marks, portfolio
 from holdlake.plans import analytics, core
 from holdlake.sources import bronze, payloads, silver
 from tests.compare import assert_same_rows
@@ -37,6 +37,9 @@ CASES = [
     ("partition_scan", core.partition_scan, silver.PARTITION_SCAN_SQL, None),
     ("lookback_scan", core.lookback_scan, silver.LOOKBACK_SCAN_SQL, None),
     ("capture_keys", core.capture_keys, CAPTURE_KEYS_SQL, ["capture_id"]),
+    ("missed_schedule_slots", analytics.missed_schedule_slots, activity.MISSED_SCHEDULE_SLOTS_SQL, ["account_id", "slot_date", "slot_local"]),
+    ("schema_drift_report", core.schema_drift_report_query, bronze_quality.SCHEMA_DRIFT_REPORT_SQL, ["folder_date", "field", "kind"]),
+    ("contract_check", core.contract_check_query, bronze_quality.CONTRACT_CHECK_SQL, ["line_id"]),
     ("ingest_error_windows", core.ingest_error_windows, errors.INGEST_ERROR_WINDOWS_SQL, ["window_start"]),
     ("portfolio_value_daily", analytics.portfolio_value_daily, portfolio.PORTFOLIO_VALUE_DAILY_SQL, ["account_id", "ingested_date"]),
     ("currency_exposure_daily", analytics.currency_exposure_daily, portfolio.CURRENCY_EXPOSURE_DAILY_SQL, ["account_id", "ingested_date", "asset_currency"]),
