@@ -214,7 +214,12 @@ def ticker_daily_prices(silver: DataFrame) -> DataFrame:
 
 # DuckDB formulation of the daily fact, written with ordered window frames
 # instead of aggregates, used as an independent check of ``fact_positions``.
-FACT_POSITIONS_SQL = """
+def fact_positions_sql(source: str = "positions") -> str:
+    """DuckDB SQL of the daily fact over ``source`` (a table name or a parenthesised query)."""
+    return _FACT_SQL.replace("FROM positions WHERE ticker IS NOT NULL", f"FROM {source} WHERE ticker IS NOT NULL")
+
+
+_FACT_SQL = """
 WITH s AS (
   SELECT * FROM positions WHERE ticker IS NOT NULL
 ),
@@ -246,6 +251,8 @@ SELECT account_id, ticker, ingested_date, ingested_timestamp, asset_currency, av
 FROM p
 """
 
+FACT_POSITIONS_SQL = fact_positions_sql()
+
 
 # DuckDB formulations of the other daily views, built on the same window
 # definition of the daily close (the fact query without its last step).

@@ -274,9 +274,12 @@ def object_lines_sql() -> str:
 
 
 _OBJECT_LINES_SQL = f"""
-SELECT b.line_id, b.line, p.account_id, p.folder_date
-FROM bronze_lines b JOIN ({PATH_DATE_SQL}) p ON b.line_id = p.line_id
-WHERE p.dataset = 'positions' AND CASE WHEN json_valid(b.line) THEN json_type(b.line) = 'OBJECT' ELSE false END
+SELECT line_id, CASE WHEN obj THEN raw END AS line, account_id, folder_date FROM (
+  SELECT b.line_id, b.line AS raw, p.account_id, p.folder_date,
+    CASE WHEN json_valid(b.line) THEN json_type(b.line) = 'OBJECT' ELSE false END AS obj
+  FROM bronze_lines b JOIN ({PATH_DATE_SQL}) p ON b.line_id = p.line_id
+  WHERE p.dataset = 'positions'
+) WHERE obj
 """
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from holdlake.functions.keys import CAPTURE_KEYS_SQL
 from holdlake.operators import accounts, activity, bronze_quality, daily, dimensions, errors, history, market, marks, portfolio
-from holdlake.plans import analytics, core
+from holdlake.plans import analytics, core, oracles
 from holdlake.sources import bronze, payloads, silver
 from tests.compare import assert_same_rows
 
@@ -61,6 +61,12 @@ CASES = [
     ("moving_average_close", analytics.moving_average_close, market.MOVING_AVERAGE_CLOSE_SQL, ["ticker", "ingested_date"]),
     ("monthly_summary", analytics.monthly_summary, market.MONTHLY_SUMMARY_SQL, ["ticker", "month"]),
     ("market_beta", analytics.market_beta, market.MARKET_BETA_SQL, ["ticker"]),
+    ("star_join", core.star_join, oracles.STAR_JOIN_SQL, ["account_id", "ticker", "ingested_date"]),
+    ("bronze_to_silver", core.bronze_to_silver, oracles.BRONZE_TO_SILVER_SQL, None),
+    ("bronze_backfill", core.bronze_backfill, oracles.BRONZE_BACKFILL_SQL, None),
+    ("silver_to_gold", core.silver_to_gold, oracles.SILVER_TO_GOLD_SQL, ["account_id", "ticker", "ingested_date"]),
+    ("gold_backfill", core.gold_backfill, oracles.GOLD_BACKFILL_SQL, ["account_id", "ticker", "ingested_date"]),
+    ("combined_refresh", core.combined_refresh, oracles.COMBINED_REFRESH_SQL, ["account_id", "ticker", "ingested_date"]),
     ("account_balances_daily", analytics.account_balances_daily, accounts.ACCOUNT_BALANCES_DAILY_SQL, ["account_id", "ingested_date"]),
 ]
 
