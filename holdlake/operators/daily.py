@@ -214,9 +214,17 @@ def ticker_daily_prices(silver: DataFrame) -> DataFrame:
 
 # DuckDB formulation of the daily fact, written with ordered window frames
 # instead of aggregates, used as an independent check of ``fact_positions``.
-def fact_positions_sql(source: str = "positions") -> str:
+def fact_positions_sql(source: str = "positions", gap_policy: str = "previous_row") -> str:
     """DuckDB SQL of the daily fact over ``source`` (a table name or a parenthesised query)."""
-    return _FACT_SQL.replace("FROM positions WHERE ticker IS NOT NULL", f"FROM {source} WHERE ticker IS NOT NULL")
+    sql = _FACT_SQL.replace("FROM positions WHERE ticker IS NOT NULL", f"FROM {source} WHERE ticker IS NOT NULL")
+    if gap_policy == "calendar":
+        sql = sql.replace(
+            "lag(close_price) OVER (PARTITION BY account_id, ticker ORDER BY ingested_date) AS prev",
+            "CASE WHEN lag(ingested_date) OVER (PARTITION BY account_id, ticker ORDER BY ingested_date)"
+            " = ingested_date - 1 THEN lag(close_price) OVER (PARTITION BY account_id, ticker ORDER BY ingested_date)"
+            " END AS prev",
+        )
+    return sql
 
 
 _FACT_SQL = """
