@@ -109,10 +109,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
     """Point the catalog name at the table folder and pick up its partitions.
 
-    The table is external: dropping the old entry never deletes data.
+    The table is external: dropping the old entry never deletes data, and the
+    new entry lists the folder afresh, so no cache refresh is needed.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:
         spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
