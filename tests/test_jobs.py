@@ -78,6 +78,9 @@ def test_gold_keys_resolve_and_rerun_changes_nothing(spark, tables):
     assert fact.join(calendar, "date_id", "left_anti").count() == 0
     assert calendar.groupBy("date_id").count().where("count > 1").count() == 0
     assert fact.groupBy("account_id", "ticker", "ingested_date").count().where("count > 1").count() == 0
+    assert spark.table(lake.name("fact_positions")).count() == fact.count()
+    assert spark.table(lake.name("dim_asset")).count() == assets.count()
+    assert spark.table(lake.name("dim_date")).count() == calendar.count()
 
 
 def test_replay_matches_running_the_job_every_day(spark, tables):
