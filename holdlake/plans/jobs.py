@@ -44,6 +44,7 @@ from holdlake.sources.payloads import (
     stamp_record,
 )
 from holdlake.sources.silver import lookback_scan
+from holdlake.sources.tables import path_exists
 
 BRONZE_JOB = "bronze_to_silver"
 GOLD_JOB = "silver_to_gold"
@@ -191,10 +192,11 @@ def write_dimensions(
 
     Placeholders cover the run's tickers and every ticker already in the
     fact, so older facts of a sold, unmapped ticker keep their dimension row.
-    The calendar is extended by appending only the missing days.
+    The fact's tickers are kept in a small append-only table, so a run reads
+    an instrument-sized list instead of scanning the fact.  The calendar is
+    extended by appending only the missing days.
     """
-    fact_tickers = read_or_empty(spark, lake.fact, FACT_SCHEMA).select("ticker")
-    traded = run_rows.select("ticker").unionByName(fact_tickers)
+    traded = run_rows.select("ticker").unionByName(known_fact_tickers(spark, lake, run_rows))
     accepted, rejected = mapped_assets(mapping)
     assets = accepted.unionByName(placeholder_assets(traded, accepted))
     overwrite_table(assets, lake.dim_asset)
@@ -206,6 +208,23 @@ def write_dimensions(
     register_table(spark, lake.name("dim_date"), lake.dim_date)
 
 
+def known_fact_tickers(spark: SparkSession, lake: Lakehouse, run_rows: DataFrame) -> DataFrame:
+    """Tickers of the fact so far, after appending the run's new ones to the ticker list.
+
+    A lake without the list (written before it existed) is read from the
+    fact once.  Appending to a folder the same plan reads is safe; only
+    overwriting it is not.
+    """
+    listed = path_exists(spark, lake.fact_tickers)
+    if listed:
+        known = spark.read.parquet(lake.fact_tickers)
+    else:
+        known = read_or_empty(spark, lake.fact, FACT_SCHEMA).select("ticker").where(F.col("ticker").isNotNull()).distinct()
+    new = run_rows.select("ticker").where(F.col("ticker").isNotNull()).distinct().join(known, "ticker", "left_anti")
+    append_rows(new if listed else known.unionByName(new), lake.fact_tickers)
+    return spark.read.parquet(lake.fact_tickers)
+
+
 def write_fact(
     spark: SparkSession,
     lake: Lakehouse,

@@ -62,6 +62,10 @@ class Lakehouse:
     def dead_letters(self) -> str:
         return self.path("dead_letters")
 
+    @property
+    def fact_tickers(self) -> str:
+        return self.path("fact_tickers")
+
     @property
     def rejected_assets(self) -> str:
         return self.path("rejected_assets")
