@@ -10,6 +10,7 @@ from __future__ import annotations
 from holdlake.operators.daily import fact_positions_sql
 from holdlake.operators.dimensions import DIM_ASSET_SQL, DIM_DATE_SQL
 from holdlake.sources.bronze import CONFORM_SILVER_SQL
+from holdlake.sources.payloads import PAYLOAD_RECORDS_SQL
 
 
 def _silver_between(first: str, last: str) -> str:
@@ -40,3 +41,18 @@ FROM ({fact_positions_sql()}) f
 LEFT JOIN ({DIM_ASSET_SQL}) a ON f.ticker = a.ticker
 LEFT JOIN ({DIM_DATE_SQL}) c ON f.date_id = c.date_id
 """
+
+LAND_BRONZE_SQL = f"""
+WITH r AS (
+  SELECT r.capture_id, p.account_id, r.dataset, r.record_index, p.captured_at AS ingested_timestamp,
+    CAST(p.captured_at AS DATE) AS ingested_date, r.record,
+    CASE WHEN microsecond(p.captured_at) % 1000000 = 0 THEN strftime(p.captured_at, '%Y-%m-%d %H:%M:%S')
+         ELSE strftime(p.captured_at, '%Y-%m-%d %H:%M:%S.%f') END || '+00:00' AS ts_text
+  FROM ({PAYLOAD_RECORDS_SQL}) r JOIN payloads p ON r.capture_id = p.capture_id
+)
+SELECT capture_id, account_id, dataset, record_index, ingested_timestamp, ingested_date,
+  CASE WHEN json_type(record) = 'OBJECT' THEN json_merge_patch(record, json_object(
+    'ingested_timestamp', ts_text, 'ingested_date', strftime(ingested_date, '%Y-%m-%d')))::VARCHAR
+  ELSE record END AS record
+FROM r
+"""

@@ -108,3 +108,20 @@ INGEST_COUNTS_SQL = f"""
 SELECT dataset, count(*) AS payloads, sum(record_count)::BIGINT AS records, count(reason) AS dead_letters
 FROM ({PAYLOAD_SHAPES_SQL}) GROUP BY ROLLUP (dataset)
 """
+
+# Records of accepted payloads, one per element, with their position.
+PAYLOAD_RECORDS_SQL = f"""
+WITH a AS (
+  SELECT capture_id, account_id, dataset, captured_at, body,
+    CASE
+      WHEN json_type(body) = 'ARRAY' THEN '$'
+      WHEN response_shape = 'items' THEN '$.items'
+    END AS base,
+    record_count
+  FROM ({PAYLOAD_SHAPES_SQL}) s JOIN payloads USING (capture_id, account_id, dataset, response_shape)
+  WHERE reason IS NULL AND record_count > 0
+)
+SELECT capture_id, dataset, i::INTEGER AS record_index,
+  CASE WHEN base IS NULL THEN body ELSE json_extract(body, base || '[' || i || ']')::VARCHAR END AS record
+FROM a, range(0, CAST(record_count AS BIGINT)) t(i)
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 import duckdb
@@ -68,14 +69,24 @@ def _same(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, root: str, sql: str, key: list[str] | None = None, rel: float = 1e-9) -> None:
-    """Spark result equals the DuckDB result as a multiset of rows (columns by name)."""
+def _json_canon(v):
+    return None if v is None else canon(json.loads(v))
+
+
+def assert_same_rows(
+    spark_df, root: str, sql: str, key: list[str] | None = None, rel: float = 1e-9, json_cols: tuple[str, ...] = ()
+) -> None:
+    """Spark result equals the DuckDB result as a multiset of rows (columns by name).
+
+    Columns in ``json_cols`` hold JSON text and are compared as parsed values.
+    """
     cols, expected = duck_rows(root, sql)
     got_cols = spark_df.columns
     assert sorted(cols) == sorted(got_cols), (cols, got_cols)
     order = [got_cols.index(c) for c in cols]
-    got = [tuple(canon(r[i]) for i in order) for r in spark_df.collect()]
-    want = [tuple(canon(x) for x in r) for r in expected]
+    conv = [_json_canon if c in json_cols else canon for c in cols]
+    got = [tuple(f(r[i]) for f, i in zip(conv, order)) for r in spark_df.collect()]
+    want = [tuple(f(x) for f, x in zip(conv, r)) for r in expected]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     if key:
         idx = [cols.index(k) for k in key]

@@ -71,6 +71,17 @@ CASES = [
 ]
 
 
+JSON_CASES = [
+    ("payload_records", core.payload_records_query, payloads.PAYLOAD_RECORDS_SQL, ["capture_id", "record_index"]),
+    ("land_bronze", core.land_bronze, oracles.LAND_BRONZE_SQL, ["capture_id", "record_index"]),
+]
+
+
+@pytest.mark.parametrize("name,query,sql,key", JSON_CASES, ids=[c[0] for c in JSON_CASES])
+def test_records_match_duckdb(spark, sf001, name, query, sql, key):
+    assert_same_rows(query(spark, sf001), sf001, sql, key, json_cols=("record",))
+
+
 @pytest.mark.parametrize("name,query,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb(spark, sf001, name, query, sql, key):
     assert_same_rows(query(spark, sf001), sf001, sql, key, rel=1e-7)
