@@ -56,3 +56,37 @@ SELECT capture_id, account_id, dataset, record_index, ingested_timestamp, ingest
   ELSE record END AS record
 FROM r
 """
+
+# One incremental gold run per day from 2025-03-01 to 2025-05-31, starting
+# with no mark: the recursion carries the mark; each date's final value comes
+# from the last writing run covering it, which read from its first day - 1.
+DAILY_RUNS_REPLAY_SQL = f"""
+WITH RECURSIVE have AS (SELECT DISTINCT ingested_date AS d FROM positions),
+runs(t, mark_before, first_day, wrote) AS (
+  SELECT DATE '2025-03-01', CAST(NULL AS DATE), DATE '2025-03-01',
+    (SELECT count(*) FROM have WHERE d = DATE '2025-03-01') > 0
+  UNION ALL
+  SELECT r.t + 1,
+    CASE WHEN r.wrote THEN r.t - 1 ELSE r.mark_before END,
+    least(coalesce(CASE WHEN r.wrote THEN r.t - 1 ELSE r.mark_before END + 1, r.t + 1), r.t + 1),
+    (SELECT count(*) FROM have
+     WHERE d BETWEEN least(coalesce(CASE WHEN r.wrote THEN r.t - 1 ELSE r.mark_before END + 1, r.t + 1), r.t + 1)
+       AND r.t + 1) > 0
+  FROM runs r WHERE r.t < DATE '2025-05-31'
+),
+covered AS (
+  SELECT (r.first_day + i::INTEGER) AS d, r.t, r.first_day - 1 AS read_from
+  FROM runs r, range(0, CAST(r.t - r.first_day + 1 AS BIGINT)) x(i) WHERE r.wrote
+),
+final AS (SELECT d, arg_max(read_from, t) AS read_from FROM covered GROUP BY d),
+daily AS (
+  SELECT f.*, lag(ingested_date) OVER w AS prev_date, lag(close_price) OVER w AS prev_close
+  FROM ({fact_positions_sql()}) f WINDOW w AS (PARTITION BY account_id, ticker ORDER BY ingested_date)
+)
+SELECT account_id, ticker, ingested_date, close_price, open_price,
+  close_price - CASE WHEN prev_date >= read_from THEN prev_close END AS price_change,
+  (close_price - CASE WHEN prev_date >= read_from THEN prev_close END)
+    / nullif(CASE WHEN prev_date >= read_from THEN prev_close END, 0) AS daily_return_pct,
+  date_id
+FROM daily JOIN final ON daily.ingested_date = final.d
+"""
