@@ -32,7 +32,12 @@ def spread(df: DataFrame) -> DataFrame:
     per-row parsing would run on one core.  Large inputs already have many
     splits and are returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
