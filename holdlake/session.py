@@ -6,15 +6,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for all date/time arithmetic, AQE for
-# runtime re-planning (coalescing, skew splits, broadcast conversion), and
-# dynamic partition overwrite so a write replaces only the partitions present.
+# Settings every job relies on: UTC for all date/time arithmetic, and AQE for
+# runtime re-planning (coalescing, skew splits, broadcast conversion).  Partition
+# overwrite mode is set on each write instead, leaving the session's own default.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
