@@ -39,6 +39,7 @@ def return_clusters(prices: DataFrame, k: int | None = None, seed: int = SEED) -
     ``k`` defaults to about sqrt(tickers / 2), at most ``MAX_CLUSTERS``.
     """
     z = standardized_returns(prices)
+    # The pivot needs the day list; only distinct days reach the driver.
     days = [r["ingested_date"] for r in z.select("ingested_date").distinct().orderBy("ingested_date").collect()]
     if not days:
         return prices.sparkSession.createDataFrame([], "ticker string, cluster int, returns int")

@@ -471,6 +471,7 @@ def replay_daily_runs(
     is appended per writing run and the calendar gains each run's days.
     """
     prepare(spark)
+    # Only the distinct landing days reach the driver (one per calendar day).
     dates = [r["ingested_date"] for r in silver.select("ingested_date").distinct().collect()]
     runs = replay_schedule(sorted(d for d in dates if d is not None), first_today, last_today)
     bounds: dict[dt.date, dt.date] = {}

@@ -76,6 +76,7 @@ def start_refresh(lines: DataFrame, lake: Lakehouse, mapping: DataFrame, checkpo
                 .partitionBy(BATCH)
                 .parquet(lake.quarantine)
             )
+            # Only the batch's distinct landing days reach the driver.
             touched = [r["ingested_date"] for r in silver.select("ingested_date").distinct().collect()]
             if touched:
                 register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True)
