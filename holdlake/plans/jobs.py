@@ -376,7 +376,7 @@ def land_bronze(spark: SparkSession, lake: Lakehouse, payloads: DataFrame) -> Da
     dead = payload_dead_letters(payloads).select(
         "capture_id", "account_id", "dataset", "response_shape", "captured_at", "reason", "body"
     )
-    dead.write.mode("append").json(lake.dead_letters)
+    write_dead_letters(dead, lake.dead_letters)
     try:
         (
             records.select("dataset", "account_id", "ingested_date", "capture_id", "record")
@@ -386,11 +386,25 @@ def land_bronze(spark: SparkSession, lake: Lakehouse, payloads: DataFrame) -> Da
             .text(lake.bronze)
         )
     except Exception:
-        payloads.withColumn("reason", F.lit("write_failed")).write.mode("append").json(lake.dead_letters)
+        write_dead_letters(payloads.withColumn("reason", F.lit("write_failed")), lake.dead_letters)
         raise
     return records
 
 
+def write_dead_letters(dead: DataFrame, path: str) -> None:
+    """Save dead-lettered payloads as JSON under reason and capture folders.
+
+    Dynamic partition overwrite makes a repeated landing replace its own
+    dead letters rather than add copies.
+    """
+    (
+        dead.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("reason", "capture_id")
+        .json(path)
+    )
+
+
 def ingest_counts(payloads: DataFrame) -> DataFrame:
     """Per dataset and in total: payloads, landed records and dead letters.
 

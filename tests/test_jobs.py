@@ -166,6 +166,10 @@ def test_failed_landing_saves_the_batch_as_dead_letters(spark, sf0001):
         jobs.land_bronze(spark, lake, payloads)
     dead = spark.read.json(lake.dead_letters)
     assert dead.where(F.col("reason") == "write_failed").count() == payloads.count()
+    with pytest.raises(Exception):
+        jobs.land_bronze(spark, lake, payloads)
+    again = spark.read.json(lake.dead_letters)
+    assert again.where(F.col("reason") == "write_failed").count() == payloads.count()
 
 
 def test_bronze_files_in_both_layouts_skip_absent_days(spark, tmp_path, tables):
