@@ -1,40 +1,42 @@
 """Landing fetched payloads as they arrive.
 
-Each micro-batch is split into stamped records and dead letters in one pass
-and written to batch-scoped folders (JSON lines, partitioned by dataset and
-landing day), so a replayed micro-batch overwrites its own output.
+Each micro-batch is landed exactly like a batch landing: stamped record lines
+in one folder per capture and dead letters keyed by reason and capture, both
+written with dynamic partition overwrite, so a replayed micro-batch replaces
+its own output.  The landed records with their lineage (capture and record
+position) are also kept per micro-batch, for auditing what was landed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdlake.plans.jobs import landed_records
+from holdlake.plans.jobs import land_bronze
 from holdlake.session import prepare
-from holdlake.sources.payloads import payload_dead_letters
+from holdlake.sinks.tables import Lakehouse
 from holdlake.streaming.common import write_batch
 
 RECORD_SCHEMA = (
     "capture_id long, account_id long, record_index int, ingested_timestamp timestamp, record string, "
     "batch_id long, dataset string, ingested_date date"
 )
-DEAD_SCHEMA = "capture_id long, account_id long, response_shape string, reason string, body string, batch_id long, dataset string"
 
 
-def start_landing(payloads: DataFrame, output: str, checkpoint: str):
-    prepare(payloads.sparkSession)
+def landed_log(lake: Lakehouse) -> str:
+    return lake.path("landed_records")
+
+
+def start_landing(payloads: DataFrame, lake: Lakehouse, checkpoint: str):
+    spark = payloads.sparkSession
+    prepare(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            records = landed_records(batch).select(
+            records = land_bronze(spark, lake, batch).select(
                 "capture_id", "account_id", "record_index", "ingested_timestamp", "record", "dataset", "ingested_date"
             )
-            write_batch(records, f"{output}/records", batch_id, ("dataset", "ingested_date"), fmt="json")
-            dead = payload_dead_letters(batch).select(
-                "capture_id", "account_id", "response_shape", "reason", "body", "dataset"
-            )
-            write_batch(dead, f"{output}/dead_letters", batch_id, ("dataset",), fmt="json")
+            write_batch(records, landed_log(lake), batch_id, ("dataset", "ingested_date"), fmt="json")
         finally:
             batch.unpersist()
 
@@ -48,12 +50,8 @@ def start_landing(payloads: DataFrame, output: str, checkpoint: str):
     return q
 
 
-def read_landed(spark: SparkSession, output: str) -> DataFrame:
+def read_landed(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Landed records, one row per (capture_id, record_index)."""
-    return spark.read.schema(RECORD_SCHEMA).json(f"{output}/records").select(
+    return spark.read.schema(RECORD_SCHEMA).json(landed_log(lake)).select(
         "capture_id", "account_id", "dataset", "record_index", "ingested_timestamp", "ingested_date", "record"
     )
-
-
-def read_dead_letters(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(DEAD_SCHEMA).json(f"{output}/dead_letters")
