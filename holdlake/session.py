@@ -41,12 +41,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/holdlake/{name}-{uuid.uuid4().hex[:12]}"
