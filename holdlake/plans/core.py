@@ -63,22 +63,27 @@ def fact_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_close(spark: SparkSession, root: str) -> DataFrame:
+    """Closing measures per account, ticker and landing day."""
     return daily.daily_close(positions(spark, root))
 
 
 def daily_open(spark: SparkSession, root: str) -> DataFrame:
+    """Opening price and its capture time per account, ticker and landing day."""
     return daily.daily_open(positions(spark, root))
 
 
 def previous_close(spark: SparkSession, root: str) -> DataFrame:
+    """Each daily row with its pair's previous row date and close."""
     return daily.previous_close(positions(spark, root))
 
 
 def gap_policy_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Change and return under the previous-row and calendar gap policies."""
     return daily.gap_policy_returns(positions(spark, root))
 
 
 def ticker_daily_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Instrument-level daily open, close, accounts and return."""
     return daily.ticker_daily_prices(positions(spark, root))
 
 
@@ -125,6 +130,7 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The stored calendar merged with the days 2024-12-25 to 2025-03-10."""
     stored = read_table(spark, root, "calendar_stored")
     return dimensions.merge_calendar(stored, dimensions.calendar_rows(spark, *CALENDAR_MERGE_RANGE))
 
@@ -158,18 +164,22 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmapped_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Traded tickers the latest mapping does not cover."""
     return dimensions.unmapped_tickers(positions(spark, root), read_table(spark, root, "asset_mapping"))
 
 
 def mapping_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers claimed by more than one symbol in a mapping version."""
     return dimensions.mapping_conflicts(read_table(spark, root, "asset_mapping"))
 
 
 def mapping_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each mapping version added, removed or changed."""
     return dimensions.mapping_changes(read_table(spark, root, "asset_mapping"))
 
 
 def asset_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per mapping entry of every version."""
     return mapping_asset_rows(read_table(spark, root, "asset_mapping"))
 
 
@@ -177,10 +187,12 @@ def asset_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_marks_query(spark: SparkSession, root: str) -> DataFrame:
+    """Current mark of each job from the mark log."""
     return current_marks(read_table(spark, root, "job_marks"))
 
 
 def run_dates_query(spark: SparkSession, root: str) -> DataFrame:
+    """Days each job's incremental run would cover today."""
     return run_dates(read_table(spark, root, "job_marks"), TODAY)
 
 
@@ -199,30 +211,37 @@ def advance_mark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The landed lines table."""
     return read_table(spark, root, "bronze_lines")
 
 
 def path_date(spark: SparkSession, root: str) -> DataFrame:
+    """Dataset, account and folder date of every landed line."""
     return bronze.path_date(bronze_lines(spark, root))
 
 
 def bronze_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Position lines of the scanned days with every leaf as text."""
     return bronze.bronze_scan(bronze_lines(spark, root), BRONZE_SCAN_DAYS)
 
 
 def conform_silver(spark: SparkSession, root: str) -> DataFrame:
+    """All position lines conformed to typed silver rows."""
     return bronze.conform_silver(bronze_lines(spark, root))
 
 
 def contract_check_query(spark: SparkSession, root: str) -> DataFrame:
+    """Contract rules broken by each position line."""
     return contract_check(bronze_lines(spark, root))
 
 
 def lenient_double(spark: SparkSession, root: str) -> DataFrame:
+    """The nine measures of each position line as doubles."""
     return bronze.lenient_measures(bronze_lines(spark, root))
 
 
 def lenient_utc_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Creation and ingestion stamps of each position line in UTC."""
     return bronze.lenient_timestamps(bronze_lines(spark, root))
 
 
@@ -235,6 +254,7 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_drift_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and unknown fields of position lines per landing day."""
     return schema_drift_report(bronze_lines(spark, root))
 
 
@@ -242,10 +262,12 @@ def schema_drift_report_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots of the requested landing days only."""
     return silver_scans.partition_scan(positions(spark, root), PARTITION_SCAN_DAYS)
 
 
 def lookback_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots of a run's days plus the lookback day."""
     rows = silver_scans.lookback_scan(positions(spark, root), *LOOKBACK_RUN)
     return rows.select(
         "account_id", "ticker", "ingested_date", "ingested_timestamp", "current_price", "quantity", "current_value", "is_lookback"
@@ -256,29 +278,35 @@ def lookback_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payloads(spark: SparkSession, root: str) -> DataFrame:
+    """The fetched payloads table."""
     return read_table(spark, root, "payloads")
 
 
 def payload_records_query(spark: SparkSession, root: str) -> DataFrame:
+    """Records split from each payload body."""
     return payload_records(payloads(spark, root)).select(
         "capture_id", "dataset", F.col("record_index").cast("int").alias("record_index"), "record"
     )
 
 
 def payload_dead_letters_query(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads that yield no landing, with the reason."""
     return payload_dead_letters(payloads(spark, root)).select("capture_id", "dataset", "response_shape", "reason")
 
 
 def capture_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze object key of each payload."""
     p = payloads(spark, root)
     return p.select("capture_id", capture_key(F.col("dataset"), F.col("account_id"), F.col("captured_at")).alias("file_key"))
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Landed record counts per dataset and in total."""
     return jobs.ingest_counts(payloads(spark, root))
 
 
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land every payload into a fresh bronze folder and return the landed records."""
     lake = fresh_lake(spark, "land-bronze")
     return jobs.land_bronze(spark, lake, payloads(spark, root))
 
@@ -295,6 +323,7 @@ def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Reload silver for the backfill range; the mark is untouched."""
     lake = fresh_lake(spark, "bronze-backfill")
     run = jobs.bronze_backfill(spark, lake, bronze_lines(spark, root), *BRONZE_BACKFILL, TODAY)
     return _silver_days(spark, lake, run)
@@ -321,12 +350,14 @@ def _fact_days(spark: SparkSession, lake: Lakehouse, run: jobs.RunResult) -> Dat
 
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental gold run for TODAY from the stored marks and calendar."""
     lake = seeded_gold_lake(spark, root, "silver-to-gold")
     run = jobs.silver_to_gold(spark, lake, positions(spark, root), read_table(spark, root, "asset_mapping"), TODAY)
     return _fact_days(spark, lake, run)
 
 
 def gold_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild gold for the backfill range; the mark is untouched."""
     lake = seeded_gold_lake(spark, root, "gold-backfill")
     run = jobs.gold_backfill(
         spark, lake, positions(spark, root), read_table(spark, root, "asset_mapping"), *GOLD_BACKFILL, TODAY
@@ -335,6 +366,7 @@ def gold_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combined_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One run from landed lines through silver to gold."""
     lake = seeded_gold_lake(spark, root, "combined-refresh")
     run = jobs.combined_refresh(
         spark, lake, bronze_lines(spark, root), read_table(spark, root, "asset_mapping"), TODAY
@@ -358,5 +390,6 @@ def daily_runs_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_error_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute periods with ingestion errors."""
     prepare(spark)
     return error_windows(read_table(spark, root, "run_log"))
