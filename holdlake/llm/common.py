@@ -55,3 +55,15 @@ def map_batches(df: DataFrame, schema: str, start: Callable[[], Callable[[dict[s
             yield pa.RecordBatch.from_pydict(function(batch.to_pydict()), schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def filter_batches(df: DataFrame, column: str, start: Callable[[], Callable[[list], list[bool]]]) -> DataFrame:
+    """Keep the rows for which a Python function of one column says so; no row moves to another task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep = None
+        for batch in batches:
+            keep = keep or start()
+            yield batch.filter(pa.array(keep(batch.column(column).to_pylist()), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

@@ -168,3 +168,14 @@ def mask_places(text: Column, places: Column, mask: str = "[SECRET]") -> Column:
 
     rest = lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.lit(2**31 - 1)))
     return F.when(F.size(places) > 0, F.aggregate(places, start, step, rest)).otherwise(text)
+
+
+def without_secrets(docs: DataFrame, model: RandomStringModel) -> DataFrame:
+    """All rows and columns of ``docs`` with every secret in ``text`` masked; ``n_chars`` follows if there is one.
+
+    A null text stays null.
+    """
+    text = F.coalesce("text", F.lit(""))
+    known, others = known_secrets(text), random_strings(text, model)
+    masked = docs.withColumn("text", F.when(F.col("text").isNotNull(), mask_places(text, F.array_sort(F.concat(known, others)))))
+    return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked

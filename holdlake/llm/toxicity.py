@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlake.llm.common import map_batches, materialize
+from holdlake.llm.common import filter_batches, map_batches, materialize
 
 # Letters of other scripts, digits and signs that stand in for Latin letters.
 LOOKALIKES = {
@@ -76,6 +76,9 @@ class Lexicon:
     bias: float = -4.0
     slope: float = 1.0
 
+    def score(self, density: float) -> float:
+        return 1 / (1 + math.exp(-min(50.0, self.bias + self.slope * density)))
+
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, usable: Column, rows: int) -> DataFrame:
     """At most ``rows`` labelled texts, of near copies mostly one.
@@ -207,9 +210,19 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHO
 
         def score(columns: dict[str, list]) -> dict[str, list]:
             found = [density(text) for text in columns["text"]]
-            scores = [1 / (1 + math.exp(-min(50.0, lexicon.bias + lexicon.slope * x))) for x, _ in found]
+            scores = [lexicon.score(x) for x, _ in found]
             return {"doc_id": columns["doc_id"], "score": scores, "predicted": [int(x >= threshold) for x in scores], "n_terms": [n for _, n in found]}
 
         return score
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id long, score double, predicted int, n_terms long", start)
+
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
+
+    def start():
+        density = measurer(lexicon)
+        return lambda texts: [lexicon.score(density(text)[0]) < threshold for text in texts]
+
+    return filter_batches(docs, "text", start)
