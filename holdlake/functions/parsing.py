@@ -39,10 +39,18 @@ def lenient_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object.
+def single_json(text: Column) -> Column:
+    """The text as a VARIANT if it is exactly one JSON value, else NULL.
 
-    ``json_object_keys`` is NULL for arrays, bare values and unparseable text.
-    A parsed object must also close the text, which rejects trailing junk.
+    Parsers stop after the first value, so the text is parsed as a member of
+    an object that must close properly after it.  Sessions prepared by this
+    library accept repeated keys; the last one counts.
     """
-    return F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
+    whole = F.try_parse_json(F.concat(F.lit('{"#value":'), text, F.lit(',"#end":1}')))
+    members = F.try_variant_get(whole, "$", "map<string,variant>")
+    return F.when(F.size(members) == 2, F.element_at(members, F.lit("#value")))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one JSON object, with nothing but white space around it."""
+    return F.coalesce(F.try_variant_get(single_json(text), "$", "map<string,variant>").isNotNull(), F.lit(False))

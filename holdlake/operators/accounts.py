@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from holdlake.functions.ordering import last_non_null
 from holdlake.functions.parsing import is_json_object, lenient_double, lenient_utc_timestamp
 from holdlake.sources.bronze import PATH_DATE_SQL, with_folder
-from holdlake.sources.tables import spread
 
 ACCOUNT_SCHEMA = (
     "currency string, cash struct<free string, reservedForOrders string>, "
@@ -23,7 +22,7 @@ ACCOUNT_SCHEMA = (
 
 def account_captures(lines: DataFrame, root: str = "bronze") -> DataFrame:
     """One row per account line: account, landing day, capture time and amounts."""
-    acct = with_folder(spread(lines), root).where((F.col("dataset") == "account") & is_json_object(F.col("line")))
+    acct = with_folder(lines, root).where((F.col("dataset") == "account") & is_json_object(F.col("line")))
     j = F.from_json("line", ACCOUNT_SCHEMA)
     return acct.withColumn("j", j).select(
         "account_id",

@@ -3,54 +3,42 @@
 Each ticker's daily returns are standardised (mean 0, standard deviation 1
 over its own history), so Euclidean distance between two tickers' vectors
 tracks how differently they move (1 - correlation), not how volatile they
-are.  Days are pivoted into vector positions and Spark ML's k-means groups
-the vectors.  Vector length is the number of days in the span, which does
-not grow with the number of accounts.
+are.  Spark ML's k-means groups the vectors.  Vector length is the number of
+days in the span, which does not grow with the number of accounts.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_RETURNS = 5
-MAX_CLUSTERS = 8
+CLUSTERS = 4
 SEED = 7
 
 
-def standardized_returns(prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """(ticker, ingested_date, z) for tickers with at least ``min_returns`` non-zero-variance returns."""
-    r = prices.where(F.col("daily_return").isNotNull()).select("ticker", "ingested_date", "daily_return")
-    w = Window.partitionBy("ticker")
-    stats = r.withColumns(
-        {"_n": F.count(F.lit(1)).over(w), "_mu": F.avg("daily_return").over(w), "_sd": F.stddev_pop("daily_return").over(w)}
-    )
-    usable = stats.where((F.col("_n") >= min_returns) & (F.col("_sd") > 0))
-    return usable.select("ticker", "ingested_date", ((F.col("daily_return") - F.col("_mu")) / F.col("_sd")).alias("z"), "_n")
-
+def return_clusters(prices: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
+    """(ticker, cluster, returns) for every ticker: its k-means cluster and its number of returns.
 
-def return_clusters(prices: DataFrame, k: int | None = None, seed: int = SEED) -> DataFrame:
-    """(ticker, cluster, returns): k-means cluster of each ticker with enough returns.
-
-    ``k`` defaults to about sqrt(tickers / 2), at most ``MAX_CLUSTERS``.
+    ``k`` is the number of clusters.  The cluster is NULL for a ticker whose
+    returns never vary, as with none or one, since they have no shape.
     """
-    z = standardized_returns(prices)
-    # The pivot needs the day list; only distinct days reach the driver.
-    days = [r["ingested_date"] for r in z.select("ingested_date").distinct().orderBy("ingested_date").collect()]
-    if not days:
-        return prices.sparkSession.createDataFrame([], "ticker string, cluster int, returns int")
-    wide = z.groupBy("ticker").pivot("ingested_date", days).agg(F.first("z")).fillna(0.0)
-    counts = z.groupBy("ticker").agg(F.first("_n").cast("int").alias("returns"))
-    cols = [c for c in wide.columns if c != "ticker"]
-    features = VectorAssembler(inputCols=cols, outputCol="features").transform(wide).select("ticker", "features")
-    n = features.count()
-    if k is None:
-        k = max(2, min(MAX_CLUSTERS, round(math.sqrt(n / 2))))
-    k = max(1, min(k, n))
+    by_ticker = prices.groupBy("ticker").agg(
+        F.count("daily_return").cast("int").alias("returns"),
+        F.avg("daily_return").alias("mean"),
+        F.stddev_pop("daily_return").alias("spread"),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("daily_return").isNotNull(), F.struct("ingested_date", "daily_return")))
+        ).alias("by_day"),
+    )
+    # One row per calendar day of the span reaches the driver.
+    days = [r[0] for r in prices.where("daily_return IS NOT NULL").select("ingested_date").distinct().orderBy("ingested_date").collect()]
+    varied = by_ticker.where("spread > 0")
+    score = lambda day: F.coalesce((F.try_element_at("by_day", day) - F.col("mean")) / F.col("spread"), F.lit(0.0))
+    features = varied.select("ticker", array_to_vector(F.transform(F.lit(days), score)).alias("features")) if days else None
+    if features is None or features.isEmpty():
+        return by_ticker.select("ticker", F.lit(None).cast("int").alias("cluster"), "returns")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    clustered = model.transform(features).select("ticker", F.col("cluster").cast("int"))
-    return clustered.join(counts, "ticker")
+    clustered = model.transform(features).select(F.col("ticker").alias("known"), F.col("cluster").cast("int"))
+    return by_ticker.join(clustered, F.col("ticker").eqNullSafe(F.col("known")), "left").select("ticker", "cluster", "returns")

@@ -10,7 +10,7 @@ from holdlake.operators import accounts, activity, approx, clusters, history, ma
 from holdlake.operators import daily
 from holdlake.plans.core import bronze_lines, dim_asset_frame, positions
 
-AS_OF = dt.datetime(2025, 4, 15, 12, 0, 0)
+AS_OF = dt.datetime(2025, 4, 15, 12, tzinfo=dt.timezone.utc)
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:

@@ -69,7 +69,7 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 # ---------------------------------------------------------------- marks
@@ -136,7 +136,7 @@ def load_silver(
         overwrite_partitions(bad, lake.quarantine)
     finally:
         dated.unpersist()
-    register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True)
+    register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True, days=_days(first, last))
     return True
 
 
@@ -237,8 +237,8 @@ def write_fact(
     fact = fact_positions(rows, gap_policy=gap_policy, keep_from=first, keep_to=last)
     # Rows sorted by key inside each file keep Parquet min/max statistics
     # tight, so readers filtering on an account or ticker skip row groups.
-    overwrite_partitions(fact.sortWithinPartitions("account_id", "ticker"), lake.fact)
-    register_table(spark, lake.name("fact_positions"), lake.fact, partitioned=True)
+    overwrite_partitions(fact, lake.fact, order=("account_id", "ticker"))
+    register_table(spark, lake.name("fact_positions"), lake.fact, partitioned=True, days=_days(first, last))
 
 
 def build_gold(

@@ -9,6 +9,9 @@ drop partitions that are not in the output.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +25,8 @@ class Lakehouse:
     """Folder layout and catalog names of one warehouse.
 
     ``root`` must be visible to every executor.  ``database`` is the catalog
-    database tables are registered in (the current one when ``None``).
+    database tables are registered in; by default the lake has one of its own,
+    named after its folder, so no other table can bear the same name.
     """
 
     root: str
@@ -32,7 +36,8 @@ class Lakehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     def name(self, table: str) -> str:
-        return f"{self.database}.{table}" if self.database else table
+        own = "lake_" + hashlib.sha256(self.root.rstrip("/").encode()).hexdigest()[:16]
+        return f"{self.database or own}.{table}"
 
     @property
     def silver(self) -> str:
@@ -75,14 +80,18 @@ class Lakehouse:
         return self.path("bronze")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "ingested_date") -> None:
-    """Replace only the partitions present in ``df``.
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_col: str = "ingested_date", order: tuple[str, ...] = ()
+) -> None:
+    """Replace only the partitions present in ``df``; files are sorted by ``order``.
 
     The rebalance hint lets AQE split a large day over several tasks and
-    merge small ones, instead of forcing each day into a single writer.
+    merge small ones, instead of forcing each day into a single writer.  The
+    sort comes after it, as rows lose their order when they are dealt out.
     """
+    dealt = df.hint("rebalance", partition_col)
     (
-        df.hint("rebalance", partition_col)
+        (dealt.sortWithinPartitions(partition_col, *order) if order else dealt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -110,13 +119,31 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
-def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
-    """Point the catalog name at the table folder and pick up its partitions.
+def register_table(
+    spark: SparkSession, name: str, path: str, partitioned: bool = False, days: list[dt.date] | None = None
+) -> None:
+    """Make the table folder known to the catalog under ``name``.
 
-    The table is external: dropping the old entry never deletes data, and the
-    new entry lists the folder afresh, so no cache refresh is needed.
+    An existing entry is kept, and never dropped: if it belongs to another
+    folder, an error is raised.  Of a partitioned table only the partitions of
+    ``days`` are added, or all that are found when ``days`` is not given.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partitioned:
+    database, _, _ = name.rpartition(".")
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    new = not spark.catalog.tableExists(name)
+    if new:
+        spark.catalog.createTable(name, path=path, source="parquet")
+    else:
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        location = described["data_type"] if described else ""
+        plain = lambda x: re.sub("^file:/*", "/", x).rstrip("/")
+        if plain(location) != plain(path):
+            raise ValueError(f"{name} already names the table in {location or 'another place'}, not {path}")
+    if partitioned and (new or days is None):
         spark.catalog.recoverPartitions(name)
+    elif partitioned:
+        written = [day for day in days if path_exists(spark, f"{path}/ingested_date={day}")]
+        if written:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION (ingested_date = DATE'{day}')" for day in written))
+    spark.catalog.refreshTable(name)

@@ -26,7 +26,6 @@ from holdlake.functions.parsing import (
 )
 from holdlake.functions.structs import flatten_structs
 from holdlake.schemas import BRONZE_POSITION_SCHEMA, MEASURES
-from holdlake.sources.tables import spread
 
 # A valid path below the bronze root, in either layout.  Files landed by this
 # library spell the dataset folder dataset=<name> and keep one capture_id=<id>
@@ -50,7 +49,7 @@ def folder_parts(file_path: Column, root: str = "bronze") -> Column:
     parts = F.split(rel, "/")
     keyed = F.get(parts, 2).startswith("account_id=")
     dataset = F.regexp_replace(F.get(parts, 1), "^dataset=", "")
-    account = F.when(keyed, F.substring(F.get(parts, 2), 12, 20)).otherwise(F.get(parts, 2))
+    account = F.when(keyed, F.substring(F.get(parts, 2), 12, 2**31 - 1)).otherwise(F.get(parts, 2))
     day_text = F.when(keyed, F.substring(F.get(parts, 3), 15, 10)).otherwise(
         F.concat_ws("-", F.get(parts, 3), F.get(parts, 4), F.get(parts, 5))
     )
@@ -87,7 +86,7 @@ def position_lines(
     lines: DataFrame, days: Iterable[dt.date] | None = None, root: str = "bronze"
 ) -> DataFrame:
     """Position lines dated by folder, optionally limited to the given days."""
-    out = with_folder(spread(lines), root).where(F.col("dataset") == "positions")
+    out = with_folder(lines, root).where(F.col("dataset") == "positions")
     if days is not None:
         out = out.where(F.col("folder_date").isin(list(days)))
     return out

@@ -12,19 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlake.sources.tables import spread
+from holdlake.functions.parsing import single_json
 
 
 def _classified(payloads: DataFrame) -> DataFrame:
-    payloads = spread(payloads)
     body = F.col("body")
-    v = F.try_parse_json(body)
-    is_array = F.json_array_length(body).isNotNull()
-    is_object = F.json_object_keys(body).isNotNull()
+    v = single_json(body)
+    members = F.try_variant_get(v, "$", "map<string,variant>")
+    is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
+    is_object = members.isNotNull()
     shape = F.col("response_shape")
     items = F.try_variant_get(v, "$.items", "array<variant>")
     # An absent or JSON-null ``items`` gives zero records.
-    has_items = F.array_contains(F.json_object_keys(body), "items") & ~F.coalesce(
+    has_items = F.map_contains_key(members, "items") & ~F.coalesce(
         F.is_variant_null(F.try_variant_get(v, "$.items", "variant")), F.lit(True)
     )
     elements = (

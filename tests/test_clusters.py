@@ -21,10 +21,11 @@ def test_clusters_recover_two_return_factors(spark):
             truth[ticker] = g
             for d, f in zip(days, factors[g]):
                 rows.append((ticker, d, f * rng.uniform(0.5, 2.0) + rng.gauss(0, 0.002)))
-    # One instrument with too few returns is left out rather than forced into a cluster.
-    rows += [("THIN", days[0], 0.01), ("THIN", days[1], -0.01)]
+    # An instrument with a single return has no cluster.
+    rows += [("THIN", days[0], 0.01)]
     prices = spark.createDataFrame(rows, "ticker string, ingested_date date, daily_return double")
     got = {r["ticker"]: r["cluster"] for r in return_clusters(prices, k=2).collect()}
+    assert got.pop("THIN") is None
     assert set(got) == set(truth)
     by_group = {g: {got[t] for t, tg in truth.items() if tg == g} for g in ("a", "b")}
     assert len(by_group["a"]) == 1 and len(by_group["b"]) == 1 and by_group["a"] != by_group["b"]
