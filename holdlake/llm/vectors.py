@@ -25,8 +25,8 @@ SAMPLE_ROWS = 20_000
 LIST_SIZE, MAX_LISTS = 200, 2_000
 SUBSPACES, CODES = 8, 64
 # A list is searched if its border is closer than this share of the largest distance between linked vectors.
-PROBE_MARGIN = 0.5
-BLOCK_ROWS = 512
+PROBE_MARGIN = 0.35
+BLOCK_ROWS = 256
 
 
 @dataclass
@@ -62,12 +62,12 @@ def fit_quantiser(sample: np.ndarray, n_lists: int) -> Quantiser:
     return Quantiser(lists, [_k_means(part, CODES) for part in np.array_split(residuals, min(SUBSPACES, sample.shape[1]), axis=1)])
 
 
-def _unit(vectors: list) -> np.ndarray:
+def _unit(vectors: list | np.ndarray) -> np.ndarray:
     x = np.array(vectors, dtype=np.float64)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _entries(distinct: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataFrame:
+def _entries(distinct: DataFrame, quantiser: Quantiser, min_cosine: float, kind: str) -> DataFrame:
     """Each vector as a member of its own list and as a query of all lists that it searches."""
     reach = PROBE_MARGIN * math.sqrt(2 - 2 * min_cosine)
 
@@ -79,7 +79,8 @@ def _entries(distinct: DataFrame, quantiser: Quantiser, min_cosine: float) -> Da
             out = {name: [] for name in ("list", "query", "id", "copies", "vector", "codes", "error")}
             if not columns["id"]:
                 return out
-            x = _unit(columns["vector"])
+            given = np.array(columns["vector"], dtype=kind)
+            x = _unit(given)
             for at in range(0, len(x), 1024):
                 part = x[at : at + 1024]
                 squared = _distances(part, lists)
@@ -94,7 +95,7 @@ def _entries(distinct: DataFrame, quantiser: Quantiser, min_cosine: float) -> Da
                 errors = np.linalg.norm(residual - coded, axis=1)
                 codes = np.stack(codes, axis=1).astype(np.uint8)
                 for i in range(len(part)):
-                    one = columns["id"][at + i], columns["copies"][at + i], part[i].tobytes()
+                    one = columns["id"][at + i], columns["copies"][at + i], given[at + i].tobytes()
                     searched = set(np.flatnonzero(border[i] <= reach).tolist()) | {int(own[i])}
                     for row in [(int(own[i]), False, *one, codes[i].tobytes(), float(errors[i]))] + [(x, True, *one, None, None) for x in searched]:
                         for name, value in zip(out, row, strict=True):
@@ -106,7 +107,7 @@ def _entries(distinct: DataFrame, quantiser: Quantiser, min_cosine: float) -> Da
     return map_batches(distinct, "list int, query boolean, id long, copies long, vector binary, codes binary, error double", start)
 
 
-def _search(blocks: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataFrame:
+def _search(blocks: DataFrame, quantiser: Quantiser, min_cosine: float, kind: str) -> DataFrame:
     """For blocks of queries and members of one list: the links of each query, and ties that join what is linked."""
     farthest = math.sqrt(2 - 2 * min_cosine)
 
@@ -114,8 +115,7 @@ def _search(blocks: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataF
         def batch(columns: dict[str, list]) -> dict[str, list]:
             out = {"id": [], "found": [], "tie": []}
             for number, queries, members in zip(columns["list"], columns["queries"], columns["members"], strict=True):
-                x = np.frombuffer(b"".join(q["vector"] for q in queries)).reshape(len(queries), -1)
-                y = np.frombuffer(b"".join(m["vector"] for m in members)).reshape(len(members), -1)
+                x, y = (_unit(np.frombuffer(b"".join(e["vector"] for e in side), dtype=kind).reshape(len(side), -1)) for side in (queries, members))
                 codes = np.frombuffer(b"".join(m["codes"] for m in members), dtype=np.uint8).reshape(len(members), -1)
                 residual = x - quantiser.lists[number]
                 squared = np.zeros((len(x), len(y)))
@@ -170,7 +170,9 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     sample = _unit([row["vector"] for row in distinct.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").collect()])
     quantiser = fit_quantiser(sample, min(MAX_LISTS, max(1, distinct.count() // LIST_SIZE)))
 
-    entries = materialize(_entries(distinct.select("id", "copies", "vector"), quantiser, min_cosine), "inverted-lists")
+    # Vectors travel as they are stored; all arithmetic is in double precision.
+    kind = "float32" if rows.schema["embedding"].dataType.elementType.typeName() == "float" else "float64"
+    entries = materialize(_entries(distinct.select("id", "copies", "vector"), quantiser, min_cosine, kind), "inverted-lists")
     sizes = entries.groupBy("list", "query").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     packed = (
         entries.join(sizes, ["list", "query"])
@@ -180,7 +182,7 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     packed = materialize(packed, "blocks")
     side = lambda query, name: packed.where(F.col("query") == query).select("list", F.col("rows").alias(name))
     met = side(True, "queries").join(side(False, "members"), "list").repartition(spark.sparkContext.defaultParallelism * 4)
-    found = materialize(_search(met, quantiser, min_cosine), "vector-links")
+    found = materialize(_search(met, quantiser, min_cosine, kind), "vector-links")
 
     components = connected_components(found.select(F.col("id").alias("a"), F.col("tie").alias("b")))
     links = found.groupBy("id").agg(F.sum("found").alias("found"))
