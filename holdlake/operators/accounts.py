@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdlake.functions.ordering import last_non_null
 from holdlake.functions.parsing import is_json_object, lenient_double, lenient_utc_timestamp
-from holdlake.sources.bronze import PATH_DATE_SQL, with_folder
+from holdlake.sources.bronze import PATH_DATE_SQL, number_sql, timestamp_sql, with_folder
 
 ACCOUNT_SCHEMA = (
     "currency string, cash struct<free string, reservedForOrders string>, "
@@ -48,7 +48,47 @@ def account_balances_daily(lines: DataFrame, root: str = "bronze") -> DataFrame:
     )
 
 
-# DuckDB formulation used as an independent check.
+RECONCILED_SCHEMA = "investments struct<currentValue string>, walletImpact struct<currentValue string>, ingested_timestamp string"
+
+
+def balance_reconciliation_daily(lines: DataFrame, root: str = "bronze") -> DataFrame:
+    """Per account and landing day: the invested value reported against the sum of the positions landed.
+
+    Both come from the day's latest capture of their dataset; a difference
+    points to an incomplete capture.  Copies of a line count once, so a file
+    landed twice changes nothing.  Lines without a readable stamp are left out.
+    """
+    landed = with_folder(lines, root).where(F.col("dataset").isin("account", "positions") & is_json_object(F.col("line")))
+    j = F.from_json("line", RECONCILED_SCHEMA)
+    capture = ("account_id", "ingested_date", "dataset", "at")
+    value = F.when(F.col("dataset") == "account", F.col("j.investments.currentValue")).otherwise(F.col("j.walletImpact.currentValue"))
+    stamped = landed.withColumn("j", j).select(
+        "account_id",
+        F.col("folder_date").alias("ingested_date"),
+        "dataset",
+        lenient_utc_timestamp(F.col("j.ingested_timestamp")).alias("at"),
+        F.sha2("line", 256).alias("copy"),
+        lenient_double(value).alias("value"),
+    )
+    once = stamped.where(F.col("at").isNotNull()).groupBy(*capture, "copy").agg(F.max("value").alias("value"))
+    captures = once.groupBy(*capture).agg(F.max("value").alias("greatest"), F.sum("value").alias("total"))
+
+    def latest(dataset: str, amount: str):
+        return F.max(F.when(F.col("dataset") == dataset, F.struct("at", F.col(amount).alias("value"))))
+
+    days = captures.groupBy("account_id", "ingested_date").agg(latest("account", "greatest").alias("a"), latest("positions", "total").alias("p"))
+    return days.select(
+        "account_id",
+        "ingested_date",
+        F.col("a.at").alias("account_at"),
+        F.col("p.at").alias("positions_at"),
+        F.col("a.value").alias("reported_value"),
+        F.col("p.value").alias("positions_value"),
+        F.round(F.col("a.value") - F.col("p.value"), 6).alias("difference"),
+    )
+
+
+# DuckDB formulations used as independent checks.
 ACCOUNT_BALANCES_DAILY_SQL = f"""
 WITH p AS (
   SELECT b.line, d.account_id, d.folder_date
@@ -73,3 +113,23 @@ SELECT account_id, ingested_date, count(DISTINCT ts) AS captures, max(ts) AS las
   last(total_value ORDER BY ts NULLS LAST, total_value) FILTER (WHERE total_value IS NOT NULL) AS total_value
 FROM c GROUP BY account_id, ingested_date
 """
+
+BALANCE_RECONCILIATION_DAILY_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT d.account_id, d.folder_date AS ingested_date, d.dataset, b.line
+  FROM bronze_lines b JOIN ({PATH_DATE_SQL}) d ON b.line_id = d.line_id
+  WHERE d.dataset IN ('account', 'positions') AND CASE WHEN json_valid(b.line) THEN json_type(b.line) = 'OBJECT' ELSE false END
+),
+v AS (
+  SELECT account_id, ingested_date, dataset, {timestamp_sql('ingested_timestamp')} AS ts,
+    {number_sql('investments.currentValue')} AS reported, {number_sql('walletImpact.currentValue')} AS held
+  FROM l
+),
+r AS (SELECT *, ts = max(ts) OVER (PARTITION BY account_id, ingested_date, dataset) AS newest FROM v WHERE ts IS NOT NULL)
+SELECT account_id, ingested_date,
+  max(ts) FILTER (WHERE dataset = 'account') AS account_at, max(ts) FILTER (WHERE dataset = 'positions') AS positions_at,
+  max(reported) FILTER (WHERE dataset = 'account' AND newest) AS reported_value,
+  sum(held) FILTER (WHERE dataset = 'positions' AND newest) AS positions_value,
+  round(max(reported) FILTER (WHERE dataset = 'account' AND newest) - sum(held) FILTER (WHERE dataset = 'positions' AND newest), 6) AS difference
+FROM r GROUP BY account_id, ingested_date
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.operators.daily import FACT_POSITIONS_SQL
-from holdlake.operators.dimensions import DIM_ASSET_SQL
+from holdlake.operators.dimensions import DIM_ASSET_SQL, UNKNOWN
 
 ACCOUNT_DAY = ("account_id", "ingested_date")
 
@@ -32,13 +32,16 @@ def _share_of_day(grouped: DataFrame, value: str) -> F.Column:
     return F.try_divide(F.col(value), total)
 
 
-def sector_allocation_daily(fact: DataFrame, assets: DataFrame) -> DataFrame:
+def sector_allocation_daily(fact: DataFrame, mapped: DataFrame) -> DataFrame:
     """Per account, day and sector: value held and its share of the day's total.
 
-    The day total is summed from the sector rows (a window over the small
-    per-account-day group), which equals the sum over all fact rows.
+    ``mapped`` has one row per ticker of the mapping; other tickers count as
+    'Unknown'.  The day total is summed from the sector rows (a window over
+    the small per-account-day group), which equals the sum over all fact rows.
     """
-    joined = fact.join(assets.select("ticker", "sector"), "ticker", "left")
+    sectors = mapped.select("ticker", F.struct("sector").alias("_known"))
+    sector = F.when(F.col("_known").isNull(), F.lit(UNKNOWN)).otherwise(F.col("_known.sector"))
+    joined = fact.join(sectors, "ticker", "left").withColumn("sector", sector)
     grouped = joined.groupBy(*ACCOUNT_DAY, "sector").agg(F.sum("current_value").alias("current_value"))
     return grouped.withColumn("weight", _share_of_day(grouped, "current_value"))
 
@@ -52,24 +55,22 @@ def currency_exposure_daily(fact: DataFrame) -> DataFrame:
 
 
 def concentration_daily(fact: DataFrame) -> DataFrame:
-    """Per account and day: largest position's share and the sum of squared shares (HHI).
-
-    Two aggregates on the same keys: totals first, then shares joined back
-    on the (account, day) key, so no row list is gathered per group.
-    """
-    held = fact.where(F.col("current_value") > 0).select(*ACCOUNT_DAY, "ticker", "current_value")
-    totals = held.groupBy(*ACCOUNT_DAY).agg(
-        F.sum("current_value").alias("total_value"), F.count(F.lit(1)).alias("positions")
-    )
-    shares = held.join(totals, list(ACCOUNT_DAY)).withColumn(
-        "share", F.col("current_value") / F.col("total_value")
+    """Per account and day: largest position's share and the sum of squared shares (HHI)."""
+    value = F.col("current_value")
+    sums = fact.where(value > 0).groupBy(*ACCOUNT_DAY).agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.sum(value).alias("total_value"),
+        F.min(F.struct(F.negative(value).alias("v"), "ticker")).alias("_top"),
+        F.sum(value * value).alias("_squares"),
     )
-    return shares.groupBy(*ACCOUNT_DAY).agg(
-        F.first("positions").alias("positions"),
-        F.first("total_value").alias("total_value"),
-        F.min_by("ticker", F.struct(F.negative("share"), F.col("ticker"))).alias("top_ticker"),
-        F.max("share").alias("top_share"),
-        F.sum(F.col("share") * F.col("share")).alias("hhi"),
+    total = F.col("total_value")
+    return sums.select(
+        *ACCOUNT_DAY,
+        "positions",
+        "total_value",
+        F.col("_top.ticker").alias("top_ticker"),
+        (F.negative("_top.v") / total).alias("top_share"),
+        (F.col("_squares") / (total * total)).alias("hhi"),
     )
 
 

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdlake.operators import accounts, activity, approx, clusters, history, market, portfolio
+from holdlake.operators import accounts, activity, approx, clusters, history, market, performance, portfolio
 from holdlake.operators import daily
-from holdlake.plans.core import bronze_lines, dim_asset_frame, positions
+from holdlake.operators.dimensions import mapped_assets
+from holdlake.plans.core import bronze_lines, dim_asset_frame, positions, read_table
 
 AS_OF = dt.datetime(2025, 4, 15, 12, tzinfo=dt.timezone.utc)
 
@@ -28,7 +29,7 @@ def portfolio_value_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_allocation_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per account, day and sector: value and weight."""
-    return portfolio.sector_allocation_daily(_fact(spark, root), dim_asset_frame(spark, root))
+    return portfolio.sector_allocation_daily(_fact(spark, root), mapped_assets(read_table(spark, root, "asset_mapping"))[0])
 
 
 def currency_exposure_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -156,3 +157,29 @@ def return_clusters(spark: SparkSession, root: str) -> DataFrame:
 def account_balances_daily(spark: SparkSession, root: str) -> DataFrame:
     """Closing balances per account and day from the landed account captures."""
     return accounts.account_balances_daily(bronze_lines(spark, root))
+
+
+def balance_reconciliation_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and day: reported invested value against the positions landed."""
+    return accounts.balance_reconciliation_daily(bronze_lines(spark, root))
+
+
+def inferred_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales read from positions that shrank or vanished, with their profit."""
+    silver = positions(spark, root)
+    return performance.inferred_sales(silver, daily.fact_positions(silver))
+
+
+def portfolio_returns_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and day: gain and return net of money put in or taken out."""
+    return performance.portfolio_returns_daily(_fact(spark, root), inferred_sales(spark, root))
+
+
+def profit_attribution_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each position's change in profit, split into price and exchange-rate parts."""
+    return performance.profit_attribution_daily(_fact(spark, root))
+
+
+def sector_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each account's sector weights from one captured day to the next."""
+    return performance.sector_drift(sector_allocation_daily(spark, root))

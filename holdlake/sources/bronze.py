@@ -281,7 +281,7 @@ SELECT line_id, CASE WHEN obj THEN raw END AS line, account_id, folder_date FROM
 """
 
 
-def _num(path: str) -> str:
+def number_sql(path: str) -> str:
     v = f"json_extract_string(line, '$.{path}')"
     return (
         f"CASE WHEN regexp_matches({v}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
@@ -289,7 +289,7 @@ def _num(path: str) -> str:
     )
 
 
-def _ts(path: str) -> str:
+def timestamp_sql(path: str) -> str:
     v = f"json_extract_string(line, '$.{path}')"
     return (
         f"CAST(CASE WHEN regexp_matches({v}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ]') THEN "
@@ -298,16 +298,16 @@ def _ts(path: str) -> str:
 
 
 LENIENT_DOUBLE_SQL = f"""
-SELECT line_id, {_num('quantity')} AS quantity, {_num('quantityAvailableForTrading')} AS quantity_available_for_trading,
-  {_num('quantityInPies')} AS quantity_in_pies, {_num('currentPrice')} AS current_price,
-  {_num('averagePricePaid')} AS avg_price_paid, {_num('walletImpact.totalCost')} AS total_cost,
-  {_num('walletImpact.currentValue')} AS current_value,
-  {_num('walletImpact.unrealizedProfitLoss')} AS unrealized_profit_loss, {_num('walletImpact.fxImpact')} AS fx_impact
+SELECT line_id, {number_sql('quantity')} AS quantity, {number_sql('quantityAvailableForTrading')} AS quantity_available_for_trading,
+  {number_sql('quantityInPies')} AS quantity_in_pies, {number_sql('currentPrice')} AS current_price,
+  {number_sql('averagePricePaid')} AS avg_price_paid, {number_sql('walletImpact.totalCost')} AS total_cost,
+  {number_sql('walletImpact.currentValue')} AS current_value,
+  {number_sql('walletImpact.unrealizedProfitLoss')} AS unrealized_profit_loss, {number_sql('walletImpact.fxImpact')} AS fx_impact
 FROM ({_OBJECT_LINES_SQL})
 """
 
 LENIENT_UTC_TIMESTAMP_SQL = f"""
-SELECT line_id, {_ts('createdAt')} AS created_at, {_ts('ingested_timestamp')} AS ingested_timestamp,
+SELECT line_id, {timestamp_sql('createdAt')} AS created_at, {timestamp_sql('ingested_timestamp')} AS ingested_timestamp,
   CASE WHEN regexp_matches(json_extract_string(line, '$.ingested_date'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
        THEN TRY_CAST(json_extract_string(line, '$.ingested_date') AS DATE) END AS embedded_date
 FROM ({_OBJECT_LINES_SQL})
@@ -316,13 +316,13 @@ FROM ({_OBJECT_LINES_SQL})
 CONFORM_SILVER_SQL = f"""
 SELECT account_id, json_extract_string(line, '$.instrument.name') AS name,
   json_extract_string(line, '$.instrument.ticker') AS ticker, json_extract_string(line, '$.instrument.isin') AS isin,
-  {_ts('createdAt')} AS created_at, json_extract_string(line, '$.instrument.currency') AS asset_currency,
-  {_num('averagePricePaid')} AS avg_price_paid, {_num('currentPrice')} AS current_price, {_num('quantity')} AS quantity,
-  {_num('quantityAvailableForTrading')} AS quantity_available_for_trading, {_num('quantityInPies')} AS quantity_in_pies,
+  {timestamp_sql('createdAt')} AS created_at, json_extract_string(line, '$.instrument.currency') AS asset_currency,
+  {number_sql('averagePricePaid')} AS avg_price_paid, {number_sql('currentPrice')} AS current_price, {number_sql('quantity')} AS quantity,
+  {number_sql('quantityAvailableForTrading')} AS quantity_available_for_trading, {number_sql('quantityInPies')} AS quantity_in_pies,
   json_extract_string(line, '$.walletImpact.currency') AS account_currency,
-  {_num('walletImpact.currentValue')} AS current_value, {_num('walletImpact.fxImpact')} AS fx_impact,
-  {_num('walletImpact.totalCost')} AS total_cost, {_num('walletImpact.unrealizedProfitLoss')} AS unrealized_profit_loss,
-  {_ts('ingested_timestamp')} AS ingested_timestamp, folder_date AS ingested_date
+  {number_sql('walletImpact.currentValue')} AS current_value, {number_sql('walletImpact.fxImpact')} AS fx_impact,
+  {number_sql('walletImpact.totalCost')} AS total_cost, {number_sql('walletImpact.unrealizedProfitLoss')} AS unrealized_profit_loss,
+  {timestamp_sql('ingested_timestamp')} AS ingested_timestamp, folder_date AS ingested_date
 FROM ({_OBJECT_LINES_SQL})
 """
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from holdlake.functions.keys import CAPTURE_KEYS_SQL
-from holdlake.operators import accounts, activity, bronze_quality, daily, dimensions, errors, history, market, marks, portfolio
+from holdlake.operators import accounts, activity, bronze_quality, daily, dimensions, errors, history, market, marks, performance, portfolio
 from holdlake.plans import analytics, core, oracles
 from holdlake.sources import bronze, payloads, silver
 from tests.compare import assert_same_rows
@@ -68,6 +68,11 @@ CASES = [
     ("gold_backfill", core.gold_backfill, oracles.GOLD_BACKFILL_SQL, ["account_id", "ticker", "ingested_date"]),
     ("combined_refresh", core.combined_refresh, oracles.COMBINED_REFRESH_SQL, ["account_id", "ticker", "ingested_date"]),
     ("daily_runs_replay", core.daily_runs_replay, oracles.DAILY_RUNS_REPLAY_SQL, ["account_id", "ticker", "ingested_date"]),
+    ("balance_reconciliation_daily", analytics.balance_reconciliation_daily, accounts.BALANCE_RECONCILIATION_DAILY_SQL, ["account_id", "ingested_date"]),
+    ("inferred_sales", analytics.inferred_sales, performance.INFERRED_SALES_SQL, ["account_id", "ticker", "ingested_date"]),
+    ("portfolio_returns_daily", analytics.portfolio_returns_daily, performance.PORTFOLIO_RETURNS_DAILY_SQL, ["account_id", "ingested_date"]),
+    ("profit_attribution_daily", analytics.profit_attribution_daily, performance.PROFIT_ATTRIBUTION_DAILY_SQL, ["account_id", "ticker", "ingested_date"]),
+    ("sector_drift", analytics.sector_drift, performance.SECTOR_DRIFT_SQL, ["account_id", "ingested_date", "sector"]),
     ("account_balances_daily", analytics.account_balances_daily, accounts.ACCOUNT_BALANCES_DAILY_SQL, ["account_id", "ingested_date"]),
 ]
 
