@@ -308,7 +308,22 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Land every payload into a fresh bronze folder and return the landed records."""
     lake = fresh_lake(spark, "land-bronze")
-    return jobs.land_bronze(spark, lake, payloads(spark, root))
+    jobs.land_bronze(spark, lake, payloads(spark, root))
+    return landed_rows(spark, lake)
+
+
+def landed_rows(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """All records that a lake's bronze holds."""
+    return bronze.read_landed(spark, lake.bronze).select(
+        "capture_id", "account_id", "dataset", "record_index", "ingested_timestamp", "ingested_date", "record"
+    )
+
+
+def payloads_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Carry all payloads through bronze and silver to the star schema; returns the fact."""
+    lake = seeded_gold_lake(spark, root, "payloads-to-gold")
+    run = jobs.payloads_to_gold(spark, lake, payloads(spark, root), read_table(spark, root, "asset_mapping"))
+    return _fact_days(spark, lake, run)
 
 
 # ------------------------------------------------------------ batch jobs

@@ -10,6 +10,7 @@ checks emptiness; executors do all row work.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,10 +34,11 @@ from holdlake.sinks.tables import (
     append_rows,
     overwrite_partitions,
     overwrite_table,
+    overwrite_with_nothing,
     read_or_empty,
     register_table,
 )
-from holdlake.sources.bronze import conform_columns, position_lines
+from holdlake.sources.bronze import JSON_STAMPS, conform_columns, position_lines, read_landed, run_lines
 from holdlake.sources.payloads import (
     classify_payloads,
     payload_dead_letters,
@@ -49,6 +51,8 @@ from holdlake.sources.tables import path_exists
 BRONZE_JOB = "bronze_to_silver"
 GOLD_JOB = "silver_to_gold"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -96,20 +100,25 @@ def advance_marks(spark: SparkSession, lake: Lakehouse, jobs: list[str], day: dt
 def load_silver(
     spark: SparkSession,
     lake: Lakehouse,
-    lines: DataFrame,
+    lines: DataFrame | str,
     first: dt.date,
     last: dt.date,
     enforce_contract: bool = False,
 ) -> bool:
     """Conform position lines landed ``first``..``last`` and rewrite those silver days.
 
-    Lines that are not JSON objects go to the quarantine table (rewritten per
-    day as well, so reruns do not repeat them).  With ``enforce_contract``,
-    lines breaking the declared position contract are quarantined too, with
-    the broken rules as the reason.  Returns False, writing nothing, when no
-    line qualifies.
+    ``lines`` is a bronze frame, or the bronze root folder, of which only the
+    run's days are read.  Lines that are not JSON objects go to the quarantine
+    table (rewritten per day as well, so reruns do not repeat them).  With
+    ``enforce_contract``, lines breaking the declared position contract are
+    quarantined too, with the broken rules as the reason.  Days without any
+    line stay as they are.  Returns False, writing nothing, when no line
+    qualifies.
     """
-    dated = position_lines(lines, _days(first, last))
+    run_days = _days(first, last)
+    if isinstance(lines, str):
+        lines = run_lines(spark, lines, run_days)
+    dated = position_lines(lines, run_days)
     if enforce_contract:
         broken = contract_violations(F.col("line"))
         dated = dated.withColumn("_ok", F.size(broken) == 0).withColumn(
@@ -117,15 +126,17 @@ def load_silver(
         )
     else:
         dated = dated.withColumn("_ok", is_json_object(F.col("line"))).withColumn("_reason", F.lit("not_json"))
-    # The lines are parsed once and feed the emptiness check, the silver
-    # write and the quarantine write; lost blocks are recomputed from bronze.
+    # The lines are parsed once and feed the count of days, the silver write
+    # and the quarantine write; lost blocks are recomputed from bronze.
     dated = dated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = dated.where("_ok").withColumn("j", F.from_json("line", BRONZE_POSITION_SCHEMA))
-        silver = good.select(*conform_columns(F.col("j"), F.col("account_id"), F.col("folder_date")))
-        if silver.isEmpty():
+        # One row per day reaches the driver.
+        seen = dated.groupBy("folder_date").agg(F.max("_ok").alias("good"), F.max(~F.col("_ok")).alias("bad")).collect()
+        if not any(day["good"] for day in seen):
             return False
-        overwrite_partitions(silver, lake.silver)
+        silver = dated.where("_ok").withColumn("j", F.from_json("line", BRONZE_POSITION_SCHEMA)).select(
+            *conform_columns(F.col("j"), F.col("account_id"), F.col("folder_date"))
+        )
         bad = dated.where(~F.col("_ok")).select(
             *[c for c in ("line_id",) if c in dated.columns],
             "file_path",
@@ -133,15 +144,17 @@ def load_silver(
             F.regexp_replace("_reason", "^contract:line$", "not_json").alias("reason"),
             F.col("folder_date").alias("ingested_date"),
         )
-        overwrite_partitions(bad, lake.quarantine)
+        for rows, path, kind in ((silver, lake.silver, "good"), (bad, lake.quarantine, "bad")):
+            overwrite_partitions(rows, path)
+            overwrite_with_nothing(spark, path, [day["folder_date"] for day in seen if not day[kind]], rows.schema)
     finally:
         dated.unpersist()
-    register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True, days=_days(first, last))
+    register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True, days=run_days)
     return True
 
 
 def bronze_to_silver(
-    spark: SparkSession, lake: Lakehouse, lines: DataFrame, today: dt.date
+    spark: SparkSession, lake: Lakehouse, lines: DataFrame | str, today: dt.date
 ) -> RunResult:
     """Incremental silver load from the job's mark through ``today``; then advance the mark."""
     prepare(spark)
@@ -155,7 +168,7 @@ def bronze_to_silver(
 def bronze_backfill(
     spark: SparkSession,
     lake: Lakehouse,
-    lines: DataFrame,
+    lines: DataFrame | str,
     start: dt.date | None,
     end: dt.date | None,
     today: dt.date,
@@ -237,7 +250,7 @@ def write_fact(
     fact = fact_positions(rows, gap_policy=gap_policy, keep_from=first, keep_to=last)
     # Rows sorted by key inside each file keep Parquet min/max statistics
     # tight, so readers filtering on an account or ticker skip row groups.
-    overwrite_partitions(fact, lake.fact, order=("account_id", "ticker"))
+    overwrite_partitions(fact, lake.fact, order=("ticker", "account_id"))
     register_table(spark, lake.name("fact_positions"), lake.fact, partitioned=True, days=_days(first, last))
 
 
@@ -257,10 +270,13 @@ def build_gold(
     """
     rows = lookback_scan(silver, first, last).drop("is_lookback")
     run_rows = rows.where(F.col("ingested_date") >= F.lit(first))
-    if run_rows.isEmpty():
+    # One row per day reaches the driver.
+    filled = {day["ingested_date"] for day in run_rows.groupBy("ingested_date").agg(F.count("ticker").alias("n")).collect() if day["n"]}
+    if not filled:
         return False
     write_dimensions(spark, lake, run_rows, mapping, first, last)
     write_fact(spark, lake, rows, first, last, gap_policy)
+    overwrite_with_nothing(spark, lake.fact, [day for day in _days(first, last) if day not in filled], FACT_SCHEMA)
     return True
 
 
@@ -307,7 +323,7 @@ def gold_backfill(
 
 
 def combined_refresh(
-    spark: SparkSession, lake: Lakehouse, lines: DataFrame, mapping: DataFrame, today: dt.date
+    spark: SparkSession, lake: Lakehouse, lines: DataFrame | str, mapping: DataFrame, today: dt.date
 ) -> RunResult:
     """Silver incrementally, then gold for the touched days plus the following day.
 
@@ -361,48 +377,70 @@ def landed_records(payloads: DataFrame) -> DataFrame:
     )
 
 
-def land_bronze(spark: SparkSession, lake: Lakehouse, payloads: DataFrame) -> DataFrame:
-    """Land payload records as JSON lines under dataset/account/day/capture folders.
+def _captured_days(payloads: DataFrame) -> list[dt.date]:
+    """Every day from the first to the last capture."""
+    day = F.to_date("captured_at")
+    span = payloads.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+    return _days(span["first"], span["last"]) if span["first"] else []
+
+
+def land_bronze(spark: SparkSession, lake: Lakehouse, payloads: DataFrame) -> dict[str, int]:
+    """Land payload records as JSON lines by dataset and UTC day; return the record counts.
 
-    Each capture gets its own folder, written with dynamic partition
-    overwrite: landing the same payloads again replaces their folders instead
-    of duplicating lines, and other captures of the day stay.  Bad payloads go
-    to the dead-letter folder.  If the landing write fails, the whole batch of
-    payloads is saved as dead letters and the error is raised again.  Returns
-    the landed records (lazily re-derived).
+    Each line names its account, its capture and the record's position in it.
+    Records that these days already hold are not written again, so a landing
+    can be repeated, also after it stopped midway.  Bad payloads go to the
+    dead-letter folder.  If the landing write fails, the whole batch of
+    payloads is saved as dead letters and the error is raised again.  Counts
+    are given per dataset and as ``total``, and logged.
     """
     prepare(spark)
-    records = landed_records(payloads)
+    days = _captured_days(payloads)
     dead = payload_dead_letters(payloads).select(
         "capture_id", "account_id", "dataset", "response_shape", "captured_at", "reason", "body"
     )
-    write_dead_letters(dead, lake.dead_letters)
+    write_dead_letters(dead, lake.dead_letters, days)
     try:
+        landed = read_landed(spark, lake.bronze, days).select("capture_id", "record_index")
         (
-            records.select("dataset", "account_id", "ingested_date", "capture_id", "record")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dataset", "account_id", "ingested_date", "capture_id")
-            .text(lake.bronze)
+            landed_records(payloads)
+            .join(landed, ["capture_id", "record_index"], "left_anti")
+            .hint("rebalance", "dataset", "ingested_date")
+            .write.mode("append")
+            .options(**JSON_STAMPS)
+            .partitionBy("dataset", "ingested_date")
+            .json(lake.bronze)
         )
     except Exception:
-        write_dead_letters(payloads.withColumn("reason", F.lit("write_failed")), lake.dead_letters)
+        write_dead_letters(payloads.withColumn("reason", F.lit("write_failed")), lake.dead_letters, days)
         raise
-    return records
+    counts = {row["dataset"] or "total": row["records"] for row in ingest_counts(payloads).collect()}
+    for dataset, records in sorted(counts.items()):
+        log.info("landed %d records: %s", records, dataset)
+    return counts
 
 
-def write_dead_letters(dead: DataFrame, path: str) -> None:
-    """Save dead-lettered payloads as JSON under reason and capture folders.
+def write_dead_letters(dead: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Save payloads as JSON by reason and capture day, leaving out those already saved for that reason."""
+    spark = dead.sparkSession
+    dead = dead.withColumn("captured_date", F.to_date("captured_at"))
+    if days and path_exists(spark, path):
+        saved = spark.read.schema("capture_id long, reason string, captured_date date").json(path)
+        saved = saved.where(F.col("captured_date").between(F.lit(days[0]), F.lit(days[-1])))
+        dead = dead.join(saved.select("reason", "capture_id"), ["reason", "capture_id"], "left_anti")
+    dead.write.mode("append").options(**JSON_STAMPS).partitionBy("reason", "captured_date").json(path)
 
-    Dynamic partition overwrite makes a repeated landing replace its own
-    dead letters rather than add copies.
+
+def payloads_to_gold(spark: SparkSession, lake: Lakehouse, payloads: DataFrame, mapping: DataFrame) -> RunResult:
+    """Land payloads, load silver from the landed files of their days, and rebuild gold for those days.
+
+    A backfill: the jobs' marks stay as they are, and running it again changes nothing.
     """
-    (
-        dead.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("reason", "capture_id")
-        .json(path)
-    )
+    land_bronze(spark, lake, payloads)
+    days = _captured_days(payloads)
+    if not days or not load_silver(spark, lake, lake.bronze, days[0], days[-1]):
+        return RunResult(None, None, False)
+    return RunResult(days[0], days[-1], build_gold(spark, lake, read_silver(spark, lake), mapping, days[0], days[-1]))
 
 
 def ingest_counts(payloads: DataFrame) -> DataFrame:
@@ -434,6 +472,7 @@ __all__ = [
     "land_bronze",
     "landed_records",
     "load_silver",
+    "payloads_to_gold",
     "read_fact",
     "read_marks",
     "read_silver",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from holdlake.operators.daily import fact_positions_sql
 from holdlake.operators.dimensions import DIM_ASSET_SQL, DIM_DATE_SQL
-from holdlake.sources.bronze import CONFORM_SILVER_SQL
+from holdlake.sources.bronze import CONFORM_SILVER_SQL, conform_silver_sql
 from holdlake.sources.payloads import PAYLOAD_RECORDS_SQL
 
 
@@ -57,6 +57,13 @@ SELECT capture_id, account_id, dataset, record_index, ingested_timestamp, ingest
 FROM r
 """
 
+# The daily fact over the silver rows of all landed position records.
+_LANDED_POSITIONS_SQL = f"""
+SELECT CASE WHEN json_type(record) = 'OBJECT' THEN record END AS line, account_id, ingested_date AS folder_date
+FROM ({LAND_BRONZE_SQL}) WHERE dataset = 'positions' AND json_type(record) = 'OBJECT'
+"""
+PAYLOADS_TO_GOLD_SQL = fact_positions_sql(f"({conform_silver_sql(_LANDED_POSITIONS_SQL)})")
+
 # One incremental gold run per day from 2025-03-01 to 2025-05-31, starting
 # with no mark: the recursion carries the mark; each date's final value comes
 # from the last writing run covering it, which read from its first day - 1.

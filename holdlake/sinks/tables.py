@@ -99,6 +99,20 @@ def overwrite_partitions(
     )
 
 
+def overwrite_with_nothing(spark: SparkSession, path: str, days: list[dt.date], schema: StructType, partition_col: str = "ingested_date") -> None:
+    """Rewrite the partitions of rebuilt days that have no rows any more.
+
+    Dynamic overwrite replaces only the partitions it has rows for, so these
+    days would keep what an earlier run wrote.  Days without a partition are
+    left alone.
+    """
+    empty = spark.createDataFrame([], StructType([f for f in schema.fields if f.name != partition_col]))
+    for day in days:
+        partition = f"{path}/{partition_col}={day}"
+        if path_exists(spark, partition):
+            empty.coalesce(1).write.mode("overwrite").parquet(partition)
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned table in full."""
     df.write.mode("overwrite").parquet(path)

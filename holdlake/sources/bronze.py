@@ -1,13 +1,20 @@
 """Landed bronze lines: folder dating, scans and parsing to typed silver columns.
 
-Bronze is one JSON document per line inside files keyed by dataset, account
-and landing day, in either of two folder layouts::
+Bronze is one JSON document per line.  Files of earlier captures are keyed by
+dataset, account and landing day, in either of two folder layouts::
 
     bronze/<dataset>/<account>/YYYY/MM/DD/<file>
     bronze/<dataset>/account_id=<account>/ingested_date=YYYY-MM-DD/<file>
-A bronze frame has at least ``file_path`` and ``line`` (the shape produced by
-reading the text files with their ``_metadata.file_path``), plus an optional
+
+This library lands all accounts of a day together, with the account and the
+capture named beside each record::
+
+    bronze/dataset=<dataset>/ingested_date=YYYY-MM-DD/<file>
+
+A bronze frame has at least ``file_path`` and ``line``, plus an optional
 ``line_id``.  The folder, not the date embedded in a line, dates each line.
+Frames that already carry ``dataset``, ``account_id`` and ``folder_date`` are
+taken as they are.
 """
 
 from __future__ import annotations
@@ -27,44 +34,35 @@ from holdlake.functions.parsing import (
 from holdlake.functions.structs import flatten_structs
 from holdlake.schemas import BRONZE_POSITION_SCHEMA, MEASURES
 
-# A valid path below the bronze root, in either layout.  Files landed by this
-# library spell the dataset folder dataset=<name> and keep one capture_id=<id>
-# folder per capture below the day, as Spark's partitioned writer names them.
-_LAYOUT = (
-    r"^bronze/(?:dataset=)?[^/=]+/"
-    r"([0-9]+/[0-9]{4}/[0-9]{2}/[0-9]{2}|account_id=[0-9]+/ingested_date=[0-9]{4}-[0-9]{2}-[0-9]{2}(/capture_id=[0-9]+)?)"
-    r"/[^/]+$"
+# What follows the dataset folder in a valid path, in either layout.
+_LAYOUT = r"^[^/]+/([0-9]+/[0-9]{4}/[0-9]{2}/[0-9]{2}|account_id=[0-9]+/ingested_date=[0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
+
+LANDED_SCHEMA = (
+    "capture_id long, account_id long, record_index int, ingested_timestamp timestamp, record string, dataset string, ingested_date date"
 )
+# Keeps microseconds, which the default spelling may cut.
+JSON_STAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def folder_parts(file_path: Column, root: str = "bronze") -> Column:
-    """Struct (dataset, account_id, folder_date) parsed from a landed file path.
+    """Struct (dataset, account_id, folder_date) parsed from a landed file path below ``root``.
 
     All three are NULL when the path fits neither layout or names a date that
     does not exist.  One regular expression validates the layout; the parts
     are then read by position from the split path.
     """
-    rel = F.regexp_extract(file_path, rf"(?:^|/)({root}/.*)$", 1)
-    rel = F.regexp_replace(rel, rf"^{root}/", "bronze/")
-    parts = F.split(rel, "/")
-    keyed = F.get(parts, 2).startswith("account_id=")
-    dataset = F.regexp_replace(F.get(parts, 1), "^dataset=", "")
-    account = F.when(keyed, F.substring(F.get(parts, 2), 12, 2**31 - 1)).otherwise(F.get(parts, 2))
-    day_text = F.when(keyed, F.substring(F.get(parts, 3), 15, 10)).otherwise(
-        F.concat_ws("-", F.get(parts, 3), F.get(parts, 4), F.get(parts, 5))
+    below = F.when(file_path.startswith(f"{root}/"), F.substring(file_path, len(root) + 2, 2**31 - 1))
+    parts = F.split(below, "/")
+    keyed = F.get(parts, 1).startswith("account_id=")
+    account = F.when(keyed, F.substring(F.get(parts, 1), 12, 2**31 - 1)).otherwise(F.get(parts, 1))
+    day_text = F.when(keyed, F.substring(F.get(parts, 2), 15, 10)).otherwise(
+        F.concat_ws("-", F.get(parts, 2), F.get(parts, 3), F.get(parts, 4))
     )
     day = F.try_to_date(day_text, "yyyy-MM-dd")
     account_id = account.try_cast("long")
-    ok = rel.rlike(_LAYOUT) & day.isNotNull() & account_id.isNotNull()
-    return F.when(
-        ok,
-        F.struct(dataset.alias("dataset"), account_id.alias("account_id"), day.alias("folder_date")),
-    ).otherwise(
-        F.struct(
-            F.lit(None).cast("string").alias("dataset"),
-            F.lit(None).cast("long").alias("account_id"),
-            F.lit(None).cast("date").alias("folder_date"),
-        )
+    ok = below.rlike(_LAYOUT) & day.isNotNull() & account_id.isNotNull()
+    return F.struct(
+        F.when(ok, F.get(parts, 0)).alias("dataset"), F.when(ok, account_id).alias("account_id"), F.when(ok, day).alias("folder_date")
     )
 
 
@@ -76,7 +74,9 @@ def path_date(lines: DataFrame, root: str = "bronze") -> DataFrame:
 
 
 def with_folder(lines: DataFrame, root: str = "bronze") -> DataFrame:
-    """Add ``dataset``, ``account_id`` and ``folder_date`` columns from the path."""
+    """Add ``dataset``, ``account_id`` and ``folder_date`` columns from the path, unless they are there."""
+    if "folder_date" in lines.columns:
+        return lines
     return lines.withColumn("_folder", folder_parts(F.col("file_path"), root)).select(
         "*", "_folder.dataset", "_folder.account_id", "_folder.folder_date"
     ).drop("_folder")
@@ -86,6 +86,8 @@ def position_lines(
     lines: DataFrame, days: Iterable[dt.date] | None = None, root: str = "bronze"
 ) -> DataFrame:
     """Position lines dated by folder, optionally limited to the given days."""
+    if "folder_date" not in lines.columns:
+        lines = lines.where(F.col("file_path").startswith(f"{root}/positions/"))  # a filter that Parquet can use
     out = with_folder(lines, root).where(F.col("dataset") == "positions")
     if days is not None:
         out = out.where(F.col("folder_date").isin(list(days)))
@@ -198,31 +200,58 @@ def lenient_timestamps(lines: DataFrame, root: str = "bronze") -> DataFrame:
 def read_bronze_files(
     spark: SparkSession, bronze_root: str, dataset: str, days: Iterable[dt.date] | None = None
 ) -> DataFrame:
-    """Read landed text files into a bronze frame (``file_path``, ``line``).
+    """Read text files landed per account into a bronze frame (``file_path``, ``line``).
 
     With ``days``, only the folders of those days are listed, in both layouts;
     absent days are skipped.  The driver only resolves folder names; executors
-    read the files.
+    read the files.  Paths are given from ``bronze/`` on, wherever the root is.
     """
     base = f"{bronze_root.rstrip('/')}/{dataset}"
-    if days is None:
-        paths = [base]
-    else:
-        paths = []
-        for d in days:
-            for pattern in (f"{base}/*/{d:%Y/%m/%d}", f"{base}/account_id=*/ingested_date={d:%Y-%m-%d}"):
-                if _glob_has_match(spark, pattern):
-                    paths.append(pattern)
-    schema = "file_path string, line string"
+    patterns = [base] if days is None else [
+        pattern for d in days for pattern in (f"{base}/*/{d:%Y/%m/%d}", f"{base}/account_id=*/ingested_date={d:%Y-%m-%d}")
+    ]
+    paths = [pattern for pattern in patterns if _glob_has_match(spark, pattern)]
     if not paths:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "file_path string, line string")
     return (
         spark.read.option("recursiveFileLookup", "true")
         .text(paths)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+        .select(path_below(spark, bronze_root).alias("file_path"), F.col("value").alias("line"))
     )
 
 
+def path_below(spark: SparkSession, bronze_root: str) -> Column:
+    """The path of a row's file, starting with ``bronze/`` in place of ``bronze_root``."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(bronze_root).toUri().getRawPath().rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    return F.concat(F.lit("bronze/"), F.substring(path, F.locate(root, path) + len(root), F.length(path)))
+
+
+def read_landed(
+    spark: SparkSession, bronze_root: str, days: Iterable[dt.date] | None = None, dataset: str = "*"
+) -> DataFrame:
+    """Records landed by this library, one row per capture and record; only the folders of ``days`` are read."""
+    root = bronze_root.rstrip("/")
+    patterns = [f"{root}/dataset={dataset}" if days is None else f"{root}/dataset={dataset}/ingested_date={d}" for d in days or [None]]
+    paths = [pattern for pattern in patterns if _glob_has_match(spark, pattern)]
+    if not paths:
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return spark.read.schema(LANDED_SCHEMA).options(basePath=root, **JSON_STAMPS).json(paths)
+
+
+def run_lines(spark: SparkSession, bronze_root: str, days: list[dt.date]) -> DataFrame:
+    """Position lines of the given days from all layouts below ``bronze_root``, with their folder's parts."""
+    per_account = with_folder(read_bronze_files(spark, bronze_root, "positions", days))
+    landed = read_landed(spark, bronze_root, days, "positions").select(
+        F.lit("bronze/dataset=positions").alias("file_path"),
+        F.col("record").alias("line"),
+        "dataset",
+        "account_id",
+        F.col("ingested_date").alias("folder_date"),
+    )
+    return per_account.unionByName(landed)
+
+
 def _glob_has_match(spark: SparkSession, pattern: str) -> bool:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(pattern)
@@ -240,6 +269,8 @@ __all__ = [
     "path_date",
     "position_lines",
     "read_bronze_files",
+    "read_landed",
+    "run_lines",
     "with_folder",
 ]
 
@@ -313,7 +344,9 @@ SELECT line_id, {timestamp_sql('createdAt')} AS created_at, {timestamp_sql('inge
 FROM ({_OBJECT_LINES_SQL})
 """
 
-CONFORM_SILVER_SQL = f"""
+def conform_silver_sql(lines: str = _OBJECT_LINES_SQL) -> str:
+    """DuckDB rows of silver from a query that gives ``line``, ``account_id`` and ``folder_date``."""
+    return f"""
 SELECT account_id, json_extract_string(line, '$.instrument.name') AS name,
   json_extract_string(line, '$.instrument.ticker') AS ticker, json_extract_string(line, '$.instrument.isin') AS isin,
   {timestamp_sql('createdAt')} AS created_at, json_extract_string(line, '$.instrument.currency') AS asset_currency,
@@ -323,9 +356,12 @@ SELECT account_id, json_extract_string(line, '$.instrument.name') AS name,
   {number_sql('walletImpact.currentValue')} AS current_value, {number_sql('walletImpact.fxImpact')} AS fx_impact,
   {number_sql('walletImpact.totalCost')} AS total_cost, {number_sql('walletImpact.unrealizedProfitLoss')} AS unrealized_profit_loss,
   {timestamp_sql('ingested_timestamp')} AS ingested_timestamp, folder_date AS ingested_date
-FROM ({_OBJECT_LINES_SQL})
+FROM ({lines})
 """
 
+
+CONFORM_SILVER_SQL = conform_silver_sql()
+
 QUARANTINE_BAD_LINES_SQL = f"""
 SELECT b.line_id, b.file_path,
   CASE WHEN p.folder_date IS NULL THEN 'bad_path' ELSE 'not_json' END AS reason

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdlake.sources.bronze import path_below
+
 BATCH = "batch_id"
 
 
@@ -39,11 +41,11 @@ def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     )
 
 
-def bronze_file_stream(spark: SparkSession, bronze_dataset_root: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """Landed bronze text files as a stream of (file_path, line)."""
+def bronze_file_stream(spark: SparkSession, bronze_root: str, dataset: str = "positions", max_files_per_trigger: int = 100) -> DataFrame:
+    """Text files landed per account as a stream of (file_path, line)."""
     return (
         spark.readStream.option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .text(bronze_dataset_root)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+        .text(f"{bronze_root.rstrip('/')}/{dataset}")
+        .select(path_below(spark, bronze_root).alias("file_path"), F.col("value").alias("line"))
     )

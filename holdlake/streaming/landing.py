@@ -1,57 +1,30 @@
 """Landing fetched payloads as they arrive.
 
-Each micro-batch is landed exactly like a batch landing: stamped record lines
-in one folder per capture and dead letters keyed by reason and capture, both
-written with dynamic partition overwrite, so a replayed micro-batch replaces
-its own output.  The landed records with their lineage (capture and record
-position) are also kept per micro-batch, for auditing what was landed.
+Each micro-batch is landed like a batch landing.  That leaves out records and
+dead letters which are already there, so a micro-batch that Spark replays after
+a failure adds only what is missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from holdlake.plans.jobs import land_bronze
 from holdlake.session import prepare
 from holdlake.sinks.tables import Lakehouse
-from holdlake.streaming.common import write_batch
-
-RECORD_SCHEMA = (
-    "capture_id long, account_id long, record_index int, ingested_timestamp timestamp, record string, "
-    "batch_id long, dataset string, ingested_date date"
-)
-
-
-def landed_log(lake: Lakehouse) -> str:
-    return lake.path("landed_records")
 
 
 def start_landing(payloads: DataFrame, lake: Lakehouse, checkpoint: str):
-    spark = payloads.sparkSession
-    prepare(spark)
+    """Land what is available, batch by batch, then stop."""
+    spark = prepare(payloads.sparkSession)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            records = land_bronze(spark, lake, batch).select(
-                "capture_id", "account_id", "record_index", "ingested_timestamp", "record", "dataset", "ingested_date"
-            )
-            write_batch(records, landed_log(lake), batch_id, ("dataset", "ingested_date"), fmt="json")
+            land_bronze(spark, lake, batch)
         finally:
             batch.unpersist()
 
-    q = (
-        payloads.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    q = payloads.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
-
-
-def read_landed(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """Landed records, one row per (capture_id, record_index)."""
-    return spark.read.schema(RECORD_SCHEMA).json(landed_log(lake)).select(
-        "capture_id", "account_id", "dataset", "record_index", "ingested_timestamp", "ingested_date", "record"
-    )

@@ -125,18 +125,55 @@ def test_combined_refresh_extends_gold_by_one_day(spark, tables):
     assert marks == {"bronze_to_silver": D(2025, 4, 5), "silver_to_gold": D(2025, 4, 5)}
 
 
-def test_landing_writes_bronze_that_loads_into_silver(spark, sf0001):
-    from holdlake.sources.bronze import read_bronze_files
+def test_landing_again_adds_only_what_is_missing(spark, sf001):
+    from holdlake.plans.core import landed_rows
 
     lake = fresh_lake(spark, "test-landing")
-    payloads = read_table(spark, sf0001, "payloads")
-    landed = jobs.land_bronze(spark, lake, payloads)
+    payloads = read_table(spark, sf001, "payloads")
+    # A first landing of some captures, as if it had stopped midway.
+    jobs.land_bronze(spark, lake, payloads.where("capture_id % 3 = 0"))
+    counts = jobs.land_bronze(spark, lake, payloads)
     jobs.land_bronze(spark, lake, payloads)
-    n_positions = landed.where(F.col("dataset") == "positions").count()
-    lines = read_bronze_files(spark, lake.bronze, "dataset=positions")
-    assert lines.count() == n_positions
-    assert conform_silver(lines).where(F.col("account_id").isNull()).count() == 0
-    assert conform_silver(lines).count() == n_positions
+    landed = landed_rows(spark, lake)
+    assert landed.count() == counts["total"] == landed.select("capture_id", "record_index").distinct().count()
+    assert landed.where("dataset = 'positions'").count() == counts["positions"]
+    dead = spark.read.json(lake.dead_letters)
+    assert dead.count() == dead.select("capture_id").distinct().count() == jobs.payload_dead_letters(payloads).count() > 0
+    # Folders follow datasets and days, not captures.
+    folders = {f.rsplit("/", 1)[0] for f in landed.inputFiles()}
+    assert len(folders) == landed.select("dataset", "ingested_date").distinct().count()
+
+
+def test_silver_load_reads_only_the_runs_folders(spark, tmp_path):
+    from holdlake.sources.bronze import run_lines
+
+    # Made-up files below a folder whose own path contains bronze/, too.
+    root = tmp_path / "bronze" / "lake" / "bronze"
+    for day in ("2025/03/01", "2025/03/02"):
+        (root / "positions" / "7" / day).mkdir(parents=True)
+        (root / "positions" / "7" / day / "a.json").write_text('{"instrument": {"ticker": "A"}, "quantity": 1}\n')
+    files = run_lines(spark, str(root), [D(2025, 3, 2)]).inputFiles()
+    assert len(files) == 1 and "/2025/03/02/" in files[0]
+    lake = fresh_lake(spark, "test-folders")
+    assert jobs.load_silver(spark, lake, str(root), D(2025, 3, 2), D(2025, 3, 2))
+    assert [(r["account_id"], r["ingested_date"]) for r in jobs.read_silver(spark, lake).collect()] == [(7, D(2025, 3, 2))]
+
+
+def test_rebuilt_days_lose_rows_that_are_gone(spark, tables):
+    lake = fresh_lake(spark, "test-emptied")
+    silver, first, last = tables["positions"], D(2025, 4, 10), D(2025, 4, 12)
+    jobs.gold_backfill(spark, lake, silver, tables["asset_mapping"], first, last, last)
+    emptied = silver.where(F.col("ingested_date") != F.lit(D(2025, 4, 11)))
+    jobs.gold_backfill(spark, lake, emptied, tables["asset_mapping"], first, last, last)
+    days = {r["ingested_date"] for r in jobs.read_fact(spark, lake).select("ingested_date").distinct().collect()}
+    assert days == {first, last}
+    # Made-up lines: a day whose lines turn bad, then good again.
+    line = lambda text: spark.createDataFrame(
+        [("bronze/positions/7/2025/03/01/a.json", text), ("bronze/positions/7/2025/03/02/a.json", '{"quantity": 1}')], "file_path string, line string"
+    )
+    for text, good, bad in (('{"quantity": 1}', 2, 0), ("{", 1, 1), ('{"quantity": 1}', 2, 0)):
+        jobs.load_silver(spark, lake, line(text), D(2025, 3, 1), D(2025, 3, 2))
+        assert (jobs.read_silver(spark, lake).count(), spark.read.schema("line string, ingested_date date").parquet(lake.quarantine).count()) == (good, bad)
 
 
 def _block(path: str) -> None:

@@ -67,6 +67,7 @@ CASES = [
     ("silver_to_gold", core.silver_to_gold, oracles.SILVER_TO_GOLD_SQL, ["account_id", "ticker", "ingested_date"]),
     ("gold_backfill", core.gold_backfill, oracles.GOLD_BACKFILL_SQL, ["account_id", "ticker", "ingested_date"]),
     ("combined_refresh", core.combined_refresh, oracles.COMBINED_REFRESH_SQL, ["account_id", "ticker", "ingested_date"]),
+    ("payloads_to_gold", core.payloads_to_gold, oracles.PAYLOADS_TO_GOLD_SQL, ["account_id", "ticker", "ingested_date"]),
     ("daily_runs_replay", core.daily_runs_replay, oracles.DAILY_RUNS_REPLAY_SQL, ["account_id", "ticker", "ingested_date"]),
     ("balance_reconciliation_daily", analytics.balance_reconciliation_daily, accounts.BALANCE_RECONCILIATION_DAILY_SQL, ["account_id", "ingested_date"]),
     ("inferred_sales", analytics.inferred_sales, performance.INFERRED_SALES_SQL, ["account_id", "ticker", "ingested_date"]),

@@ -24,7 +24,7 @@ def test_bronze_file_stream_reads_lines_with_their_paths(spark, tmp_path):
         seen.extend(tuple(r) for r in conform_silver(batch).select("account_id", "ticker", "ingested_date").collect())
 
     q = (
-        bronze_file_stream(spark, str(root / "positions"))
+        bronze_file_stream(spark, str(root))
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", str(tmp_path / "checkpoint"))
         .trigger(availableNow=True)
