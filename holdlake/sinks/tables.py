@@ -126,7 +126,7 @@ def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> N
     writer.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table, or an empty frame of ``schema`` if it does not exist yet."""
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)

@@ -1,10 +1,10 @@
 """Five-minute ingestion error alarm over the run log as a stream.
 
-Lateness is bounded by a watermark: a period's state is dropped once the
-watermark passes its end, and rows older than the watermark are ignored.
-Repeated reports of one invocation are identical copies, so the per-period
-state is the set of (invocation, errors) pairs with errors, and its sum
-counts each invocation once.
+Lateness is bounded by a watermark.  Repeated reports of an invocation are
+identical copies and are dropped while they can still arrive.  A period is
+emitted once, when the watermark passes its end and no counted row can change
+its sum any more; the periods still open when a log ends follow with the first
+row that is later by more than the allowed lateness.
 """
 
 from __future__ import annotations
@@ -12,36 +12,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdlake.operators.errors import PERIOD
 from holdlake.session import prepare
-from holdlake.streaming.common import latest_per_key, write_batch
+from holdlake.sinks.tables import read_or_empty
+from holdlake.streaming.common import BATCH, write_batch
 
 ALLOWED_LATENESS = "6 hours"
-PERIOD = "5 minutes"
+ALERT_SCHEMA = f"window_start timestamp, window_end timestamp, errors long, {BATCH} long"
 
 
-def error_period_updates(run_log: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    failing = F.when(F.col("errors") > 0, F.struct("invocation_id", "errors"))
+def closed_error_periods(run_log: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """Error sums above zero of all periods that are complete."""
     return (
         run_log.withWatermark("ts", lateness)
+        .dropDuplicates(["invocation_id", "ts"])
         .groupBy(F.window("ts", PERIOD).alias("w"))
-        .agg(F.collect_set(failing).alias("failing"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            F.aggregate("failing", F.lit(0).cast("long"), lambda acc, x: acc + x["errors"]).alias("errors"),
-        )
+        .agg(F.sum(F.coalesce("errors", F.lit(0))).alias("errors"))
+        .where(F.col("errors") > 0)
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "errors")
     )
 
 
 def start_error_alerts(run_log: DataFrame, output: str, checkpoint: str, lateness: str = ALLOWED_LATENESS):
+    """Process what is available, then stop; a replayed micro-batch replaces its own alarms."""
     prepare(run_log.sparkSession)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("errors") > 0), output, batch_id)
+        write_batch(batch, output, batch_id)
 
     q = (
-        error_period_updates(run_log, lateness)
-        .writeStream.outputMode("update")
+        closed_error_periods(run_log, lateness)
+        .writeStream.outputMode("append")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -52,5 +53,5 @@ def start_error_alerts(run_log: DataFrame, output: str, checkpoint: str, latenes
 
 
 def read_error_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """One row per alarmed period with its final error sum."""
-    return latest_per_key(spark.read.parquet(output), ["window_start"]).select("window_start", "window_end", "errors")
+    """All alarms so far, one row per period; none if the log had no errors."""
+    return read_or_empty(spark, output, ALERT_SCHEMA).drop(BATCH)

@@ -32,13 +32,9 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     return updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH)
 
 
-def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files arriving in ``path`` as a stream, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
+def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet files arriving in ``path`` as a stream; a micro-batch takes all that have arrived."""
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def bronze_file_stream(spark: SparkSession, bronze_root: str, dataset: str = "positions", max_files_per_trigger: int = 100) -> DataFrame:

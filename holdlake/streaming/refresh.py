@@ -50,7 +50,7 @@ def refresh_days(spark: SparkSession, lake: Lakehouse, mapping: DataFrame, touch
     run_rows = rows.where(F.col("ingested_date").isin(targets))
     write_dimensions(spark, lake, run_rows, mapping, min(targets), max(targets))
     overwrite_partitions(fact, lake.fact)
-    register_table(spark, lake.name("fact_positions"), lake.fact, partitioned=True)
+    register_table(spark, lake.name("fact_positions"), lake.fact, partitioned=True, days=targets)
 
 
 def start_refresh(lines: DataFrame, lake: Lakehouse, mapping: DataFrame, checkpoint: str):

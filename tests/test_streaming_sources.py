@@ -46,3 +46,25 @@ def test_split_by_contract(spark):
     valid, rejected = split_by_contract(contract_check(lines))
     assert [r["line_id"] for r in valid.collect()] == [1]
     assert [r["line_id"] for r in rejected.collect()] == [2]
+
+
+def test_error_alarm_emits_each_period_once(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from holdlake.streaming.alerts import read_error_alerts, start_error_alerts
+    from holdlake.streaming.common import table_stream
+
+    schema = "invocation_id long, ts timestamp, errors long"
+    at = lambda minutes: datetime(2025, 3, 1, 12) + timedelta(minutes=minutes)
+    # Made-up reports: one period spread over three arrivals, with a repeated row, then a much later row.
+    arrivals = [[(1, at(0), 1), (2, at(1), None)], [(1, at(0), 1), (3, at(2), 2)], [(4, at(4), 1), (5, at(7), 0)], [(6, at(3000), 0)]]
+
+    def run(name, rows_of):
+        feed, out = str(tmp_path / name / "feed"), str(tmp_path / name / "alerts")
+        for rows in rows_of:
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(feed)
+            start_error_alerts(table_stream(spark, feed, schema), out, str(tmp_path / name / "checkpoint"))
+        return [(r["window_start"], r["window_end"], r["errors"]) for r in read_error_alerts(spark, out).collect()]
+
+    assert run("errors", arrivals) == [(at(0), at(5), 4)]
+    assert run("healthy", [[(1, at(0), 0)], [(2, at(3000), None)]]) == []
