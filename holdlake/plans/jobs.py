@@ -27,7 +27,7 @@ from holdlake.operators.dimensions import (
     placeholder_assets,
 )
 from holdlake.operators.marks import incremental_days, mark_of, mark_rows
-from holdlake.schemas import BRONZE_POSITION_SCHEMA, DIM_DATE_SCHEMA, FACT_SCHEMA, MARKS_SCHEMA
+from holdlake.schemas import BRONZE_POSITION_SCHEMA, DIM_DATE_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, MARKS_SCHEMA
 from holdlake.session import prepare
 from holdlake.sinks.tables import (
     Lakehouse,
@@ -322,6 +322,39 @@ def gold_backfill(
     return RunResult(start, end, build_gold(spark, lake, silver, mapping, start, end))
 
 
+def repair_late_days(spark: SparkSession, lake: Lakehouse, silver: DataFrame) -> DataFrame:
+    """Rebuild the fact days that no longer match silver, and report what changed.
+
+    Returns ``ingested_date``, ``rows_added`` and ``rows_changed`` for every
+    rewritten day.  Late snapshots also change later days whose previous close
+    they are.  Marks stay as they are, and a second run finds nothing to do.
+    """
+    prepare(spark)
+    keys = ["ingested_date", "account_id", "ticker"]
+    measures = [name for name in FACT_COLUMNS if name not in keys]
+    fresh = fact_positions(silver)
+    side = lambda fact, name: fact.select(*keys, F.struct(*measures).alias(name))
+    both = side(fresh, "new").join(side(read_or_empty(spark, lake.fact, FACT_SCHEMA), "old"), keys, "full")
+    new, old = F.col("new"), F.col("old")
+    days = both.groupBy("ingested_date").agg(
+        F.count_if(old.isNull()).alias("rows_added"),
+        F.count_if(new.isNotNull() & old.isNotNull() & ~new.eqNullSafe(old)).alias("rows_changed"),
+        F.count_if(new.isNull()).alias("gone"),
+        F.count("new").alias("left"),
+    )
+    # One row per stale day reaches the driver.
+    stale = days.where("rows_added + rows_changed + gone > 0").collect()
+    if stale:
+        dates = [day["ingested_date"] for day in stale]
+        rows = fresh.where(F.col("ingested_date").isin(dates))
+        known_fact_tickers(spark, lake, rows)
+        overwrite_partitions(rows, lake.fact, order=("ticker", "account_id"))
+        overwrite_with_nothing(spark, lake.fact, [day["ingested_date"] for day in stale if not day["left"]], FACT_SCHEMA)
+        register_table(spark, lake.name("fact_positions"), lake.fact, partitioned=True, days=dates)
+    report = [(day["ingested_date"], day["rows_added"], day["rows_changed"]) for day in stale]
+    return spark.createDataFrame(report, "ingested_date date, rows_added long, rows_changed long")
+
+
 def combined_refresh(
     spark: SparkSession, lake: Lakehouse, lines: DataFrame | str, mapping: DataFrame, today: dt.date
 ) -> RunResult:
@@ -476,6 +509,7 @@ __all__ = [
     "read_fact",
     "read_marks",
     "read_silver",
+    "repair_late_days",
     "replay_daily_runs",
     "replay_schedule",
     "seed_marks",

@@ -101,6 +101,9 @@ def parsed_positions(lines: DataFrame) -> DataFrame:
     )
 
 
+# A member name of an object and the bare number after it.
+_NUMBER_MEMBER = r'([{,]\s*"(?:[^"\\]|\\.)*+"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
 _LEAVES = [
     ("instrument_ticker", "instrument.ticker"),
     ("instrument_name", "instrument.name"),
@@ -122,8 +125,14 @@ _LEAVES = [
 
 
 def bronze_scan(lines: DataFrame, days: Iterable[dt.date], root: str = "bronze") -> DataFrame:
-    """Position lines of the given days with every leaf as text, one row per line."""
-    parsed = parsed_positions(position_lines(lines, days, root))
+    """Position lines of the given days with every leaf as text, one row per line.
+
+    Numbers keep their spelling (``1.50``, ``1e3``); they are quoted before
+    parsing, as the parser would rewrite them.
+    """
+    objects = position_lines(lines, days, root).where(is_json_object(F.col("line")))
+    quoted = F.regexp_replace("line", _NUMBER_MEMBER, '$1"$2"')
+    parsed = objects.withColumn("j", F.from_json(quoted, BRONZE_POSITION_SCHEMA))
     flat = flatten_structs(parsed.select("line_id", "folder_date", "j.*"), keep=["line_id", "folder_date"])
     return flat.select("line_id", "folder_date", *[name for name, _ in _LEAVES])
 

@@ -176,6 +176,21 @@ def test_rebuilt_days_lose_rows_that_are_gone(spark, tables):
         assert (jobs.read_silver(spark, lake).count(), spark.read.schema("line string, ingested_date date").parquet(lake.quarantine).count()) == (good, bad)
 
 
+def test_late_rows_rebuild_only_the_days_they_change(spark, tables):
+    lake = fresh_lake(spark, "test-late")
+    silver = tables["positions"].where(F.col("ingested_date").between(F.lit(D(2025, 4, 7)), F.lit(D(2025, 4, 11))))
+    on_time = silver.where(F.col("ingested_date") != F.lit(D(2025, 4, 9)))
+    jobs.repair_late_days(spark, lake, on_time)
+    before = {f for f in spark.read.parquet(lake.fact).inputFiles()}
+    repaired = {r["ingested_date"]: r for r in jobs.repair_late_days(spark, lake, silver).collect()}
+    assert D(2025, 4, 9) in repaired and repaired[D(2025, 4, 9)]["rows_changed"] == 0
+    assert min(repaired) == D(2025, 4, 9) and all(r["rows_added"] == 0 for day, r in repaired.items() if day > D(2025, 4, 9))
+    kept = before & set(spark.read.parquet(lake.fact).inputFiles())
+    assert all(f"ingested_date={day}" not in f for f in kept for day in repaired) and any("2025-04-07" in f for f in kept)
+    assert _rows(jobs.read_fact(spark, lake)) == _rows(fact_positions(silver))
+    assert jobs.repair_late_days(spark, lake, silver).count() == 0
+
+
 def _block(path: str) -> None:
     """Put a regular file where a job expects to create a folder, so its write fails."""
     import os

@@ -44,3 +44,33 @@ def test_registering_never_replaces_a_table(spark):
     spark.range(4).write.mode("append").parquet(f"{folder}/one")
     register_table(spark, name, f"{folder}/one")
     assert spark.table(name).count() == 7
+
+
+def test_scanned_numbers_keep_their_spelling(spark):
+    from datetime import date
+
+    from holdlake.sources.bronze import bronze_scan
+
+    # A made-up line with unusual numbers, and text that looks like a member.
+    line = r'{"quantity": 1.50, "currentPrice":1e3,"instrument":{"ticker":"A, \"x\": 5","name":"{7"},"walletImpact":{"totalCost":-0.0,"fxImpact":null}}'
+    rows = spark.createDataFrame([(1, "bronze/positions/7/2025/03/01/a.json", line)], "line_id long, file_path string, line string")
+    row = bronze_scan(rows, [date(2025, 3, 1)]).first()
+    assert (row["quantity"], row["currentPrice"], row["walletImpact_totalCost"], row["walletImpact_fxImpact"]) == ("1.50", "1e3", "-0.0", None)
+    assert (row["instrument_ticker"], row["instrument_name"]) == ('A, "x": 5', "{7")
+
+
+def test_paths_count_only_below_the_root(spark):
+    from holdlake.sources.bronze import path_date
+
+    # Made-up paths: both layouts, another root, a day that does not exist, and a missing file name.
+    paths = [
+        "bronze/positions/7/2025/03/01/a.json",
+        "bronze/account/account_id=8/ingested_date=2025-03-02/a.json",
+        "old/bronze/positions/7/2025/03/01/a.json",
+        "bronze/positions/7/2025/02/30/a.json",
+        "bronze/positions/7/2025/03/01",
+    ]
+    rows = path_date(spark.createDataFrame(list(enumerate(paths)), "line_id long, file_path string")).orderBy("line_id").collect()
+    assert [(r["dataset"], r["account_id"], str(r["folder_date"])) for r in rows] == [
+        ("positions", 7, "2025-03-01"), ("account", 8, "2025-03-02"), *[(None, None, "None")] * 3
+    ]
