@@ -52,5 +52,11 @@ def single_json(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object, with nothing but white space around it."""
-    return F.coalesce(F.try_variant_get(single_json(text), "$", "map<string,variant>").isNotNull(), F.lit(False))
+    """True when the text is one JSON object, with nothing but white space around it.
+
+    The text is parsed as the first element of an array whose second and last
+    must be a marker, which is cheaper than taking the object's members apart.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    rest = F.concat_ws(" ", F.try_variant_get(whole, "$[1]", "string"), F.coalesce(F.try_variant_get(whole, "$[2]", "string"), F.lit("-")))
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (rest == "#end -"), F.lit(False))

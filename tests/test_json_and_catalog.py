@@ -16,6 +16,8 @@ LINES = {
     '{"a":1}{"b":2}': False,
     '{"a":1} x}': False,
     '{"a":1},"b":{}': False,
+    '{"a":1},{"b":2}': False,
+    '{"a":1},2': False,
     "{'a':1}": False,
     '{"a":1': False,
     "[1]": False,
