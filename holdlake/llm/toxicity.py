@@ -97,7 +97,8 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, usable: Column, rows: in
 def fit_lexicon(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
     """Learn terms from at most ``sample_rows`` labelled documents.
 
-    Candidates are whole words and beginnings of words.  Those that toxic
+    Candidates are whole words, and beginnings of words where a document
+    repeats them, as any text may hold one by chance.  Those that toxic
     documents hold more often than chance explains become terms, the most
     telling ones first; no term is the beginning of another.  The weight of a
     term is the logarithm of how much more frequent it is in toxic text.
@@ -120,7 +121,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, usable: Column | None = None
                     for size in range(low, min(high, len(word)) + 1):
                         terms[f" {word[:size]}"] += n
                 terms[""] = words.total()
-                docs_with[toxic].update(terms.keys())
+                docs_with[toxic].update(term for term, n in terms.items() if n > 1 or term.endswith(" ") or not term)
                 times[toxic].update(terms)
             names = list(times[0].keys() | times[1].keys())
             return {"term": names} | {
