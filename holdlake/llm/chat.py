@@ -92,7 +92,7 @@ def transcript_digests(formatted: DataFrame) -> DataFrame:
     """
     turns = F.filter(F.split("transcript", "</s>"), lambda t: t != "")
     role = lambda t: F.substring_index(F.substring(t, 3, 2**31 - 1), "|>", 1)
-    text = lambda t: F.substring(t, F.locate("|>", t) + 2, F.lit(2**31 - 1))
+    text = lambda t: F.substring(t, F.locate("|>", t, 3) + 2, F.lit(2**31 - 1))
     line = lambda t: F.concat(unescape_controls(role(t)), F.lit("\n"), unescape_controls(text(t)), F.lit("\n"))
     reply = lambda e: unescape_controls(_between(F.col("transcript"), e["reply_start"], e["reply_end"]))
     return formatted.select(
