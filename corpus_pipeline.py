@@ -10,7 +10,8 @@ same columns.  Stages drop or change documents as follows.
 - secrets: masks passwords, keys and random strings; drops nothing.
 - packing: tokenises the rest and packs it into sequences.
 
-Rows that repeat a ``doc_id`` stay or go together.  Further columns of the
+Rows that repeat a ``doc_id`` stay or go together; rows without one are never
+dropped as copies.  Further columns of the
 input are passed on as they are.
 """
 

@@ -23,7 +23,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     texts the row with the largest ``doc_id`` stays.  Returns ``doc_id``,
     ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` for each input
     row; a null text counts as empty, and a repeated ``doc_id`` counts as
-    often as it occurs.
+    often as it occurs.  A row without ``doc_id`` stays only if no equal text
+    has one.
 
     Rows are range-partitioned by the opening of their text, its length and
     ``doc_id`` modulo ``PARTS``.  The last one splits a text that very many
@@ -58,7 +59,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         "doc_id",
         "keep_id",
         "group_size",
-        ((F.col("doc_id") == F.col("keep_id")) & (F.col("place") == 1)).alias("kept"),
+        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("place") == 1)).alias("kept"),
         "text_sha256",
     )
 
