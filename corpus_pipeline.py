@@ -11,8 +11,7 @@ same columns.  Stages drop or change documents as follows.
 - packing: tokenises the rest and packs it into sequences.
 
 Rows that repeat a ``doc_id`` stay or go together; rows without one are never
-dropped as copies.  Further columns of the
-input are passed on as they are.
+dropped as copies.  Further columns of the input are passed on as they are.
 """
 
 from __future__ import annotations
