@@ -7,7 +7,7 @@ texts then lie next to each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdlake.llm.common import LOWER, UPPER, lower_ascii, materialize
@@ -16,6 +16,11 @@ OPENING_CHARS = 64
 PARTS = 32
 
 
+def text_digest(text: Column) -> Column:
+    """The ``text_sha256`` that ``exact_copies`` gives for a text."""
+    return F.sha2(lower_ascii(F.coalesce(text, F.lit(""))), 256)
+
+
 def exact_copies(docs: DataFrame) -> DataFrame:
     """Which document stays for every document.
 

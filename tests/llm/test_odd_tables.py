@@ -50,5 +50,19 @@ def test_vectors_without_ids_stay(spark):
 def test_stages_keep_odd_rows(spark, odd_rows, odd, name, stage):
     # Null and empty texts are equal, and of equal texts the largest id stays.
     expected = {1, 3, 4, None} if name == "exact_copies" else {1, 2, 3, 4, None}
-    assert {row["doc_id"] for row in stage(spark, odd_rows, odd).collect()} == expected
+    found = [row["doc_id"] for row in stage(spark, odd_rows, odd).collect()]
+    assert set(found) == expected
+    assert len(found) == {"exact_copies": 4, "near_copies": 6}.get(name, 7)
     assert stage(spark, odd_rows.limit(0), odd).collect() == []
+
+
+def test_copies_are_dropped_row_by_row(spark, odd):
+    """A made-up table loaded twice, with ids that are missing or stand for two texts."""
+    long = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, "a"), (1, "b"), (2, "A"), (None, "c"), (None, long), (7, f"{long} end"), (7, f"{long} stop")]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    stages = dict(corpus_pipeline.STAGES)
+    exact = stages["exact_copies"](spark, docs, odd)
+    assert sorted(map(tuple, exact.collect()), key=repr) == sorted(rows[1:], key=repr)
+    left = [tuple(row) for row in stages["near_copies"](spark, exact, odd).collect()]
+    assert len(left) == 4 and {row[0] for row in left if len(row[1]) > 1} == {7}
