@@ -3,7 +3,8 @@
 One automaton holds the words of all licence templates.  Each document is read
 through it once, which gives for every word the longest run of words ending
 there that also stands in some template.  Long runs of one template are chained
-over small gaps, so notices with changed or missing words are still found.
+over small gaps, so notices with changed or missing words are still found.  The
+words that tell a licence from its relatives must be there unchanged.
 """
 
 from __future__ import annotations
@@ -22,7 +23,14 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Notices as they are commonly put in files, with the label of each licence.
+BSD_CLAUSES = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
+# Notices as they are commonly put in files: the licence's label, the text, and the runs of words that tell it from other licences.
 TEMPLATES = [
     ("mit", "Released under the MIT License."),
     (
@@ -31,27 +39,65 @@ TEMPLATES = [
         "documentation files, to deal in the Software without restriction, including without limitation the rights to use, "
         "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    ("apache-2", "Licensed under the Apache License, Version 2.0."),
+    ("apache-2", "Licensed under the Apache License, Version 2.0.", "Apache License, Version 2"),
     (
         "apache-2",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the "
         "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License, Version 2",
     ),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
+    ("gpl-3", "This work is licensed under the GNU General Public License, version 3.", "GNU General Public License", "version 3"),
     (
         "gpl-3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+        "GNU General Public License",
+        "version 3",
+    ),
+    ("gpl-3", "Licensed under the GNU General Public License v3", "GNU General Public License v3"),
+    ("gpl-2", "This work is licensed under the GNU General Public License, version 2.", "GNU General Public License", "version 2"),
+    (
+        "gpl-2",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 2 of the License, or any later version.",
+        "GNU General Public License",
+        "version 2",
+    ),
+    (
+        "gpl-2",
+        "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+        "GNU General Public License version 2",
+    ),
+    ("gpl-2", "Licensed under the GNU General Public License v2", "GNU General Public License v2"),
+    ("lgpl-3", "This work is licensed under the GNU Lesser General Public License, version 3.", "Lesser General Public License", "version 3"),
+    (
+        "lgpl-3",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+        "Lesser General Public License",
+        "version 3",
+    ),
+    ("lgpl-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1.", "Lesser General Public License", "version 2.1"),
+    (
+        "lgpl-2.1",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 2.1 of the License, or any later version.",
+        "Lesser General Public License",
+        "version 2.1",
     ),
     (
         "bsd-3",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: Redistributions of source code must retain the above copyright notice",
+        f"{BSD_CLAUSES} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+        "may be used to endorse or promote products",
     ),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("bsd-2", f"{BSD_CLAUSES} This software is provided by the copyright holders", "with the distribution. This software is provided"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "v. 2"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0.", "BY-NC 4"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0.", "BY-SA 4"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Attribution-NonCommercial 4"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "Attribution-ShareAlike 4"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "Attribution 4"),
 ]
 
 MIN_RUN = 3
@@ -136,10 +182,17 @@ class SuffixAutomaton:
             yield end, state, length
 
 
+def _place(run: list[bytes], words: list[bytes]) -> tuple[int, int]:
+    start = next(i for i in range(len(words)) if words[i : i + len(run)] == run)
+    return start, start + len(run)
+
+
 class LicenseScanner:
-    def __init__(self, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES):
+    def __init__(self, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, ...]] = TEMPLATES):
         self.phrases = [(words_of(phrase), label) for phrase, label in phrases.items()]
-        self.templates = [(label, words_of(text)) for label, text in templates]
+        self.templates = [(label, words_of(text)) for label, text, *_ in templates]
+        # For each template, where its telling runs of words start and end.
+        self.telling = [[_place(words_of(run), words_of(text)) for run in telling] for _, text, *telling in templates]
         sequences = [words for words, _ in self.phrases] + [words for _, words in self.templates]
         self.automaton = SuffixAutomaton(sequences)
 
@@ -167,9 +220,10 @@ class LicenseScanner:
         n_phrases = len(self.phrases)
 
         def close(number: int) -> None:
-            start, end, _, covered = chains.pop(number)
+            start, end, _, covered, runs = chains.pop(number)
             label, words = self.templates[number - n_phrases]
-            if covered >= MIN_COVERAGE * len(words):
+            told = all(any(low <= first and beyond <= high for low, high in runs) for first, beyond in self.telling[number - n_phrases])
+            if told and covered >= MIN_COVERAGE * len(words):
                 found.append((label, start, end, min(1.0, covered / len(words))))
 
         for end, state, length in longest:
@@ -181,16 +235,16 @@ class LicenseScanner:
                     later = [x for x in ends if x > chain[2] and x - chain[2] <= length + MAX_GAP]
                     if later and end - chain[1] <= length + MAX_GAP:
                         new = min(length, min(later) - chain[2], end - chain[1])
-                        chains[number] = (chain[0], end, min(later), chain[3] + new)
+                        chains[number] = (chain[0], end, min(later), chain[3] + new, [*chain[4], (min(later) - length, min(later))])
                         continue
                     close(number)
-                chains[number] = (start, end, min(ends), length)
+                chains[number] = (start, end, min(ends), length, [(min(ends) - length, min(ends))])
         for number in list(chains):
             close(number)
         return sorted(found, key=lambda x: (x[1], x[2], x[0]))
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """Licences named in every document.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of the ``phrases``),
