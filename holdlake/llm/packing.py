@@ -22,6 +22,7 @@ from holdlake.llm.common import map_batches, materialize
 CAPACITY = 2048
 SALTS = 64
 MEMO_ENTRIES = 500_000
+TEXT_END = "<|endoftext|>"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -30,8 +31,8 @@ def word_encoder(vocabulary: str):
 
     ``vocabulary`` is a byte-level BPE tokenizer.json.  Tokens never span the
     start of a space-separated word, so each distinct word is encoded once and
-    looked up after that.  Runs of spaces are the exception; such texts are
-    encoded whole.
+    looked up after that.  Texts with runs of spaces or with ``TEXT_END``, which
+    has an id of its own, are the exception; they are encoded whole.
     """
     import json
 
@@ -39,19 +40,22 @@ def word_encoder(vocabulary: str):
     import tiktoken
 
     with open(vocabulary, encoding="utf-8") as file:
-        tokens = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    tokens = content["model"]["vocab"]
+    special = {token["content"]: token["id"] for token in content["added_tokens"] if token["content"] == TEXT_END}
     # The vocabulary spells bytes as printable characters: those that are printable stand for themselves, the others follow from 256 on.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in tokens.items() if all(c in byte_of for c in token) and token != "<|endoftext|>"}
-    encode = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in tokens.items() if all(c in byte_of for c in token) and token not in special}
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     memo: dict[str, bytes] = {}
 
     def ids(text: str) -> bytes:
-        return np.array(encode(text), dtype="<u4").tobytes()
+        found = encoding.encode(text, allowed_special="all") if TEXT_END in text else encoding.encode_ordinary(text)
+        return np.array(found, dtype="<u4").tobytes()
 
     def encode_text(text: str) -> bytes:
-        if "  " in text:
+        if "  " in text or TEXT_END in text:
             return ids(text)
         first, *words = text.split(" ")
         out = [ids(first)]
