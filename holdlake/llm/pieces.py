@@ -26,6 +26,8 @@ UNKNOWN_PENALTY = 10.0
 # A score this low marks a piece to use only where nothing else fits.
 UNUSED = -1e8
 MEMO_ENTRIES = 500_000
+# A word with the spaces before it, or the spaces at the end.
+SPACED_WORD = regex.compile(r" *+[^ ]+| ++")
 SAME_KIND = regex.compile(r"[\p{L}\p{M}]+|[^\p{L}\p{M}]+")
 
 
@@ -38,6 +40,7 @@ class PieceVocabulary:
         self.processor = SentencePieceProcessor(model_file=model)
         size = self.processor.get_piece_size()
         self.pieces: dict[str, tuple[int, float]] = {}
+        self.space_runs: dict[str, int] = {}
         self.byte_ids = [0] * 256
         self.bytes_of = [b""] * size
         for i in range(size):
@@ -47,8 +50,10 @@ class PieceVocabulary:
                 self.bytes_of[i] = bytes([int(piece[3:5], 16)])
             elif not self.processor.is_control(i) and not self.processor.is_unknown(i):
                 self.bytes_of[i] = piece.replace(SPACE, " ").encode()
-                # A space always starts a word, so pieces never reach over one.
-                if score > UNUSED and SPACE not in piece[1:]:
+                # Other pieces never reach over a space, as it always starts a word.
+                if len(piece) > 1 and not piece.strip(SPACE):
+                    self.space_runs[piece] = i
+                elif score > UNUSED and SPACE not in piece[1:]:
                     self.pieces[piece] = (i, score)
         self.unknown_score = min(score for _, score in self.pieces.values()) - UNKNOWN_PENALTY
         self.pieces.setdefault(SPACE, (self.processor.piece_to_id(SPACE), self.unknown_score))
@@ -58,13 +63,18 @@ class PieceVocabulary:
 
 
 def best_segmentation(vocabulary: PieceVocabulary):
-    """A function from a word to its token ids and score; the word's leading space is a ``SPACE``."""
+    """A function from a word to its token ids and score; each space before the word is a ``SPACE``.
+
+    A run of spaces that is a piece scores as one space does.
+    """
     automaton = ahocorasick.Automaton()
-    for piece, (i, score) in vocabulary.pieces.items():
+    space_score = vocabulary.pieces[SPACE][1]
+    pieces = vocabulary.pieces | {run: (i, space_score) for run, i in vocabulary.space_runs.items()}
+    for piece, (i, score) in pieces.items():
         automaton.add_word(piece, (len(piece) - 1, score, i))
     automaton.make_automaton()
     characters, unknown, inf = vocabulary.characters, vocabulary.unknown_score, math.inf
-    sizes = {i: len(piece) for piece, (i, _) in vocabulary.pieces.items()}
+    sizes = {i: len(piece) for piece, (i, _) in pieces.items()}
 
     def segment(word: str) -> tuple[list[int], float]:
         best, last = [0.0] + [-inf] * len(word), [-1] * (len(word) + 1)
@@ -115,19 +125,23 @@ def text_encoder(vocabulary: PieceVocabulary):
         return found
 
     def ids_of(word: str) -> bytes:
+        bare = word.lstrip(" ")
+        spaces = SPACE * (len(word) - len(bare) + 1)
         # The sign for a space may stand in the text itself; there it is written as bytes.
-        first, *rest = word.split(SPACE)
+        first, *rest = bare.split(SPACE)
         if not vocabulary.parted:
-            return part_ids(SPACE + first) + b"".join(literal + part_ids(part) for part in rest)
+            return part_ids(spaces + first) + b"".join(literal + part_ids(part) for part in rest)
         head, *tail = SAME_KIND.findall(first) or [""]
-        out = part_ids(SPACE + head) + b"".join(map(part_ids, tail))
+        out = part_ids(spaces + head) + b"".join(map(part_ids, tail))
         return out + b"".join(literal + b"".join(map(part_ids, SAME_KIND.findall(part))) for part in rest)
 
     def encode(text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, dtype=np.int32)
         out = []
-        for word in text.split(" "):
+        # Encoding puts a space before the text, and the last space before a word is left out here.
+        words = [x[1:] for x in SPACED_WORD.findall(f" {text}")] if "  " in text or text[0] == " " else text.split(" ")
+        for word in words:
             found = memo.get(word)
             if found is None:
                 if len(memo) >= MEMO_ENTRIES:
