@@ -2,8 +2,8 @@
 
 The plan depends only on how many pieces there are of each length, a table of
 at most ``capacity`` rows however large the corpus is.  Combinations of two,
-three and four lengths that fill a sequence exactly are found by looking up
-the missing length in an index of single, pair and triple sums; each is used as
+three and four lengths that fill a sequence exactly are found by going through
+all but the last length and looking up the one that is missing; each is used as
 often as its pieces last.  What is left goes where it fits best.
 """
 
@@ -134,9 +134,12 @@ def plan_sequences(available: dict[int, int], capacity: int = CAPACITY) -> list[
     return plan + _best_fit(left, capacity)
 
 
-def _sums(left: dict[int, int], target: int, parts: int):
-    """Combinations of ``parts`` available lengths that add up to ``target``, largest first."""
-    for first in sorted((x for x in left if x < target), reverse=True):
+def _sums(left: dict[int, int], target: int, parts: int, largest: float = float("inf")):
+    """Combinations of ``parts`` available lengths up to ``largest`` that add up to ``target``, largest first.
+
+    ``left`` may lose lengths between two combinations.
+    """
+    for first in sorted((x for x in left if x < target and x <= largest), reverse=True):
         if first * parts < target:
             return
         if first not in left:
@@ -145,10 +148,10 @@ def _sums(left: dict[int, int], target: int, parts: int):
             if target - first in left and target - first <= first:
                 yield first, target - first
         else:
-            # One hit per first length keeps the search within the square of the number of lengths.
-            for pair in _sums({x: n for x, n in left.items() if x <= first}, target - first, 2):
-                yield first, *pair
-                break
+            for rest in _sums(left, target - first, parts - 1, first):
+                yield first, *rest
+                if first not in left:
+                    break
 
 
 def _best_fit(left: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
