@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdlake.session import new_run_dir
@@ -37,6 +37,27 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def group_key(column: Column) -> Column:
+    """A string that is never null and keeps the order of the values, null first."""
+    return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit(""))
+
+
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Adds ``place``, the position from 0 in the row's group in the given order, and ``group_rows``, its size.
+
+    Rows are sorted in ranges, so one group may fill many tasks; only the row
+    counts of each group in each range are summed up afterwards.  ``group``
+    must hold no nulls, and ``order`` should tell all rows apart.
+    """
+    laid = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    laid = materialize(laid.select("*", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("at")), "numbered")
+    runs = laid.groupBy(group, "range").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    whole = Window.partitionBy(group)
+    before = F.coalesce(F.sum("n").over(whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = runs.select(group, "range", (before - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("group_rows"))
+    return laid.join(starts, [group, "range"]).withColumn("place", F.col("at") + F.col("shift")).drop("range", "at", "shift")
+
+
 def map_batches(df: DataFrame, schema: str, start: Callable[[], Callable[[dict[str, list]], dict[str, list]]]) -> DataFrame:
     """Run a Python function over column lists, one Arrow batch at a time.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdlake.llm import content_sort, lattice, licenses, packing, pieces, secrets, shingle_join, toxicity, vectors
+from holdlake.llm import content_sort, lattice, licenses, mixing, packing, pieces, secrets, shingle_join, toxicity, vectors
 from holdlake.llm.common import table
 
 
@@ -61,3 +61,10 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which of all equal documents stays."""
     return content_sort.exact_copies(table(spark, sf_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix of all sources, half as large again as the table, takes from every document."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, [5, 2, 1]))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
