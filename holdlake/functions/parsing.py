@@ -39,24 +39,34 @@ def lenient_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
+def _with_digest(text: Column) -> tuple[Column, Column]:
+    """The text as the first element of an array whose second is the text's hash, and whether it stands there.
+
+    Parsers stop after the first value.  Only a text that is exactly one JSON
+    value has its own hash right after it.
+    """
+    digest = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]")))
+    return whole, digest
+
+
 def single_json(text: Column) -> Column:
     """The text as a VARIANT if it is exactly one JSON value, else NULL.
 
-    Parsers stop after the first value, so the text is parsed as a member of
-    an object that must close properly after it.  Sessions prepared by this
-    library accept repeated keys; the last one counts.
+    Sessions prepared by this library accept repeated keys; the last one counts.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"#value":'), text, F.lit(',"#end":1}')))
-    members = F.try_variant_get(whole, "$", "map<string,variant>")
-    return F.when(F.size(members) == 2, F.element_at(members, F.lit("#value")))
+    whole, digest = _with_digest(text)
+    # The function's argument is computed once, however often its body names it.
+    value = lambda w: F.when(F.try_variant_get(w, "$[1]", "long") == digest, F.try_variant_get(w, "$[0]", "variant"))
+    return F.get(F.transform(F.array(whole), value), F.lit(0))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object, with nothing but white space around it.
+    """True when the text is one JSON object, with nothing but white space around it."""
+    whole, digest = _with_digest(text)
+    return F.coalesce(opens_with(text, "{") & (F.try_variant_get(whole, "$[1]", "long") == digest), F.lit(False))
 
-    The text is parsed as the first element of an array whose second and last
-    must be a marker, which is cheaper than taking the object's members apart.
-    """
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
-    rest = F.concat_ws(" ", F.try_variant_get(whole, "$[1]", "string"), F.coalesce(F.try_variant_get(whole, "$[2]", "string"), F.lit("-")))
-    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (rest == "#end -"), F.lit(False))
+
+def opens_with(text: Column, bracket: str) -> Column:
+    """Whether the first character that isn't JSON white space is ``bracket``."""
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)

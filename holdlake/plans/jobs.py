@@ -27,7 +27,7 @@ from holdlake.operators.dimensions import (
     placeholder_assets,
 )
 from holdlake.operators.marks import incremental_days, mark_of, mark_rows
-from holdlake.schemas import BRONZE_POSITION_SCHEMA, DIM_DATE_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, MARKS_SCHEMA
+from holdlake.schemas import BRONZE_POSITION_SCHEMA, DIM_DATE_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, MARKS_SCHEMA, SILVER_SCHEMA
 from holdlake.session import prepare
 from holdlake.sinks.tables import (
     Lakehouse,
@@ -42,8 +42,7 @@ from holdlake.sources.bronze import JSON_STAMPS, conform_columns, position_lines
 from holdlake.sources.payloads import (
     classify_payloads,
     payload_dead_letters,
-    payload_records,
-    stamp_record,
+    stamped_records,
 )
 from holdlake.sources.silver import lookback_scan
 from holdlake.sources.tables import path_exists
@@ -56,11 +55,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a job run covered and whether it wrote anything."""
+    """What a job run covered and whether it wrote anything.
+
+    ``emptied`` tells of a silver run whose lines were all bad, so that its
+    days lost the rows they had.
+    """
 
     first_day: dt.date | None
     last_day: dt.date | None
     wrote: bool
+    emptied: bool = False
 
     def days(self) -> list[dt.date]:
         if self.first_day is None or self.last_day is None:
@@ -104,16 +108,16 @@ def load_silver(
     first: dt.date,
     last: dt.date,
     enforce_contract: bool = False,
-) -> bool:
+) -> bool | None:
     """Conform position lines landed ``first``..``last`` and rewrite those silver days.
 
     ``lines`` is a bronze frame, or the bronze root folder, of which only the
     run's days are read.  Lines that are not JSON objects go to the quarantine
     table (rewritten per day as well, so reruns do not repeat them).  With
     ``enforce_contract``, lines breaking the declared position contract are
-    quarantined too, with the broken rules as the reason.  Days without any
-    line stay as they are.  Returns False, writing nothing, when no line
-    qualifies.
+    quarantined too, with the broken rules as the reason.  A day that has only
+    bad lines loses the silver rows it had; days without any line stay as they
+    are.  Returns whether any line qualified, and None if there was none at all.
     """
     run_days = _days(first, last)
     if isinstance(lines, str):
@@ -132,8 +136,8 @@ def load_silver(
     try:
         # One row per day reaches the driver.
         seen = dated.groupBy("folder_date").agg(F.max("_ok").alias("good"), F.max(~F.col("_ok")).alias("bad")).collect()
-        if not any(day["good"] for day in seen):
-            return False
+        if not seen:
+            return None
         silver = dated.where("_ok").withColumn("j", F.from_json("line", BRONZE_POSITION_SCHEMA)).select(
             *conform_columns(F.col("j"), F.col("account_id"), F.col("folder_date"))
         )
@@ -145,12 +149,14 @@ def load_silver(
             F.col("folder_date").alias("ingested_date"),
         )
         for rows, path, kind in ((silver, lake.silver, "good"), (bad, lake.quarantine, "bad")):
-            overwrite_partitions(rows, path)
+            if any(day[kind] for day in seen):
+                overwrite_partitions(rows, path)
             overwrite_with_nothing(spark, path, [day["folder_date"] for day in seen if not day[kind]], rows.schema)
     finally:
         dated.unpersist()
-    register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True, days=run_days)
-    return True
+    if path_exists(spark, lake.silver):
+        register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True, days=run_days)
+    return any(day["good"] for day in seen)
 
 
 def bronze_to_silver(
@@ -162,7 +168,7 @@ def bronze_to_silver(
     wrote = load_silver(spark, lake, lines, first, last)
     if wrote:
         advance_marks(spark, lake, [BRONZE_JOB], today - dt.timedelta(days=1))
-    return RunResult(first, last, wrote)
+    return RunResult(first, last, bool(wrote), emptied=wrote is False)
 
 
 def bronze_backfill(
@@ -183,11 +189,12 @@ def bronze_backfill(
     end = end or today
     if start > end:
         return RunResult(None, None, False)
-    return RunResult(start, end, load_silver(spark, lake, lines, start, end))
+    wrote = load_silver(spark, lake, lines, start, end)
+    return RunResult(start, end, bool(wrote), emptied=wrote is False)
 
 
 def read_silver(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    return spark.read.parquet(lake.silver)
+    return read_or_empty(spark, lake.silver, SILVER_SCHEMA)
 
 
 # ---------------------------------------------------------------- gold
@@ -265,19 +272,19 @@ def build_gold(
 ) -> bool:
     """Dimensions, then fact partitions, for run days ``first``..``last``.
 
-    Reads the run days plus one lookback day.  Writes nothing when the run
-    days have no rows.
+    Reads the run days plus one lookback day.  Days without rows lose the facts
+    they had.  Returns False when that goes for all of them; nothing else is
+    written then.
     """
     rows = lookback_scan(silver, first, last).drop("is_lookback")
     run_rows = rows.where(F.col("ingested_date") >= F.lit(first))
     # One row per day reaches the driver.
     filled = {day["ingested_date"] for day in run_rows.groupBy("ingested_date").agg(F.count("ticker").alias("n")).collect() if day["n"]}
-    if not filled:
-        return False
-    write_dimensions(spark, lake, run_rows, mapping, first, last)
-    write_fact(spark, lake, rows, first, last, gap_policy)
+    if filled:
+        write_dimensions(spark, lake, run_rows, mapping, first, last)
+        write_fact(spark, lake, rows, first, last, gap_policy)
     overwrite_with_nothing(spark, lake.fact, [day for day in _days(first, last) if day not in filled], FACT_SCHEMA)
-    return True
+    return bool(filled)
 
 
 def silver_to_gold(
@@ -365,12 +372,12 @@ def combined_refresh(
     """
     prepare(spark)
     silver_run = bronze_to_silver(spark, lake, lines, today)
-    if not silver_run.wrote:
+    if not silver_run.wrote and not silver_run.emptied:
         return RunResult(None, None, False)
     first, last = silver_run.first_day, silver_run.last_day
     end = min(last + dt.timedelta(days=1), today)
     wrote = build_gold(spark, lake, read_silver(spark, lake), mapping, first, end)
-    if wrote:
+    if wrote and silver_run.wrote:
         advance_marks(spark, lake, [GOLD_JOB], today - dt.timedelta(days=1))
     return RunResult(first, end, wrote)
 
@@ -388,7 +395,6 @@ def read_fact(spark: SparkSession, lake: Lakehouse, first: dt.date | None = None
 
 def landed_records(payloads: DataFrame) -> DataFrame:
     """Records of accepted payloads, stamped with the capture time in UTC."""
-    recs = payload_records(payloads)
     ts = F.col("captured_at")
     # The stamp spelling of earlier landings: the fraction is omitted when it is zero.
     whole_second = F.date_format(ts, "SSSSSS") == "000000"
@@ -399,46 +405,53 @@ def landed_records(payloads: DataFrame) -> DataFrame:
         F.lit("+00:00"),
     )
     day = F.to_date(ts)
-    return recs.select(
+    return stamped_records(payloads, ts_text, F.date_format(day, "yyyy-MM-dd")).select(
         "capture_id",
         "account_id",
         "dataset",
         F.col("record_index").cast("int").alias("record_index"),
         ts.alias("ingested_timestamp"),
         day.alias("ingested_date"),
-        stamp_record(F.col("record"), ts_text, F.date_format(day, "yyyy-MM-dd")).alias("record"),
+        "record",
     )
 
 
-def _captured_days(payloads: DataFrame) -> list[dt.date]:
-    """Every day from the first to the last capture."""
+def _captured(payloads: DataFrame) -> tuple[list[dt.date], list[str]]:
+    """Every day from the first to the last capture, and the names of the datasets."""
     day = F.to_date("captured_at")
-    span = payloads.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
-    return _days(span["first"], span["last"]) if span["first"] else []
+    span = payloads.agg(F.min(day).alias("first"), F.max(day).alias("last"), F.collect_set("dataset").alias("datasets")).first()
+    return (_days(span["first"], span["last"]) if span["first"] else []), sorted(span["datasets"])
 
 
 def land_bronze(spark: SparkSession, lake: Lakehouse, payloads: DataFrame) -> dict[str, int]:
-    """Land payload records as JSON lines by dataset and UTC day; return the record counts.
+    """Land payload records as JSON lines by dataset and UTC day; return how many were written.
 
     Each line names its account, its capture and the record's position in it.
-    Records that these days already hold are not written again, so a landing
-    can be repeated, also after it stopped midway.  Bad payloads go to the
+    A capture lands once: rows of one ``capture_id`` are copies of each other,
+    and records that these days already hold are not written again.  So a
+    landing can be repeated, also after it stopped midway.  Bad payloads go to the
     dead-letter folder.  If the landing write fails, the whole batch of
     payloads is saved as dead letters and the error is raised again.  Counts
     are given per dataset and as ``total``, and logged.
     """
     prepare(spark)
-    days = _captured_days(payloads)
+    days, datasets = _captured(payloads)
     dead = payload_dead_letters(payloads).select(
         "capture_id", "account_id", "dataset", "response_shape", "captured_at", "reason", "body"
     )
     write_dead_letters(dead, lake.dead_letters, days)
+    landed = read_landed(spark, lake.bronze, days).select("capture_id", "record_index")
+    # The bodies are parsed once for the counts and the write; lost blocks are computed again.
+    fresh = (
+        landed_records(payloads)
+        .join(landed, ["capture_id", "record_index"], "left_anti")
+        .dropDuplicates(["capture_id", "record_index"])
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
-        landed = read_landed(spark, lake.bronze, days).select("capture_id", "record_index")
+        found = {row["dataset"]: row["count"] for row in fresh.groupBy("dataset").count().collect()}
         (
-            landed_records(payloads)
-            .join(landed, ["capture_id", "record_index"], "left_anti")
-            .hint("rebalance", "dataset", "ingested_date")
+            fresh.hint("rebalance", "dataset", "ingested_date")
             .write.mode("append")
             .options(**JSON_STAMPS)
             .partitionBy("dataset", "ingested_date")
@@ -447,20 +460,23 @@ def land_bronze(spark: SparkSession, lake: Lakehouse, payloads: DataFrame) -> di
     except Exception:
         write_dead_letters(payloads.withColumn("reason", F.lit("write_failed")), lake.dead_letters, days)
         raise
-    counts = {row["dataset"] or "total": row["records"] for row in ingest_counts(payloads).collect()}
-    for dataset, records in sorted(counts.items()):
+    finally:
+        fresh.unpersist()
+    counts = {dataset: found.get(dataset, 0) for dataset in datasets} | {"total": sum(found.values())}
+    for dataset, records in counts.items():
         log.info("landed %d records: %s", records, dataset)
     return counts
 
 
 def write_dead_letters(dead: DataFrame, path: str, days: list[dt.date]) -> None:
-    """Save payloads as JSON by reason and capture day, leaving out those already saved for that reason."""
+    """Save payloads as JSON by reason and capture day, each capture once for that reason."""
     spark = dead.sparkSession
     dead = dead.withColumn("captured_date", F.to_date("captured_at"))
     if days and path_exists(spark, path):
         saved = spark.read.schema("capture_id long, reason string, captured_date date").json(path)
         saved = saved.where(F.col("captured_date").between(F.lit(days[0]), F.lit(days[-1])))
         dead = dead.join(saved.select("reason", "capture_id"), ["reason", "capture_id"], "left_anti")
+    dead = dead.dropDuplicates(["reason", "capture_id"])
     dead.write.mode("append").options(**JSON_STAMPS).partitionBy("reason", "captured_date").json(path)
 
 
@@ -470,8 +486,8 @@ def payloads_to_gold(spark: SparkSession, lake: Lakehouse, payloads: DataFrame,
     A backfill: the jobs' marks stay as they are, and running it again changes nothing.
     """
     land_bronze(spark, lake, payloads)
-    days = _captured_days(payloads)
-    if not days or not load_silver(spark, lake, lake.bronze, days[0], days[-1]):
+    days, _ = _captured(payloads)
+    if not days or load_silver(spark, lake, lake.bronze, days[0], days[-1]) is None:
         return RunResult(None, None, False)
     return RunResult(days[0], days[-1], build_gold(spark, lake, read_silver(spark, lake), mapping, days[0], days[-1]))
 

@@ -134,13 +134,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 
 def register_table(
-    spark: SparkSession, name: str, path: str, partitioned: bool = False, days: list[dt.date] | None = None
+    spark: SparkSession,
+    name: str,
+    path: str,
+    partitioned: bool = False,
+    days: list[dt.date] | None = None,
+    within: dict[str, int] | None = None,
 ) -> None:
     """Make the table folder known to the catalog under ``name``.
 
     An existing entry is kept, and never dropped: if it belongs to another
     folder, an error is raised.  Of a partitioned table only the partitions of
     ``days`` are added, or all that are found when ``days`` is not given.
+    ``within`` names the values of further partition columns below the day.
     """
     database, _, _ = name.rpartition(".")
     if database:
@@ -157,7 +163,9 @@ def register_table(
     if partitioned and (new or days is None):
         spark.catalog.recoverPartitions(name)
     elif partitioned:
-        written = [day for day in days if path_exists(spark, f"{path}/ingested_date={day}")]
+        below = "".join(f"/{column}={value}" for column, value in (within or {}).items())
+        also = "".join(f", {column} = {value}" for column, value in (within or {}).items())
+        written = [day for day in days if path_exists(spark, f"{path}/ingested_date={day}{below}")]
         if written:
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION (ingested_date = DATE'{day}')" for day in written))
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"PARTITION (ingested_date = DATE'{day}'{also})" for day in written))
     spark.catalog.refreshTable(name)

@@ -12,62 +12,78 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlake.functions.parsing import single_json
+from holdlake.functions.parsing import opens_with, single_json
 
 
 def _classified(payloads: DataFrame) -> DataFrame:
-    body = F.col("body")
-    v = single_json(body)
-    members = F.try_variant_get(v, "$", "map<string,variant>")
-    is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
-    is_object = members.isNotNull()
-    shape = F.col("response_shape")
-    items = F.try_variant_get(v, "$.items", "array<variant>")
-    # An absent or JSON-null ``items`` gives zero records.
-    has_items = F.map_contains_key(members, "items") & ~F.coalesce(
-        F.is_variant_null(F.try_variant_get(v, "$.items", "variant")), F.lit(True)
-    )
-    elements = (
-        F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
-        .when(is_object & (shape == "object"), F.array(v))
-        .when(is_object & (shape == "items") & ~has_items, F.array().cast("array<variant>"))
-        .when(is_object & (shape == "items"), items)
-    )
-    reason = F.when(v.isNull(), F.lit("not_json")).when(elements.isNull(), F.lit("unexpected_shape"))
-    return payloads.withColumn("_elements", elements).withColumn("_reason", reason)
+    """Adds ``_parsed``: the body's records as ``elements`` (NULL if it has none to give), and whether it is ``json``."""
+    body, shape = F.col("body"), F.col("response_shape")
+
+    def split(value: Column) -> Column:
+        items = F.try_variant_get(value, "$.items", "variant")
+        # An absent or JSON-null ``items`` gives zero records.
+        listed = F.when(items.isNull() | F.is_variant_null(items), F.array().cast("array<variant>")).otherwise(
+            F.try_variant_get(value, "$.items", "array<variant>")
+        )
+        elements = (
+            F.when(value.isNull(), F.lit(None))
+            .when(opens_with(body, "["), F.try_variant_get(value, "$", "array<variant>"))
+            .when(opens_with(body, "{") & (shape == "object"), F.array(value))
+            .when(opens_with(body, "{") & (shape == "items"), listed)
+        )
+        return F.struct(elements.alias("elements"), value.isNotNull().alias("json"))
+
+    # The body is parsed where the function's argument is computed, and nowhere else.
+    return payloads.withColumn("_parsed", F.get(F.transform(F.array(single_json(body)), split), F.lit(0)))
+
+
+def _reason(parsed: Column) -> Column:
+    return F.when(~parsed["json"], F.lit("not_json")).when(parsed["elements"].isNull(), F.lit("unexpected_shape"))
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with ``record_count`` (0 for dead letters) and ``reason`` (NULL if accepted)."""
-    c = _classified(payloads)
-    return c.withColumn("record_count", F.coalesce(F.size("_elements"), F.lit(0))).withColumnRenamed(
-        "_reason", "reason"
-    ).drop("_elements")
+    parsed = F.col("_parsed")
+    count = F.coalesce(F.size(parsed["elements"]), F.lit(0)).alias("record_count")
+    return _classified(payloads).select(*payloads.columns, count, _reason(parsed).alias("reason"))
+
+
+def _elements(payloads: DataFrame) -> DataFrame:
+    """One row per record, as a VARIANT ``element`` with its ``record_index``.
+
+    The outer form also gives a row for bodies without records, dropped
+    afterwards: for the plain one Spark would first filter on the array, which
+    parses every body once more.
+    """
+    exploded = _classified(payloads).select(*payloads.columns, F.posexplode_outer("_parsed.elements").alias("record_index", "element"))
+    return exploded.where(F.col("record_index").isNotNull())
 
 
 def payload_records(payloads: DataFrame) -> DataFrame:
     """One row per record with ``record_index`` from 0 and ``record`` as JSON text.
 
-    Carries every payload column along so landing can stamp and route records.
+    Carries every payload column along.
     """
-    c = _classified(payloads).where(F.col("_reason").isNull())
-    exploded = c.select("*", F.posexplode("_elements").alias("record_index", "_record"))
-    return exploded.withColumn("record", F.to_json("_record")).drop("_elements", "_reason")
+    return _elements(payloads).withColumn("record", F.to_json("element")).drop("element")
+
+
+def stamped_records(payloads: DataFrame, ts_text: Column, date_text: Column) -> DataFrame:
+    """As ``payload_records``, with ``ingested_timestamp`` and ``ingested_date`` added to each record or replaced."""
+    return _elements(payloads).withColumn("record", stamp_record(F.col("element"), ts_text, date_text)).drop("element")
 
 
 def payload_dead_letters(payloads: DataFrame) -> DataFrame:
     """Payloads that yield no landing, with the reason."""
-    c = _classified(payloads).where(F.col("_reason").isNotNull())
-    return c.withColumnRenamed("_reason", "reason").drop("_elements")
+    return classify_payloads(payloads).where(F.col("reason").isNotNull()).drop("record_count")
 
 
 def stamp_record(record: Column, ts_text: Column, date_text: Column) -> Column:
-    """Record JSON with ``ingested_timestamp`` and ``ingested_date`` added or replaced.
+    """A VARIANT record as JSON text with ``ingested_timestamp`` and ``ingested_date`` added or replaced.
 
     Other fields are kept, including NULL ones.  A record that is not an
     object is returned unchanged.
     """
-    as_map = F.try_variant_get(F.parse_json(record), "$", "map<string,variant>")
+    as_map = F.try_variant_get(record, "$", "map<string,variant>")
     kept = F.map_filter(as_map, lambda k, _: ~k.isin("ingested_timestamp", "ingested_date"))
     stamps = F.create_map(
         F.lit("ingested_timestamp"),
@@ -75,7 +91,7 @@ def stamp_record(record: Column, ts_text: Column, date_text: Column) -> Column:
         F.lit("ingested_date"),
         F.parse_json(F.concat(F.lit('"'), date_text, F.lit('"'))),
     )
-    return F.when(as_map.isNotNull(), F.to_json(F.map_concat(kept, stamps))).otherwise(record)
+    return F.when(as_map.isNotNull(), F.to_json(F.map_concat(kept, stamps))).otherwise(F.to_json(record))
 
 
 # DuckDB formulations used as independent checks.

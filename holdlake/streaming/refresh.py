@@ -79,7 +79,7 @@ def start_refresh(lines: DataFrame, lake: Lakehouse, mapping: DataFrame, checkpo
             # Only the batch's distinct landing days reach the driver.
             touched = [r["ingested_date"] for r in silver.select("ingested_date").distinct().collect()]
             if touched:
-                register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True)
+                register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True, days=touched, within={BATCH: batch_id})
                 refresh_days(spark, lake, mapping, touched)
         finally:
             batch.unpersist()

@@ -131,9 +131,11 @@ def test_landing_again_adds_only_what_is_missing(spark, sf001):
     lake = fresh_lake(spark, "test-landing")
     payloads = read_table(spark, sf001, "payloads")
     # A first landing of some captures, as if it had stopped midway.
-    jobs.land_bronze(spark, lake, payloads.where("capture_id % 3 = 0"))
-    counts = jobs.land_bronze(spark, lake, payloads)
-    jobs.land_bronze(spark, lake, payloads)
+    first = jobs.land_bronze(spark, lake, payloads.where("capture_id % 3 = 0"))
+    # Every capture stands twice in this batch.
+    rest = jobs.land_bronze(spark, lake, payloads.union(payloads))
+    assert set(jobs.land_bronze(spark, lake, payloads).values()) == {0}
+    counts = {dataset: first[dataset] + rest[dataset] for dataset in first}
     landed = landed_rows(spark, lake)
     assert landed.count() == counts["total"] == landed.select("capture_id", "record_index").distinct().count()
     assert landed.where("dataset = 'positions'").count() == counts["positions"]
@@ -176,6 +178,31 @@ def test_rebuilt_days_lose_rows_that_are_gone(spark, tables):
         assert (jobs.read_silver(spark, lake).count(), spark.read.schema("line string, ingested_date date").parquet(lake.quarantine).count()) == (good, bad)
 
 
+def test_range_of_bad_lines_is_quarantined_and_emptied(spark, tables):
+    """Made-up lines: two days that were good, then hold only a broken line each."""
+    lake = fresh_lake(spark, "test-all-bad")
+    days = D(2025, 3, 1), D(2025, 3, 2)
+    good = '{"instrument": {"ticker": "A"}, "quantity": 1, "currentPrice": 2}'
+    lines = lambda text: spark.createDataFrame([(f"bronze/positions/7/{day:%Y/%m/%d}/a.json", text) for day in days], "file_path string, line string")
+    assert jobs.bronze_backfill(spark, lake, lines("{"), *days, days[1]).emptied
+    assert jobs.read_silver(spark, lake).count() == 0 and spark.read.parquet(lake.quarantine).count() == 2
+    assert jobs.bronze_backfill(spark, lake, lines(good), *days, days[1]).wrote
+    build = lambda: jobs.gold_backfill(spark, lake, jobs.read_silver(spark, lake), tables["asset_mapping"], *days, days[1])
+    assert build().wrote and jobs.read_fact(spark, lake).count() == 2
+    run = jobs.bronze_backfill(spark, lake, lines("{"), *days, days[1])
+    assert run.emptied and not run.wrote
+    assert jobs.read_silver(spark, lake).count() == 0 and spark.read.parquet(lake.quarantine).count() == 2
+    assert not build().wrote and jobs.read_fact(spark, lake).count() == 0
+    assert jobs.read_marks(spark, lake).count() == 0
+    # The combined run does both in one go, and no lines at all change nothing.
+    jobs.combined_refresh(spark, lake, lines(good), tables["asset_mapping"], days[1])
+    assert jobs.read_fact(spark, lake).count() == 1
+    jobs.combined_refresh(spark, lake, lines(good).limit(0), tables["asset_mapping"], days[1])
+    assert jobs.read_fact(spark, lake).count() == 1
+    jobs.combined_refresh(spark, lake, lines("{"), tables["asset_mapping"], days[1])
+    assert jobs.read_fact(spark, lake).count() == 0
+
+
 def test_late_rows_rebuild_only_the_days_they_change(spark, tables):
     lake = fresh_lake(spark, "test-late")
     silver = tables["positions"].where(F.col("ingested_date").between(F.lit(D(2025, 4, 7)), F.lit(D(2025, 4, 11))))

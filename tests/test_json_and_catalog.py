@@ -18,6 +18,8 @@ LINES = {
     '{"a":1},"b":{}': False,
     '{"a":1},{"b":2}': False,
     '{"a":1},2': False,
+    '{"a":1},"#end"]': False,
+    '{"a":"#end"}': True,
     "{'a':1}": False,
     '{"a":1': False,
     "[1]": False,
