@@ -42,20 +42,30 @@ def group_key(column: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit(""))
 
 
-def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """Adds ``place``, the position from 0 in the row's group in the given order, and ``group_rows``, its size.
+def sorted_runs(rows: DataFrame, group: str, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows sorted in ranges, and for each group in each range where it starts.
 
-    Rows are sorted in ranges, so one group may fill many tasks; only the row
-    counts of each group in each range are summed up afterwards.  ``group``
-    must hold no nulls, and ``order`` should tell all rows apart.
+    One group may fill many ranges; only their row counts are summed up.
+    ``group`` must hold no nulls, and ``order`` should tell all rows apart.
     """
+    # Sampling the ranges reads the rows once more, so what is costly to compute is written first.
+    rows = materialize(rows, "unsorted")
     laid = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    laid = materialize(laid.select("*", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("at")), "numbered")
+    laid = materialize(laid.select("*", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("at")), "sorted")
     runs = laid.groupBy(group, "range").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     whole = Window.partitionBy(group)
     before = F.coalesce(F.sum("n").over(whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = runs.select(group, "range", (before - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("group_rows"))
-    return laid.join(starts, [group, "range"]).withColumn("place", F.col("at") + F.col("shift")).drop("range", "at", "shift")
+    return laid, runs.select(group, "range", (before - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("group_rows"))
+
+
+def with_places(laid: DataFrame, runs: DataFrame, group: str) -> DataFrame:
+    """Adds ``place``, the position from 0 in the row's group, and all that ``runs`` has about it."""
+    return laid.join(runs, [group, "range"]).withColumn("place", F.col("at") + F.col("shift")).drop("range", "at", "shift")
+
+
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Adds ``place``, the position from 0 in the row's group in the given order, and ``group_rows``, its size."""
+    return with_places(*sorted_runs(rows, group, order), group)
 
 
 def map_batches(df: DataFrame, schema: str, start: Callable[[], Callable[[dict[str, list]], dict[str, list]]]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlake.llm.common import group_key, numbered
+from holdlake.llm.common import group_key, numbered, sorted_runs, with_places
 
 OFFSET_STEPS = 1 << 20
 
@@ -62,17 +62,18 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: floa
     rows are taken one by one.  An empty table has no rows.
     """
     sized = docs.select(group_key(F.col("source")).alias("key"), F.coalesce("size", F.lit(0)).cast("long").alias("size"), "doc_id", "source")
-    placed = numbered(sized, "key", ["size", "doc_id"])
+    laid, runs = sorted_runs(sized, "key", ["size", "doc_id"])
     weighed = weights.select(group_key(F.col("source")).alias("key"), "weight")
-    sources = placed.groupBy("key").agg(F.sum("size").alias("source_size")).join(weighed, "key", "left").fillna(0, ["weight"])
-    total = placed.agg(F.sum("size")).first()[0] or 0
+    sources = laid.groupBy("key").agg(F.sum("size").alias("source_size")).join(weighed, "key", "left").fillna(0, ["weight"])
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
     targets = share_out(sources, share * total, most)
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(OFFSET_STEPS)) / OFFSET_STEPS
     passed = lambda place: F.floor(place * rate + offset)
     copies = passed(F.col("place") + 1) - passed(F.col("place"))
-    return placed.join(targets, "key").select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    placed = with_places(laid, runs.join(targets, "key"), "key")
+    return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def take_copies(plan: DataFrame) -> DataFrame:

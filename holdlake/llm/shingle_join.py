@@ -4,14 +4,16 @@ Documents that may be similar meet in buckets (equal minima of several hash
 functions).  Each is first compared with the smallest document of its bucket,
 which joins large groups of copies in as many comparisons as they have members.
 Buckets that still hold separate groups are cut into tiles of similar size, and
-tiles are compared with each other.  In both cases the bit counts of hashed
-bitmaps bound the overlap from above, and only pairs that can reach the
-threshold have their sorted shingle arrays intersected.
+tiles are compared with each other: first each document with its likeliest
+partner, then all that is still apart.  The bit counts of hashed bitmaps always
+bound the overlap from above, and only pairs that can reach the threshold have
+their sorted shingle arrays intersected.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ PERCENT = 80
 # A pair at the threshold shares no bucket with probability (1 - 0.8 ** 4) ** 30, about one in ten million.
 BANDS, ROWS = 30, 4
 BITMAP_BITS = 2048
-TILE_DOCS = 512
+# Limits of one tile, so that two of them fit into a task's memory however long the texts are.
+TILE_DOCS, TILE_SHINGLES = 512, 1 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -141,41 +144,48 @@ def _bounded_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_batches(sized, "a long, b long", start)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs whose shingle sets reach the threshold, by intersecting their sorted arrays."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _shingle_arrays(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``hashes``, the sorted shingle array, of every document in ``ids``."""
 
-    def hash_texts():
+    def start():
         shingler = Shingler()
         return lambda columns: {"doc_id": columns["doc_id"], "hashes": [shingler.hashes(x).tobytes() for x in columns["text"]]}
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(involved, "doc_id", "left_semi")
-    arrays = materialize(map_batches(texts, "doc_id long, hashes binary", hash_texts), "shingles")
-    side = lambda x: arrays.select(F.col("doc_id").alias(x), F.col("hashes").alias(f"hashes_{x}"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    return materialize(map_batches(texts, "doc_id long, hashes binary", start), "shingles")
 
-    def intersect():
-        def linked(a: bytes, b: bytes) -> bool:
-            x, y = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * both >= PERCENT * (len(x) + len(y) - both)
 
+def _linked(x: np.ndarray, y: np.ndarray) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= PERCENT * (len(x) + len(y) - both)
+
+
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs whose shingle sets reach the threshold, by intersecting their sorted arrays."""
+    arrays = _shingle_arrays(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
+    side = lambda x: arrays.select(F.col("doc_id").alias(x), F.col("hashes").alias(f"hashes_{x}"))
+
+    def start():
         def batch(columns: dict[str, list]) -> dict[str, list]:
-            keep = [linked(a, b) for a, b in zip(columns["hashes_a"], columns["hashes_b"], strict=True)]
+            numbers = ([np.frombuffer(x, dtype=np.uint64) for x in columns[name]] for name in ("hashes_a", "hashes_b"))
+            keep = [_linked(a, b) for a, b in zip(*numbers, strict=True)]
             return {x: [v for v, k in zip(columns[x], keep, strict=True) if k] for x in ("a", "b")}
 
         return batch
 
-    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), "a long, b long", intersect)
+    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), "a long, b long", start)
 
 
-def _tile_pairs(places: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs from different components that share a bucket and may link.
+def _meetings(placed: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of tiles that hold documents of one bucket which ``links`` do not join.
 
-    ``places`` has ``key``, ``doc_id``, ``n_shingles`` and ``component_id`` of
-    every set in the buckets to look at.  Tiles hold sets of one size band; a
-    component with many sets in a bucket has tiles of its own, which are never
-    compared with each other.
+    Tiles hold sets of one size band; a component with many sets in a bucket
+    has tiles of its own, which are never compared with each other.
     """
+    places = placed.where("n > 2").drop("n").join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    places = places.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    apart = places.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
+    places = materialize(places.join(apart.select("key"), "key", "left_semi"), "buckets-apart")
     own = places.groupBy("key", "component_id").agg(F.count("*").alias("n")).where(F.col("n") >= TILE_DOCS // 8)
     sized = (
         places.join(own.select("key", "component_id", F.col("component_id").alias("own")), ["key", "component_id"], "left")
@@ -183,7 +193,8 @@ def _tile_pairs(places: DataFrame, sets: DataFrame) -> DataFrame:
         # Sizes of linked sets differ by a factor of 1.25 at most, so their bands are equal or neighbours.
         .withColumn("band", F.floor(F.log("n_shingles") / F.log(F.lit(100 / PERCENT)) + 1e-9).cast("int"))
     )
-    blocks = sized.groupBy("key", "own", "band").agg(F.ceil(F.count("*") / TILE_DOCS).alias("blocks"))
+    fill = F.greatest(F.count("*") / TILE_DOCS, F.sum("n_shingles") / TILE_SHINGLES)
+    blocks = sized.groupBy("key", "own", "band").agg(F.ceil(fill).alias("blocks"))
     tiles = (
         sized.join(blocks, ["key", "own", "band"])
         .join(sets.select("doc_id", "bitmap"), "doc_id")
@@ -196,21 +207,87 @@ def _tile_pairs(places: DataFrame, sets: DataFrame) -> DataFrame:
     met = tiles.join(other, "key").where(
         F.col("band_b").between(F.col("band"), F.col("band") + 1) & (first <= second) & ((F.col("own") != F.col("own_b")) | (F.col("own") == -1))
     )
+    return met.select(F.xxhash64("key", first, second).alias("meeting"), "own", "own_b", "sets", "sets_b")
+
+
+def _columns(tile: list[dict]) -> list[np.ndarray]:
+    """Ids, components, sizes and bitmaps of a tile's sets."""
+    return [np.array([x[k] for x in tile]) for k in ("doc_id", "component_id", "n_shingles")] + [_bits([x["bitmap"] for x in tile])]
+
+
+def _best_partners(met: DataFrame) -> DataFrame:
+    """For each set outside the large components, the one of another component that it may overlap most."""
 
     def start():
         def batch(columns: dict[str, list]) -> dict[str, list]:
-            found = set()
-            for left, right in zip(columns["sets"], columns["sets_b"], strict=True):
-                ids, components, sizes = (np.array([x[k] for x in right]) for k in ("doc_id", "component_id", "n_shingles"))
-                bits = _bits([x["bitmap"] for x in right])
+            out = {"a": [], "b": [], "differing": []}
+            for own, own_b, *tiles in zip(*(columns[x] for x in ("own", "own_b", "sets", "sets_b")), strict=True):
+                for large, (tile, others) in ((own, tiles), (own_b, tiles[::-1])):
+                    if large != -1:
+                        continue
+                    ids, components, sizes, bits = _columns(others)
+                    for one in tile:
+                        mine = _bits([one["bitmap"]])
+                        may = np.flatnonzero(_can_link(one["n_shingles"], mine, sizes, bits) & (components != one["component_id"]))
+                        if len(may):
+                            differing = np.bitwise_count(bits[may] ^ mine).sum(axis=1, dtype=np.int64)
+                            least = differing.argmin()
+                            for name, value in zip(out, (one["doc_id"], int(ids[may[least]]), int(differing[least])), strict=True):
+                                out[name].append(value)
+            return out
+
+        return batch
+
+    found = map_batches(met.select("own", "own_b", "sets", "sets_b"), "a long, b long, differing long", start)
+    return found.groupBy("a").agg(F.min(F.struct("differing", "b"))["b"].alias("b"))
+
+
+def _in_doubt(met: DataFrame) -> DataFrame:
+    """The sets of each meeting that may link with one of another component."""
+
+    def start():
+        def batch(columns: dict[str, list]) -> dict[str, list]:
+            out = {"meeting": [], "doc_id": [], "component_id": []}
+            for meeting, left, right in zip(columns["meeting"], columns["sets"], columns["sets_b"], strict=True):
+                ids, components, sizes, bits = _columns(right)
+                involved = {}
                 for one in left:
                     may = _can_link(one["n_shingles"], _bits([one["bitmap"]]), sizes, bits) & (components != one["component_id"])
-                    found.update((min(one["doc_id"], x), max(one["doc_id"], x)) for x in ids[may].tolist())
-            return {"a": [a for a, _ in found], "b": [b for _, b in found]}
+                    if may.any():
+                        involved[one["doc_id"]] = one["component_id"]
+                        involved.update(zip(ids[may].tolist(), components[may].tolist(), strict=True))
+                out["meeting"] += [meeting] * len(involved)
+                out["doc_id"] += involved.keys()
+                out["component_id"] += involved.values()
+            return out
 
         return batch
 
-    return map_batches(met.select("sets", "sets_b"), "a long, b long", start).distinct()
+    return map_batches(met.select("meeting", "sets", "sets_b"), "meeting long, doc_id long, component_id long", start)
+
+
+def _ties(doubtful: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links that join the components of a meeting, no more than it has components.
+
+    Arrays are intersected one by one, and never for sets that are joined by then.
+    """
+    doubtful = materialize(doubtful, "in-doubt")
+
+    def unite(rows: pa.Table) -> pa.Table:
+        ids, groups = rows["doc_id"].to_numpy(), rows["component_id"].to_numpy().copy()
+        arrays = [np.frombuffer(x, dtype=np.uint64) for x in rows["hashes"].to_pylist()]
+        sizes, bits = np.array([len(x) for x in arrays]), _bits([_bitmap(x) for x in arrays])
+        ties = []
+        for i in range(len(ids)):
+            may = _can_link(sizes[i], bits[i], sizes[i + 1 :], bits[i + 1 :])
+            for j in (np.flatnonzero(may) + i + 1).tolist():
+                if groups[i] != groups[j] and _linked(arrays[i], arrays[j]):
+                    groups[groups == groups[j]] = groups[i]
+                    ties.append((ids[i], ids[j]))
+        a, b = zip(*ties, strict=True) if ties else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return doubtful.join(_shingle_arrays(doubtful, docs), "doc_id").groupBy("meeting").applyInArrow(unite, "a long, b long")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -231,12 +308,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     to_first = placed.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = materialize(_verified(materialize(_bounded_pairs(to_first, sets), "pairs"), docs), "links")
 
-    # What a bucket's first document did not join may still link with the others in it.
-    joined = placed.where("n > 2").join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    joined = joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    apart = joined.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    pairs = materialize(_tile_pairs(joined.join(apart.select("key"), "key", "left_semi"), sets), "pairs")
-    components = connected_components(links.union(_verified(pairs, docs)))
+    # What a bucket's first document did not join may still link with the others in it: most often with the likeliest one.
+    partners = materialize(_best_partners(_meetings(placed, links, sets)), "pairs")
+    links = materialize(links.union(_verified(partners, docs)), "links")
+    components = connected_components(links.union(_ties(_in_doubt(_meetings(placed, links, sets)), docs)))
 
     classes = equal.join(components.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         "set_hash", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from holdlake.llm import shingle_join, vectors
 
@@ -44,6 +45,25 @@ def test_near_copies_match_brute_force(spark):
     assert shingle_join.near_copies(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("tile", [512, 16])
+def test_chained_copies_match_brute_force(spark, monkeypatch, tile):
+    """A large group whose smallest document links with few others, as words change one by one along it."""
+    monkeypatch.setattr(shingle_join, "TILE_DOCS", tile)
+    words, texts = [f"w{i}" for i in range(100)], []
+    for i in range(150):
+        words[i * 7 % 100] = f"changed{i}"
+        texts.append(" ".join(words[: 100 - i % 3]))
+    far = random.Random(4)
+    texts += [" ".join(far.sample(texts[i].split(), 100 - i % 3)) for i in range(0, 60, 3)]
+    sets = {i: shingles(text) for i, text in enumerate(texts)}
+    linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    expected = components(list(sets), linked)
+    assert sum(linked(0, i) for i in range(150)) < 15 and sum(x == 0 for x in expected.values()) > 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.near_copies(docs).collect()}
+    assert found == expected
+
+
 def test_near_vectors_match_brute_force(spark):
     random_numbers = np.random.default_rng(8)
     centres = random_numbers.normal(size=(20, 16))
