@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -53,21 +54,34 @@ class RandomStringModel:
     ratios: list[float]
 
 
-def _places(text: Column, pattern: str, group: int, least: int, kind: int) -> Column:
-    """Start, kind and end (in characters, exclusive) of the matches whose ``group`` is long enough."""
+def _once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is computed once however often the function names it."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each value joined with all before it, by joining ever farther neighbours; ``join`` must ignore a null on its right."""
+
+    def scan(values: Column) -> Column:
+        steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")), lambda n: F.pow(F.lit(2), n).cast("int"))
+        return F.aggregate(steps, values, lambda joined, step: F.transform(joined, lambda x, i: join(x, F.get(joined, i - step))))
+
+    return _once(values, scan)
+
+
+def _places(text: Column, pattern: str, group: int, kind: int, counts: Callable[[Column], Column]) -> Column:
+    """Start, kind and end (in characters, exclusive) of the matches whose ``group`` counts."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("found"))
+    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
+    parts = F.arrays_zip(gaps.alias("gap"), F.transform(matches, F.char_length).alias("size"), F.transform(values, counts).alias("counts"))
 
-    def step(so_far: Column, part: Column) -> Column:
-        begin = so_far["at"] + F.char_length(part["gap"])
-        end = begin + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        place = F.array(F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        found = F.when(F.char_length(part["value"]) >= least, F.concat(so_far["found"], place)).otherwise(so_far["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+    def place(parts: Column) -> Column:
+        ends = _running(F.transform(parts, lambda p: p["gap"] + F.coalesce(p["size"], F.lit(0))), lambda x, before: x + F.coalesce(before, F.lit(0)))
+        placed = F.zip_with(parts, ends, lambda p, end: F.struct((end - p["size"]).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), p["counts"].alias("counts")))
+        return F.transform(F.filter(placed, lambda p: p["counts"]), lambda p: F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end")))
 
-    return F.aggregate(parts, start, step, lambda x: x["found"])
+    return _once(parts, place)
 
 
 def _none() -> Column:
@@ -81,7 +95,7 @@ def known_secrets(text: Column) -> Column:
         likely = F.lit(True) if not HINTS[kind] else F.lit(False)
         for hint in HINTS[kind]:
             likely = likely | F.contains(text, F.lit(hint))
-        found.append(F.when(likely & text.rlike(pattern), _places(text, pattern, group, least, number)).otherwise(_none()))
+        found.append(F.when(likely & text.rlike(pattern), _places(text, pattern, group, number, lambda v: F.char_length(v) >= least)).otherwise(_none()))
     return F.array_sort(F.concat(*found))
 
 
@@ -95,7 +109,7 @@ def fit_random_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Rando
     """
     total = docs.count()
     share = min(1.0, sample_docs / max(total, 1))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select(F.coalesce("text", F.lit("")).alias("text"))
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 62)) < int(share * (1 << 62))).select(F.coalesce("text", F.lit("")).alias("text"))
     values = [
         F.when(F.col("text").rlike(pattern), F.regexp_extract_all("text", F.lit(pattern), F.lit(group))).otherwise(F.array().cast("array<string>"))
         for _, pattern, group, _ in KINDS
@@ -142,21 +156,36 @@ def _log(x: float) -> float:
 
 def _pair_codes(string: Column) -> Column:
     """Index of each pair of neighbouring characters in the table of ratios."""
-    code = lambda at: F.ascii(F.substring(string, at, F.lit(1))) - FIRST
-    return F.transform(F.sequence(F.lit(1), F.char_length(string) - 1), lambda i: code(i) * CODES + code(i + 1))
+    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c) - FIRST)
+    pairs = lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), lambda a, b: a * CODES + b)
+    return _once(codes, pairs)
 
 
 def random_strings(text: Column, model: RandomStringModel, min_ratio: float = MIN_RATIO) -> Column:
     """Places of tokens with letters and digits that the random model explains better by ``min_ratio`` per character."""
     ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in model.ratios)), ",").cast("array<double>")
-    places = _places(text, TOKEN, 0, 16, len(KINDS))
 
-    def looks_random(place: Column) -> Column:
-        token = F.substring(text, place["start"] + 1, place["end"] - place["start"])
+    def looks_random(token: Column) -> Column:
         total = F.aggregate(_pair_codes(token), F.lit(0.0), lambda total, pair: total + F.element_at(ratios, pair + 1))
-        return token.rlike("[0-9]") & token.rlike("[A-Za-z]") & (total >= min_ratio * (place["end"] - place["start"]))
+        return token.rlike("[0-9]") & token.rlike("[A-Za-z]") & (total >= min_ratio * F.char_length(token))
+
+    return F.when(text.rlike("[0-9]") & text.rlike(TOKEN), _places(text, TOKEN, 0, len(KINDS), looks_random)).otherwise(_none())
+
+
+def _without_overlaps(known: Column, others: Column) -> Column:
+    """All ``known`` places and those ``others`` that overlap none of them, by start."""
+
+    def apart(places: Column) -> Column:
+        is_known = lambda p: p["kind"] < len(KINDS)
+        ends = F.transform(places, lambda p: F.when(is_known(p), p["end"]))
+        starts = F.transform(F.reverse(places), lambda p: F.when(is_known(p), p["start"]))
+        # How far known places from the left reach, and where the next one to the right begins.
+        reached, ahead = _running(ends, F.greatest), F.reverse(_running(starts, F.least))
+        clear = lambda p, edge: is_known(p) | ((F.coalesce(edge["reached"], F.lit(0)) <= p["start"]) & (F.coalesce(edge["ahead"], p["end"]) >= p["end"]))
+        checked = F.zip_with(places, F.arrays_zip(reached.alias("reached"), ahead.alias("ahead")), lambda p, edge: F.when(clear(p, edge), p))
+        return F.filter(checked, lambda p: p.isNotNull())
 
-    return F.when(text.rlike("[0-9]") & text.rlike(TOKEN), F.filter(places, looks_random)).otherwise(_none())
+    return F.when(F.size(others) > 0, _once(F.array_sort(F.concat(known, others)), apart)).otherwise(known)
 
 
 def find_secrets(docs: DataFrame, model: RandomStringModel) -> DataFrame:
@@ -167,8 +196,7 @@ def find_secrets(docs: DataFrame, model: RandomStringModel) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", known_secrets(text).alias("known"), random_strings(text, model).alias("others"))
-    apart = F.filter("others", lambda o: ~F.exists("known", lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"])))
-    return found.select("doc_id", "known", F.array_sort(F.concat("known", apart)).alias("places"))
+    return found.select("doc_id", "known", _without_overlaps(F.col("known"), F.col("others")).alias("places"))
 
 
 def describe_secrets(found: DataFrame) -> DataFrame:
@@ -187,19 +215,19 @@ def describe_secrets(found: DataFrame) -> DataFrame:
 
 
 def mask_places(text: Column, places: Column, mask: str = "[SECRET]") -> Column:
-    """The text with ``mask`` in place of each secret; overlapping places share one mask."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(so_far: Column, place: Column) -> Column:
-        fresh = place["start"] >= so_far["at"]
-        between = F.substring(text, so_far["at"] + 1, place["start"] - so_far["at"])
-        return F.struct(
-            F.greatest(so_far["at"], place["end"]).alias("at"),
-            F.when(fresh, F.concat(so_far["out"], between, F.lit(mask))).otherwise(so_far["out"]).alias("out"),
-        )
-
-    rest = lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.lit(2**31 - 1)))
-    return F.when(F.size(places) > 0, F.aggregate(places, start, step, rest)).otherwise(text)
+    """The text with ``mask`` in place of each secret; overlapping places share one mask.  ``places`` are sorted."""
+
+    def masked(given: Column) -> Column:
+        # Four bytes for each character, so that a part is cut out without counting characters from the beginning.
+        wide, places, ends = given["wide"], given["places"], given["ends"]
+        part = lambda start, end: F.decode(F.substring(wide, start * 4 + 1, (end - start) * 4), "UTF-32")
+        before = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        parts = F.transform(places, lambda p, i: F.when(p["start"] >= before(i), F.concat(part(before(i), p["start"]), F.lit(mask))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), part(before(F.size(places)), (F.octet_length(wide) / 4).cast("int")))
+
+    ends = lambda places: _running(F.transform(places, lambda p: p["end"]), F.greatest)
+    given = lambda places: F.struct(F.encode(text, "UTF-32").alias("wide"), places.alias("places"), ends(places).alias("ends"))
+    return _once(places, lambda places: F.when(F.size(places) > 0, _once(given(places), masked)).otherwise(text))
 
 
 def without_secrets(docs: DataFrame, model: RandomStringModel) -> DataFrame:
