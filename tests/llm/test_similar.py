@@ -79,3 +79,22 @@ def test_near_vectors_match_brute_force(spark):
         assert found[i]["n_links"] == sum(linked(i, j) for j in range(len(rows)) if j != i)
         assert found[i]["component_id"] == expected[i] and found[i]["kept"] == (expected[i] == i)
     assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("level_lists", [2000, 4])
+def test_near_vectors_across_lists(spark, monkeypatch, level_lists):
+    """Many lists, on one level or on several, and equal vectors of a rare length."""
+    monkeypatch.setattr(vectors, "LEVEL_LISTS", level_lists)
+    numbers = np.random.default_rng(3)
+    centres = numbers.normal(size=(300, 16))
+    good = np.array([centres[i % 300] + numbers.normal(scale=0.15, size=16) for i in range(3000)], dtype=np.float32)
+    rows = [*good.tolist(), [1.0, 2.0], [2.0, 4.0], [1.0, -2.0]]
+    assert len(vectors.fit_quantiser(good.astype(float), 3000 // vectors.LIST_SIZE).levels) == (1 if level_lists == 2000 else 2)
+    found = vectors.near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")).orderBy("vec_id").collect()
+    unit = good.astype(float) / np.linalg.norm(good.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    links = linked.sum(1) - 1
+    assert links.sum() > 5000
+    n_links = np.array([r["n_links"] for r in found])
+    assert (n_links[:3000] <= links).all() and n_links[:3000].sum() >= 0.99 * links.sum()
+    assert [(r["n_links"], r["component_id"]) for r in found[3000:]] == [(1, 3000), (1, 3000), (0, 3002)]
