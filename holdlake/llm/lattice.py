@@ -116,6 +116,18 @@ def word_likelihood(vocabulary: PieceVocabulary, log_p: dict[int, float]):
     return likelihood
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The words above the lowest count that keeps them within ``most``; counts are told apart to an eighth of a power of two."""
+    size = F.floor(F.log2("n") * 8)
+    total, least = 0, None
+    for row in counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect():
+        total += row["words"]
+        if total > most:
+            break
+        least = row["size"]
+    return counts.where(F.lit(False) if least is None else size >= least)
+
+
 def score_texts(docs: DataFrame, model: str, held_out: Column) -> DataFrame:
     """Score every document, learning only from those that aren't held out.
 
@@ -133,8 +145,7 @@ def score_texts(docs: DataFrame, model: str, held_out: Column) -> DataFrame:
     train_tokens = total["n"] + ends
     log_all = math.log10(train_tokens + 0.5 * (total["words"] + (ends > 0) + 1))
     log_p, log_end = piece_probabilities(counts, ends, model)
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()
-    known = spark.sparkContext.broadcast({bytes(row["word"]): row["n"] for row in head})
+    known = spark.sparkContext.broadcast({bytes(row["word"]): row["n"] for row in frequent_words(counts, HEAD_WORDS).collect()})
     pieces = spark.sparkContext.broadcast(log_p)
 
     def start():

@@ -32,12 +32,13 @@ BSD_CLAUSES = (
 
 # Notices as they are commonly put in files: the licence's label, the text, and the runs of words that tell it from other licences.
 TEMPLATES = [
-    ("mit", "Released under the MIT License."),
+    ("mit", "Released under the MIT License.", "the MIT License"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction, including without limitation the rights to use, "
         "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "deal in the Software",
     ),
     ("apache-2", "Licensed under the Apache License, Version 2.0.", "Apache License, Version 2"),
     (
@@ -93,6 +94,7 @@ TEMPLATES = [
     ),
     ("bsd-2", f"{BSD_CLAUSES} This software is provided by the copyright holders", "with the distribution. This software is provided"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "v. 2"),
+    ("cc-by", "Licensed under CC BY 4.0.", "CC BY 4"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0.", "BY-NC 4"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0.", "BY-SA 4"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "Attribution-NonCommercial 4"),

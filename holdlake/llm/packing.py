@@ -1,10 +1,10 @@
 """Packing tokenised documents into fixed-length training sequences.
 
 The plan depends only on how many pieces there are of each length, a table of
-at most ``capacity`` rows however large the corpus is.  Combinations of two,
-three and four lengths that fill a sequence exactly are found by going through
-all but the last length and looking up the one that is missing; each is used as
-often as its pieces last.  What is left goes where it fits best.
+at most ``capacity`` rows however large the corpus is.  Lengths are indexed by
+what they add up to alone, in pairs and in triples.  The gap that a long piece
+leaves is looked up there, and each combination that fills a sequence exactly is
+used as often as its pieces last.  What is left goes where it fits best.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from collections.abc import Container, Iterable, Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from holdlake.llm.common import map_batches, materialize
 
 CAPACITY = 2048
-SALTS = 64
+PART_ROWS = 100_000
 MEMO_ENTRIES = 500_000
 TEXT_END = "<|endoftext|>"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -121,37 +122,52 @@ def plan_sequences(available: dict[int, int], capacity: int = CAPACITY) -> list[
                     del left[x]
 
     use((capacity,))
-    for long in sorted(left, reverse=True):  # two pieces: the missing length is a single one
+    for long in sorted(left, reverse=True):  # the gap is a single length
         if long in left:
             use((long, capacity - long))
-    for size in (3, 4):
+    sums = LengthSums(left, capacity)
+    for parts in (2, 3):
         for long in sorted(left, reverse=True):
-            # Three pieces: the rest is a sum of two; four: a sum of three.
-            for rest in _sums(left, capacity - long, size - 1) if long in left else ():
+            for rest in sums.filling(capacity - long, parts, left) if long in left else ():
+                use((long, *rest))
                 if long not in left:
                     break
-                use((long, *rest))
     return plan + _best_fit(left, capacity)
 
 
-def _sums(left: dict[int, int], target: int, parts: int, largest: float = float("inf")):
-    """Combinations of ``parts`` available lengths up to ``largest`` that add up to ``target``, largest first.
+class LengthSums:
+    """Pairs and triples of lengths, found by their sum.
 
-    ``left`` may lose lengths between two combinations.
+    ``pairs`` has the larger length of each pair, and ``triples`` the largest
+    of each triple, whose rest is a pair again.  So a table for sums below 2048
+    needs a few million numbers at most.
     """
-    for first in sorted((x for x in left if x < target and x <= largest), reverse=True):
-        if first * parts < target:
-            return
-        if first not in left:
-            continue
+
+    def __init__(self, lengths: Iterable[int], capacity: int) -> None:
+        ordered = sorted(lengths, reverse=True)
+        self.pairs: dict[int, list[int]] = defaultdict(list)
+        self.triples: dict[int, list[int]] = defaultdict(list)
+        for at, large in enumerate(ordered):
+            for small in ordered[at:]:
+                if large + small < capacity:
+                    self.pairs[large + small].append(large)
+        for largest in ordered:
+            for total, larger in self.pairs.items():
+                if largest + total < capacity and larger[-1] <= largest:
+                    self.triples[largest + total].append(largest)
+
+    def filling(self, gap: int, parts: int, left: Container[int]) -> Iterator[tuple[int, ...]]:
+        """Combinations of ``parts`` lengths with the sum ``gap``, largest first, as long as ``left`` has them all."""
         if parts == 2:
-            if target - first in left and target - first <= first:
-                yield first, target - first
-        else:
-            for rest in _sums(left, target - first, parts - 1, first):
-                yield first, *rest
-                if first not in left:
-                    break
+            yield from ((a, gap - a) for a in self.pairs.get(gap, ()) if a in left and gap - a in left)
+            return
+        for largest in self.triples.get(gap, ()):
+            if largest in left:
+                for a, b in self.filling(gap - largest, 2, left):
+                    if a <= largest:
+                        yield largest, a, b
+                    if largest not in left:
+                        break
 
 
 def _best_fit(left: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -194,15 +210,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -
     Pieces of one length are interchangeable, so each is numbered among those
     of its length and takes the slot the plan has for that number.
     """
-    pieces = materialize(
-        token_pieces(docs, vocabulary, capacity).withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int")),
-        "token-pieces",
-    )
+    pieces = materialize(token_pieces(docs, vocabulary, capacity), "token-pieces")
     spark = pieces.sparkSession
-    counts = pieces.groupBy("length", "salt").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    available = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    available = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    # A common length is numbered in several parts.
+    parts = spark.createDataFrame([(length, -(-n // PART_ROWS)) for length, n in available.items()], "length long, parts long")
+    pieces = pieces.join(F.broadcast(parts), "length").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), "parts")).drop("parts")
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = pieces.groupBy("length", "part").agg(F.count("*").alias("n")).withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0)))
 
     slots, used, sequences = [], defaultdict(int), 0
     for lengths, times in plan_sequences(available, capacity):
@@ -214,15 +229,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -
         sequences += times
     plan = spark.createDataFrame(slots, "length long, first long, beyond long, shift long, offset long")
 
-    numbered = pieces.withColumn(
-        "within", F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece")) - 1
-    ).join(F.broadcast(bases.select("length", "salt", "base")), ["length", "salt"])
-    number = F.col("base") + F.col("within")
-    # Both tables depend on the capacity alone: at most SALTS rows, and a few slots, for each length.
-    return (
-        numbered.withColumn("number", number)
-        .join(F.broadcast(plan.withColumnRenamed("length", "slot_length")), (F.col("length") == F.col("slot_length")) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("beyond")))
-        .select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("number") + F.col("shift")).alias("sequence_id"), "offset")
+    place = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
+    # ``bases`` has one row for each length and for every PART_ROWS pieces; ``plan`` has a few slots for each length.
+    numbered = pieces.withColumn("place", place).join(bases.select("length", "part", "base"), ["length", "part"])
+    numbered = numbered.withColumn("number", F.col("base") + F.col("place"))
+    in_slot = (F.col("length") == F.col("slot_length")) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("beyond"))
+    return numbered.join(F.broadcast(plan.withColumnRenamed("length", "slot_length")), in_slot).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("number") + F.col("shift")).alias("sequence_id"), "offset"
     )
 
 
