@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdlake.operators import accounts, activity, approx, clusters, history, market, performance, portfolio
+from holdlake.operators import accounts, activity, approx, asset_history, clusters, errors, history, holder_summaries, market, performance, portfolio, valuation
 from holdlake.operators import daily
-from holdlake.operators.dimensions import mapped_assets
+from holdlake.operators.dimensions import mapped_assets, mapping_conflicts
 from holdlake.plans.core import bronze_lines, dim_asset_frame, positions, read_table
+from holdlake.session import new_run_dir
+from holdlake.sinks.tables import overwrite_table
 
 AS_OF = dt.datetime(2025, 4, 15, 12, tzinfo=dt.timezone.utc)
 
@@ -183,3 +185,34 @@ def profit_attribution_daily(spark: SparkSession, root: str) -> DataFrame:
 def sector_drift(spark: SparkSession, root: str) -> DataFrame:
     """Change of each account's sector weights from one captured day to the next."""
     return performance.sector_drift(sector_allocation_daily(spark, root))
+
+
+def asset_attributes_at_date(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fact with the asset attributes valid on its day, so later corrections of the mapping don't rewrite history.
+
+    Writes the history of all tickers, and beside it the tickers that several
+    symbols of a version claim.
+    """
+    mapping, tables = read_table(spark, root, "asset_mapping"), new_run_dir(spark, "asset-history")
+    history = asset_history.asset_history(mapping)
+    overwrite_table(history, f"{tables}/history")
+    overwrite_table(mapping_conflicts(mapping), f"{tables}/rejected")
+    stored = spark.read.schema(history.schema).parquet(f"{tables}/history")
+    return asset_history.asset_attributes_at_date(_fact(spark, root), mapping, stored)
+
+
+def value_in_one_currency_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and day: value of all holdings in euros, at the latest rate known by then."""
+    return valuation.value_in_one_currency_daily(positions(spark, root))
+
+
+def holders_over_span(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and month, and over all time: accounts that held it, from stored summaries of each day."""
+    path = new_run_dir(spark, "holder-summaries")
+    holder_summaries.store_holder_summaries(positions(spark, root), path)
+    return holder_summaries.holders_over_span(holder_summaries.read_holder_summaries(spark, path))
+
+
+def failure_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Outages of the ingestion, each from its first to its last failed invocation."""
+    return errors.failure_sessions(read_table(spark, root, "run_log"))

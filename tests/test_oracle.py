@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from holdlake.functions.keys import CAPTURE_KEYS_SQL
-from holdlake.operators import accounts, activity, bronze_quality, daily, dimensions, errors, history, market, marks, performance, portfolio
+from holdlake.operators import accounts, activity, asset_history, bronze_quality, daily, dimensions, errors, history, holder_summaries, market, marks, performance, portfolio, valuation
 from holdlake.plans import analytics, core, oracles
 from holdlake.sources import bronze, payloads, silver
 from tests.compare import assert_same_rows
@@ -74,6 +74,10 @@ CASES = [
     ("portfolio_returns_daily", analytics.portfolio_returns_daily, performance.PORTFOLIO_RETURNS_DAILY_SQL, ["account_id", "ingested_date"]),
     ("profit_attribution_daily", analytics.profit_attribution_daily, performance.PROFIT_ATTRIBUTION_DAILY_SQL, ["account_id", "ticker", "ingested_date"]),
     ("sector_drift", analytics.sector_drift, performance.SECTOR_DRIFT_SQL, ["account_id", "ingested_date", "sector"]),
+    ("asset_attributes_at_date", analytics.asset_attributes_at_date, asset_history.ASSET_ATTRIBUTES_AT_DATE_SQL, ["account_id", "ticker", "ingested_date"]),
+    ("value_in_one_currency_daily", analytics.value_in_one_currency_daily, valuation.VALUE_IN_ONE_CURRENCY_DAILY_SQL, ["account_id", "ingested_date"]),
+    ("holders_over_span", analytics.holders_over_span, holder_summaries.HOLDERS_OVER_SPAN_SQL, ["span", "ticker"]),
+    ("failure_sessions", analytics.failure_sessions, errors.FAILURE_SESSIONS_SQL, ["outage_start"]),
     ("account_balances_daily", analytics.account_balances_daily, accounts.ACCOUNT_BALANCES_DAILY_SQL, ["account_id", "ingested_date"]),
 ]
 
