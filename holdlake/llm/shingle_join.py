@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdlake.llm.common import map_batches, materialize
-from holdlake.llm.components import connected_components
+from holdlake.llm.components import component_links, connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -176,13 +176,13 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), "a long, b long", start)
 
 
-def _meetings(placed: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of tiles that hold documents of one bucket which ``links`` do not join.
+def _meetings(placed: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of tiles that hold documents of one bucket which no component joins.
 
     Tiles hold sets of one size band; a component with many sets in a bucket
     has tiles of its own, which are never compared with each other.
     """
-    places = placed.where("n > 2").drop("n").join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    places = placed.where("n > 2").drop("n").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     places = places.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     apart = places.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
     places = materialize(places.join(apart.select("key"), "key", "left_semi"), "buckets-apart")
@@ -306,12 +306,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     buckets = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
     placed = materialize(keys.join(buckets, "key"), "buckets")
     to_first = placed.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = materialize(_verified(materialize(_bounded_pairs(to_first, sets), "pairs"), docs), "links")
+    components = connected_components(_verified(materialize(_bounded_pairs(to_first, sets), "pairs"), docs))
 
     # What a bucket's first document did not join may still link with the others in it: most often with the likeliest one.
-    partners = materialize(_best_partners(_meetings(placed, links, sets)), "pairs")
-    links = materialize(links.union(_verified(partners, docs)), "links")
-    components = connected_components(links.union(_ties(_in_doubt(_meetings(placed, links, sets)), docs)))
+    partners = materialize(_best_partners(_meetings(placed, components, sets)), "pairs")
+    components = connected_components(component_links(components).union(_verified(partners, docs)))
+    ties = _ties(_in_doubt(_meetings(placed, components, sets)), docs)
+    components = connected_components(component_links(components).union(ties))
 
     classes = equal.join(components.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         "set_hash", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")
