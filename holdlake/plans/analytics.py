@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdlake.operators import accounts, activity, approx, asset_history, clusters, errors, history, holder_summaries, market, performance, portfolio, valuation
+from holdlake.operators import accounts, activity, approx, asset_history, baskets, clusters, errors, history, holder_summaries, market, performance, portfolio, valuation
 from holdlake.operators import daily
 from holdlake.operators.dimensions import mapped_assets, mapping_conflicts
 from holdlake.plans.core import bronze_lines, dim_asset_frame, positions, read_table
@@ -213,6 +213,13 @@ def holders_over_span(spark: SparkSession, root: str) -> DataFrame:
     return holder_summaries.holders_over_span(holder_summaries.read_holder_summaries(spark, path))
 
 
+def tickers_held_together(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of instruments that many accounts hold jointly, and how much more often than by chance."""
+    path = new_run_dir(spark, "last-holdings")
+    overwrite_table(baskets.last_holdings(_fact(spark, root)), path)
+    return baskets.tickers_held_together(spark.read.parquet(path))
+
+
 def failure_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Outages of the ingestion, each from its first to its last failed invocation."""
     return errors.failure_sessions(read_table(spark, root, "run_log"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from holdlake.functions.parsing import is_json_object
 from holdlake.operators.bronze_quality import contract_violations
 from holdlake.operators.daily import daily_prices, fact_from_daily, fact_positions, with_previous_close
+from holdlake.operators.day_contents import CONTENTS_SCHEMA, changed_contents, content_columns
 from holdlake.operators.dimensions import (
     calendar_rows,
     mapped_assets,
@@ -135,7 +136,11 @@ def load_silver(
     dated = dated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # One row per day reaches the driver.
-        seen = dated.groupBy("folder_date").agg(F.max("_ok").alias("good"), F.max(~F.col("_ok")).alias("bad")).collect()
+        seen = (
+            dated.groupBy("folder_date")
+            .agg(F.max("_ok").alias("good"), F.max(~F.col("_ok")).alias("bad"), *content_columns())
+            .collect()
+        )
         if not seen:
             return None
         silver = dated.where("_ok").withColumn("j", F.from_json("line", BRONZE_POSITION_SCHEMA)).select(
@@ -154,11 +159,45 @@ def load_silver(
             overwrite_with_nothing(spark, path, [day["folder_date"] for day in seen if not day[kind]], rows.schema)
     finally:
         dated.unpersist()
+    _log_contents(spark, lake, [(day["folder_date"], day["lines"], day["digest"]) for day in seen])
     if path_exists(spark, lake.silver):
         register_table(spark, lake.name("silver_positions"), lake.silver, partitioned=True, days=run_days)
     return any(day["good"] for day in seen)
 
 
+def _log_contents(spark: SparkSession, lake: Lakehouse, days: list[tuple[dt.date, int, str | None]]) -> None:
+    """Note what silver days were loaded from, after they are written; a run that stops before is found as a change."""
+    loaded_at = now_utc()
+    rows = spark.createDataFrame([(*day, loaded_at) for day in days], CONTENTS_SCHEMA)
+    append_rows(rows.coalesce(1), lake.loaded_contents)
+
+
+def reload_changed_days(spark: SparkSession, lake: Lakehouse, lines: DataFrame) -> DataFrame:
+    """Reload the silver days whose landed lines changed since they were loaded, and report them.
+
+    Incremental runs never look at days before their mark again.  ``lines`` are
+    all landed lines.  Returns ``ingested_date``, ``lines_before`` and
+    ``lines_after``; days that were never loaded count as changed, and days
+    that lost all their lines are emptied.  The mark stays as it is, and a
+    second run finds nothing to do.
+    """
+    prepare(spark)
+    dated = position_lines(lines)
+    schema = "ingested_date date, lines_before long, lines_after long"
+    # One row per changed day reaches the driver.
+    changed = changed_contents(read_or_empty(spark, lake.loaded_contents, CONTENTS_SCHEMA), dated).collect()
+    filled = [day["ingested_date"] for day in changed if day["lines_after"]]
+    gone = [day["ingested_date"] for day in changed if not day["lines_after"]]
+    if filled:
+        load_silver(spark, lake, dated.where(F.col("folder_date").isin(filled)), min(filled), max(filled))
+    if gone:
+        for path in (lake.silver, lake.quarantine):
+            if path_exists(spark, path):
+                overwrite_with_nothing(spark, path, gone, spark.read.parquet(path).schema)
+        _log_contents(spark, lake, [(day, 0, None) for day in gone])
+    return spark.createDataFrame([tuple(day) for day in changed], schema)
+
+
 def bronze_to_silver(
     spark: SparkSession, lake: Lakehouse, lines: DataFrame | str, today: dt.date
 ) -> RunResult:

@@ -63,6 +63,10 @@ class Lakehouse:
     def quarantine(self) -> str:
         return self.path("quarantine")
 
+    @property
+    def loaded_contents(self) -> str:
+        return self.path("loaded_contents")
+
     @property
     def dead_letters(self) -> str:
         return self.path("dead_letters")
