@@ -70,3 +70,21 @@ def test_late_runs_replace_earlier_ones(spark, tmp_path):
     assert first == {1: (10, 0), 2: none, 3: none}
     second = arrive([(4, "01T08:00:00")], [(11, "02T08:00:20", None), (12, "02T08:00:20", 1), (12, "02T08:00:20", 1), (13, "02T07:59:29", 2), (14, "02T08:00:32", 0)])
     assert second == {1: (12, 1), 2: (12, 1), 3: (13, 2), 4: none}
+
+
+def test_simultaneous_runs_are_not_paired_with_every_payload(spark, tmp_path):
+    """Made-up rows: 300 payloads and 300 runs within half a minute, around midnight."""
+    start = at("02T23:59:45")
+    times = [start + dt.timedelta(milliseconds=100 * i) for i in range(300)]
+    payloads = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "capture_id long, captured_at timestamp")
+    log = spark.createDataFrame([(i, t, i) for i, t in enumerate(times)], "invocation_id long, ts timestamp, errors long")
+    out = str(tmp_path / "matches")
+    for number in range(2):  # the runs of odd numbers arrive later
+        payloads.where(f"capture_id % 2 = {number}").write.mode("append").parquet(str(tmp_path / "payloads"))
+        log.where(f"invocation_id % 2 = {number}").write.mode("append").parquet(str(tmp_path / "log"))
+        feeds = [table_stream(spark, str(tmp_path / name), frame.schema) for name, frame in (("payloads", payloads), ("log", log))]
+        run_match.start_run_match(*feeds, out, str(tmp_path / "checkpoint"))
+    found = run_match.read_run_match(spark, out)
+    assert sorted((r["capture_id"], r["invocation_id"]) for r in found.collect()) == [(i, i) for i in range(300)]
+    written = spark.read.option("recursiveFileLookup", "true").schema("capture_id long").parquet(out)
+    assert written.count() <= 4 * 300
