@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdlake.session import prepare
 from holdlake.sinks.tables import read_or_empty
-from holdlake.streaming.common import BATCH, latest_per_key, write_batch
+from holdlake.streaming.common import BATCH, write_batch
 
 PAUSE = "24 hours"
 KEYS = ["account_id", "day"]
@@ -46,7 +46,9 @@ def read_overdue_captures(spark: SparkSession, output: str) -> DataFrame:
     The latest capture of all accounts is the stream's time.  ``resumed_at`` is
     NULL while an account is silent.
     """
-    days = latest_per_key(read_or_empty(spark, output, _SCHEMA), KEYS)
+    # A day only ever widens, so its widest update is the latest one.
+    updates = read_or_empty(spark, output, _SCHEMA)
+    days = updates.groupBy(*KEYS).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     now = days.agg(F.max("last_at").alias("now")).first()["now"]
     following = F.lead("first_at").over(Window.partitionBy("account_id").orderBy("day"))
     pauses = days.select(

@@ -50,6 +50,9 @@ def test_late_captures_withdraw_and_split_alerts(spark, tmp_path):
     assert arrive((1, "05T09:00")) == [(1, "0208", "0509"), (2, "0108", None)]
     assert arrive((1, "03T20:00"), (2, "05T09:00")) == [(1, "0208", "0320"), (1, "0320", "0509"), (2, "0108", "0509")]
     assert arrive((1, "03T08:00"), (1, "04T15:00")) == [(2, "0108", "0509")]
+    # Updates of a day are combined before they are shuffled, not ranked.
+    plan = overdue.read_overdue_captures(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min(first_at" in plan and "row_number" not in plan
 
 
 def test_late_runs_replace_earlier_ones(spark, tmp_path):
