@@ -154,7 +154,8 @@ def load_silver(
             F.col("folder_date").alias("ingested_date"),
         )
         for rows, path, kind in ((silver, lake.silver, "good"), (bad, lake.quarantine, "bad")):
-            if any(day[kind] for day in seen):
+            # The first load makes the quarantine table even if it has nothing for it.
+            if any(day[kind] for day in seen) or (kind == "bad" and not path_exists(spark, path)):
                 overwrite_partitions(rows, path)
             overwrite_with_nothing(spark, path, [day["folder_date"] for day in seen if not day[kind]], rows.schema)
     finally:
