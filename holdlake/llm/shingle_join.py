@@ -182,17 +182,19 @@ def _meetings(placed: DataFrame, components: DataFrame, sets: DataFrame) -> Data
     Tiles hold sets of one size band; a component with many sets in a bucket
     has tiles of its own, which are never compared with each other.
     """
+    # Joined rows are written before they are used twice, as a large group of copies has many of them.
     places = placed.where("n > 2").drop("n").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    places = places.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    places = materialize(places.withColumn("component_id", F.coalesce("component_id", "doc_id")), "bucket-members")
     apart = places.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    places = materialize(places.join(apart.select("key"), "key", "left_semi"), "buckets-apart")
     own = places.groupBy("key", "component_id").agg(F.count("*").alias("n")).where(F.col("n") >= TILE_DOCS // 8)
     sized = (
-        places.join(own.select("key", "component_id", F.col("component_id").alias("own")), ["key", "component_id"], "left")
+        places.join(apart.select("key"), "key", "left_semi")
+        .join(own.select("key", "component_id", F.col("component_id").alias("own")), ["key", "component_id"], "left")
         .withColumn("own", F.coalesce("own", F.lit(-1)))
         # Sizes of linked sets differ by a factor of 1.25 at most, so their bands are equal or neighbours.
         .withColumn("band", F.floor(F.log("n_shingles") / F.log(F.lit(100 / PERCENT)) + 1e-9).cast("int"))
     )
+    sized = materialize(sized, "buckets-apart")
     fill = F.greatest(F.count("*") / TILE_DOCS, F.sum("n_shingles") / TILE_SHINGLES)
     blocks = sized.groupBy("key", "own", "band").agg(F.ceil(fill).alias("blocks"))
     tiles = (

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from holdlake.llm import shingle_join, vectors
+from holdlake.llm.common import materialize
 
 
 def components(ids, linked):
@@ -64,6 +65,22 @@ def test_chained_copies_match_brute_force(spark, monkeypatch, tile):
     assert found == expected
 
 
+def test_bucket_members_are_joined_once(spark, monkeypatch):
+    """What comes out of a join of all bucket members is written, not joined again for each use."""
+    plans = []
+
+    def spy(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(shingle_join, "materialize", spy)
+    placed = spark.createDataFrame([(1, i, 10, 4, 0) for i in range(4)], "key long, doc_id long, n_shingles long, n long, first long")
+    components = spark.createDataFrame([(0, 0), (1, 0)], "id long, component_id long")
+    sets = spark.createDataFrame([(i, bytearray(256)) for i in range(4)], "doc_id long, bitmap binary")
+    assert shingle_join._meetings(placed, components, sets).count() == 1
+    assert sum(plan.count("Join LeftOuter") for plan in plans) == 2
+
+
 def test_near_vectors_match_brute_force(spark):
     random_numbers = np.random.default_rng(8)
     centres = random_numbers.normal(size=(20, 16))
